@@ -9,10 +9,14 @@ last delivery day ``2024-12-31`` and a 2,500-day lookback.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline.operators import deliveries as dlv
 from shelfline.operators import listings as lst
+from shelfline.operators import prices as pr
 from shelfline.operators import rules as rl
+from shelfline.operators import targets as tg
+from shelfline.schema import CELL_COLUMNS
 from shelfline.sources.tables import read_lines, read_table
 
 FEED_BRAND = "Veltrona"
@@ -111,3 +115,109 @@ def date_rule(spark, tables_dir, as_of=FEED_AS_OF):
 
 def rule_config_check(spark, tables_dir):
     return rl.rule_problems(read_table(spark, tables_dir, "quality_rules"))
+
+
+def apply_rules(spark, tables_dir, brand=FEED_BRAND, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS, rules=None):
+    """Cleaned values and findings of the brand's published rows."""
+    rules = rules or rl.reference_rule_set()
+    rows = dlv.published_rows(read_lines(spark, tables_dir), brand, as_of, lookback_days)
+    out = rl.apply_rules(rows.drop("source_key"), rules, as_of)
+    return out.select("day", "file", *CELL_COLUMNS, "findings")
+
+
+def rule_report(spark, tables_dir, brand=FEED_BRAND, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS, rules=None):
+    return rl.rule_report(apply_rules(spark, tables_dir, brand, as_of, lookback_days, rules))
+
+
+def rule_findings_by_brand(spark, tables_dir, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS):
+    """Findings of the feed's rules per exact brand text over every eligible
+    row, before any brand filter, with the brand's total rows."""
+    rules = rl.reference_rule_set()
+    rows = dlv.eligible_lines(read_lines(spark, tables_dir), as_of, lookback_days).select(*CELL_COLUMNS)
+    checked = rl.apply_rules(rows, rules, as_of).select("brand", "findings")
+    per_brand = checked.groupBy("brand").agg(
+        F.count(F.lit(1)).alias("rows"),
+    )
+    found = (
+        checked.select("brand", F.explode("findings").alias("f"))
+        .groupBy("brand", F.col("f.field").alias("field"), F.col("f.reason").alias("reason"))
+        .agg(F.count(F.lit(1)).alias("cells"))
+    )
+    joined = found.join(per_brand, found["brand"].eqNullSafe(per_brand["brand"])).drop(per_brand["brand"])
+    return joined.select("brand", "field", "reason", "cells", "rows")
+
+
+def quarantine_split(spark, tables_dir, brand=FEED_BRAND, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS):
+    """The brand's published rows, original text, flagged when any cell fails
+    the feed rules with a quarantining reason (rounding alone never does)."""
+    rules = rl.reference_rule_set().with_fallback("quarantine")
+    rows = dlv.published_rows(read_lines(spark, tables_dir), brand, as_of, lookback_days)
+    return rows.select("day", "file", *CELL_COLUMNS, rl.quarantine_flag(rules, as_of).alias("quarantined"))
+
+
+def review_sample(spark, tables_dir, brand=FEED_BRAND, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS, k=5, seed=7):
+    """Up to ``k`` quarantined occurrences per file, chosen by a seeded
+    random key; the top-k filter is applied per task before the shuffle."""
+    from pyspark.sql import Window
+
+    flagged = quarantine_split(spark, tables_dir, brand, as_of, lookback_days).where("quarantined")
+    keyed = flagged.withColumn("_pick", F.rand(seed))
+    w = Window.partitionBy("day", "file").orderBy("_pick")
+    return keyed.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k).select("day", "file", *CELL_COLUMNS)
+
+
+def _published(spark, tables_dir, brand, as_of, lookback_days):
+    return dlv.published_rows(read_lines(spark, tables_dir), brand, as_of, lookback_days)
+
+
+def brand_price_summary(spark, tables_dir, brand=FEED_BRAND, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS):
+    return pr.brand_price_summary(_published(spark, tables_dir, brand, as_of, lookback_days))
+
+
+def discount_by_resolution(spark, tables_dir, brand=FEED_BRAND, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS):
+    return pr.discount_by_resolution(_published(spark, tables_dir, brand, as_of, lookback_days))
+
+
+def daily_min_price(spark, tables_dir, brand=FEED_BRAND, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS):
+    return pr.daily_min_price(_published(spark, tables_dir, brand, as_of, lookback_days))
+
+
+def approx_unique_row_count(spark, tables_dir, brand=FEED_BRAND, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS):
+    rows = dlv.eligible_lines(read_lines(spark, tables_dir), as_of, lookback_days).where(dlv.brand_match(brand))
+    return pr.approx_unique_rows(rows, ["source_key"])
+
+
+def approx_distinct_listings(spark, tables_dir, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS):
+    return pr.approx_distinct_listings(dlv.eligible_lines(read_lines(spark, tables_dir), as_of, lookback_days))
+
+
+def approx_price_quantiles(spark, tables_dir, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS):
+    return pr.approx_price_quantiles(dlv.eligible_lines(read_lines(spark, tables_dir), as_of, lookback_days))
+
+
+def price_outlier_flags(spark, tables_dir, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS):
+    """Every eligible listing with an accepted size and price, flagged when
+    its price falls outside the fences learned for its resolution and size."""
+    return pr.price_outlier_flags(dlv.eligible_lines(read_lines(spark, tables_dir), as_of, lookback_days))
+
+
+# --- many targets ------------------------------------------------------------
+
+
+def brand_rollup(spark, tables_dir, as_of=FEED_AS_OF):
+    targets = read_table(spark, tables_dir, "ingest_targets")
+    return tg.brand_rollup(read_lines(spark, tables_dir), targets, as_of)
+
+
+def apply_rule_sets(spark, tables_dir, as_of=FEED_AS_OF):
+    """Each target's own valid rule set on its published rows, as a report
+    per target, file, field and reason.  Targets whose set is invalid or
+    empty are left out."""
+    rules_table = read_table(spark, tables_dir, "quality_rules")
+    rule_sets = rl.rule_sets_from_table(rules_table)
+    targets = read_table(spark, tables_dir, "ingest_targets").where(F.col("rule_set").isin(*rule_sets.keys()))
+    rows = tg.target_published_rows(read_lines(spark, tables_dir), targets, as_of)
+    set_of = tg.checked_targets(targets, as_of)[0].select("target_id", "rule_set")
+    tagged = rows.join(set_of, "target_id")
+    findings = tg.findings_by_rule_set(tagged, rule_sets, as_of)
+    return rl.rule_report(tagged.select("target_id", "day", "file", findings.alias("findings")), ("target_id", "day", "file"))

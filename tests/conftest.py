@@ -70,14 +70,14 @@ def _norm(v):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, dt.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     if isinstance(v, dict):
         return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         if v and all(isinstance(x, tuple) and len(x) == 2 for x in v):
             return tuple(sorted((str(k), _norm(x)) for k, x in v))
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
