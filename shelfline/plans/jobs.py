@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators import deliveries as dlv
+from shelfline.operators import inventory as inv
 from shelfline.operators import listings as lst
+from shelfline.operators import manifest as mf
 from shelfline.operators import prices as pr
 from shelfline.operators import rules as rl
 from shelfline.operators import targets as tg
@@ -221,3 +223,67 @@ def apply_rule_sets(spark, tables_dir, as_of=FEED_AS_OF):
     tagged = rows.join(set_of, "target_id")
     findings = tg.findings_by_rule_set(tagged, rule_sets, as_of)
     return rl.rule_report(tagged.select("target_id", "day", "file", findings.alias("findings")), ("target_id", "day", "file"))
+
+
+# --- object store inventory and catalog checks ---------------------------------
+
+LANDING_BUCKET = "tvfeed-landing-qx7"
+CURATED_BUCKET = "tvfeed-curated-qx7"
+
+
+def _listing(spark, tables_dir):
+    return read_table(spark, tables_dir, "object_listing")
+
+
+def file_inventory(spark, tables_dir):
+    return inv.file_inventory(_listing(spark, tables_dir))
+
+
+def select_files(spark, tables_dir, bucket=LANDING_BUCKET, prefix="2024", suffix=".csv"):
+    return inv.select_files(_listing(spark, tables_dir), bucket, prefix, suffix)
+
+
+def partition_columns(spark, tables_dir):
+    return inv.partition_columns(_listing(spark, tables_dir))
+
+
+def partition_summary(spark, tables_dir):
+    return inv.partition_summary(_listing(spark, tables_dir))
+
+
+def late_arrivals(spark, tables_dir, bucket=LANDING_BUCKET, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS, lag_days=2):
+    return inv.late_arrivals(_listing(spark, tables_dir), bucket, as_of, lookback_days, lag_days)
+
+
+def misplaced_files(spark, tables_dir, bucket=LANDING_BUCKET, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS):
+    return inv.misplaced_files(_listing(spark, tables_dir), bucket, as_of, lookback_days)
+
+
+def register_partitions(spark, tables_dir):
+    """Stored day folders of each target's destination not yet registered."""
+    return inv.unregistered_days(
+        _listing(spark, tables_dir),
+        read_table(spark, tables_dir, "ingest_targets"),
+        read_table(spark, tables_dir, "catalog_partitions"),
+    )
+
+
+def orphan_partitions(spark, tables_dir):
+    return inv.orphan_partitions(
+        _listing(spark, tables_dir),
+        read_table(spark, tables_dir, "ingest_targets"),
+        read_table(spark, tables_dir, "catalog_partitions"),
+    )
+
+
+def stale_published_days(spark, tables_dir, brand=FEED_BRAND, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS, bucket=CURATED_BUCKET):
+    published = _published(spark, tables_dir, brand, as_of, lookback_days).select("day")
+    return inv.stale_published_days(_listing(spark, tables_dir), published, bucket, f"{brand}-data/", as_of, lookback_days)
+
+
+def normalize_manifest(spark, tables_dir):
+    return mf.normalize_manifest(read_table(spark, tables_dir, "location_manifest"))
+
+
+def manifest_children(spark, tables_dir):
+    return mf.manifest_children(read_table(spark, tables_dir, "location_manifest"))
