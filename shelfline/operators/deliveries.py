@@ -132,10 +132,17 @@ def rejected_files(lines: DataFrame, brand: str, as_of=None, lookback_days: int
     )
 
 
-def published_rows(lines: DataFrame, brand: str, as_of=None, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+def published_rows(
+    lines: DataFrame, brand: str, as_of=None, lookback_days: int = DEFAULT_LOOKBACK_DAYS, verdicts: DataFrame | None = None
+) -> DataFrame:
     """The brand's rows of every admitted file, cell text unchanged, with
-    ``day`` and ``file``; repeated rows keep their multiplicity."""
-    admitted = file_verdicts(lines, brand, as_of, lookback_days).where("admitted").select("source_key")
+    ``day`` and ``file``; repeated rows keep their multiplicity.
+
+    ``verdicts`` may be given when they were already computed (and, for
+    example, checkpointed) for the same parameters."""
+    if verdicts is None:
+        verdicts = file_verdicts(lines, brand, as_of, lookback_days)
+    admitted = verdicts.where("admitted").select("source_key")
     rows = eligible_lines(lines, as_of, lookback_days).where(brand_match(brand))
     return rows.join(admitted, "source_key", "left_semi").select(*PUBLISHED_COLUMNS, "source_key")
 
@@ -249,3 +256,12 @@ def normalize_dates(lines: DataFrame) -> DataFrame:
             F.date_format(d, "yyyyMMdd").alias("compact"),
         )
     )
+
+
+def delivery_scan(lines: DataFrame) -> DataFrame:
+    """CSV deliveries (key ending '.csv', exact case) as all-string rows with
+    their day, file and a flag for lines of the wrong width."""
+    return (
+        with_lineage(lines.where(F.col("source_key").endswith(".csv")))
+        .select("day", "file", *CELL_COLUMNS, (F.col("n_fields") != WELL_FORMED_FIELDS).alias("malformed"))
+    )

@@ -18,7 +18,9 @@ from shelfline.operators import manifest as mf
 from shelfline.operators import prices as pr
 from shelfline.operators import rules as rl
 from shelfline.operators import targets as tg
+from shelfline.plans import quarantine as qr
 from shelfline.schema import CELL_COLUMNS
+from shelfline.session import new_run_folder
 from shelfline.sources.tables import read_lines, read_table
 
 FEED_BRAND = "Veltrona"
@@ -149,12 +151,39 @@ def rule_findings_by_brand(spark, tables_dir, as_of=FEED_AS_OF, lookback_days=FE
     return joined.select("brand", "field", "reason", "cells", "rows")
 
 
-def quarantine_split(spark, tables_dir, brand=FEED_BRAND, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS):
+def quarantine_split(
+    spark,
+    tables_dir,
+    brand=FEED_BRAND,
+    as_of=FEED_AS_OF,
+    lookback_days=FEED_LOOKBACK_DAYS,
+    destination=None,
+    quarantine=None,
+):
+    """Split the brand's published rows into clean and quarantined rows
+    (feed rules, every fallback set to quarantine, decimals still fixed by
+    rounding) and write both sides by day: clean rows cleaned below
+    ``<destination>/<brand>-data``, quarantined rows with original text and
+    findings below ``quarantine``.  Without locations, a fresh folder under
+    the session's shared folder is used.  Returns the routed rows with their
+    original text and flag, as written."""
+    checks = rl.reference_rule_set().with_fallback("quarantine")
+    rows = dlv.published_rows(read_lines(spark, tables_dir), brand, as_of, lookback_days)
+    flagged = qr.flag_rows(rows, checks, as_of)
+    base = new_run_folder(spark, "quarantine-split") if destination is None or quarantine is None else None
+    destination = destination or f"{base}/curated"
+    quarantine = quarantine or f"{base}/quarantine"
+    routed = f"{quarantine.rstrip('/')}/_routed"
+    qr.route_by_day(flagged, checks, rl.reference_rule_set(), as_of, f"{destination.rstrip('/')}/{brand}-data", quarantine, routed)
+    return spark.read.parquet(routed).select("day", "file", *CELL_COLUMNS, "quarantined")
+
+
+def quarantine_flags(spark, tables_dir, brand=FEED_BRAND, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS):
     """The brand's published rows, original text, flagged when any cell fails
-    the feed rules with a quarantining reason (rounding alone never does)."""
-    rules = rl.reference_rule_set().with_fallback("quarantine")
+    the feed rules with a quarantining reason; nothing is written."""
+    checks = rl.reference_rule_set().with_fallback("quarantine")
     rows = dlv.published_rows(read_lines(spark, tables_dir), brand, as_of, lookback_days)
-    return rows.select("day", "file", *CELL_COLUMNS, rl.quarantine_flag(rules, as_of).alias("quarantined"))
+    return qr.flag_rows(rows, checks, as_of)
 
 
 def review_sample(spark, tables_dir, brand=FEED_BRAND, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS, k=5, seed=7):
@@ -162,7 +191,7 @@ def review_sample(spark, tables_dir, brand=FEED_BRAND, as_of=FEED_AS_OF, lookbac
     random key; the top-k filter is applied per task before the shuffle."""
     from pyspark.sql import Window
 
-    flagged = quarantine_split(spark, tables_dir, brand, as_of, lookback_days).where("quarantined")
+    flagged = quarantine_flags(spark, tables_dir, brand, as_of, lookback_days).where("quarantined")
     keyed = flagged.withColumn("_pick", F.rand(seed))
     w = Window.partitionBy("day", "file").orderBy("_pick")
     return keyed.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k).select("day", "file", *CELL_COLUMNS)
@@ -287,3 +316,21 @@ def normalize_manifest(spark, tables_dir):
 
 def manifest_children(spark, tables_dir):
     return mf.manifest_children(read_table(spark, tables_dir, "location_manifest"))
+
+
+def publish_by_day(
+    spark, tables_dir, brand=FEED_BRAND, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS, destination=None
+):
+    """Write the brand's published rows as day folders (CSV with header,
+    cell text unchanged) and report, from the folders read back, how many
+    rows and source files each day holds.  Without a destination, a fresh
+    folder under the session's shared folder is used."""
+    from shelfline.plans import tables as tb
+
+    rows = _published(spark, tables_dir, brand, as_of, lookback_days)
+    root = f"{(destination or new_run_folder(spark, 'publish-by-day')).rstrip('/')}/{brand}-data"
+    tb.write_by_day(rows, root)
+    back = tb.read_by_day(spark, root)
+    return back.groupBy("day").agg(
+        F.count_distinct("file").alias("source_files"), F.count(F.lit(1)).alias("rows")
+    )
