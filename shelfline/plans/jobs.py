@@ -175,7 +175,7 @@ def quarantine_split(
     quarantine = quarantine or f"{base}/quarantine"
     routed = f"{quarantine.rstrip('/')}/_routed"
     qr.route_by_day(flagged, checks, rl.reference_rule_set(), as_of, f"{destination.rstrip('/')}/{brand}-data", quarantine, routed)
-    return spark.read.parquet(routed).select("day", "file", *CELL_COLUMNS, "quarantined")
+    return spark.read.schema(flagged.schema).parquet(routed).select("day", "file", *CELL_COLUMNS, "quarantined")
 
 
 def quarantine_flags(spark, tables_dir, brand=FEED_BRAND, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS):
