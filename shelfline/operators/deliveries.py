@@ -78,8 +78,13 @@ def path_lineage(lines: DataFrame) -> DataFrame:
 
 
 def brand_match(brand: str) -> Column:
-    """Exact, case- and space-sensitive brand equality; null never matches."""
-    return F.col("brand").eqNullSafe(F.lit(brand))
+    """Exact, case- and space-sensitive brand equality; null never matches
+    (the comparison is null there, which filters and conditional counts
+    treat as false).  A plain equality reaches the Parquet scan as a pushed
+    filter."""
+    if brand is None:
+        raise ValueError("brand must be given")
+    return F.col("brand") == F.lit(brand)
 
 
 def bad_date(brand: str) -> Column:

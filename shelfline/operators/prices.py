@@ -119,9 +119,9 @@ def price_outlier_flags(rows: DataFrame, fence: float = 3.0, accuracy: int = 10_
     bounds = stats.select(
         *keys,
         "group_listings",
-        F.exp(F.col("q")[1]).alias("median_price"),
-        F.when(F.col("group_listings") >= 8, F.exp(F.col("q")[0] - fence * iqr)).alias("lower_bound"),
-        F.when(F.col("group_listings") >= 8, F.exp(F.col("q")[2] + fence * iqr)).alias("upper_bound"),
+        F.round(F.exp(F.col("q")[1]), 2).alias("median_price"),
+        F.when(F.col("group_listings") >= 8, F.round(F.exp(F.col("q")[0] - fence * iqr), 2)).alias("lower_bound"),
+        F.when(F.col("group_listings") >= 8, F.round(F.exp(F.col("q")[2] + fence * iqr), 2)).alias("upper_bound"),
     )
     joined = acc.join(bounds, [acc[k].eqNullSafe(bounds[k]) for k in keys]).drop(*[bounds[k] for k in keys])
     price = F.col("selling_price_value")
@@ -132,8 +132,8 @@ def price_outlier_flags(rows: DataFrame, fence: float = 3.0, accuracy: int = 10_
         F.col("size_value").alias("size_inches"),
         F.col("selling_price_value").alias("price"),
         "group_listings",
-        F.round("median_price", 2).alias("median_price"),
-        F.round("lower_bound", 2).alias("lower_bound"),
-        F.round("upper_bound", 2).alias("upper_bound"),
+        "median_price",
+        "lower_bound",
+        "upper_bound",
         outlier.alias("outlier"),
     )
