@@ -50,14 +50,18 @@ def eligible_lines(lines: DataFrame, as_of=None, lookback_days: int = DEFAULT_LO
     """
     start, end = window_bounds(as_of, lookback_days)
     key = F.col("source_key")
-    lo, hi = start.strftime("%Y%m%d"), end.strftime("%Y%m%d") + "0"
-    day_date = compact_date(key_day(key))
+    lo, hi = start.strftime("%Y%m%d"), end.strftime("%Y%m%d")
+    day = key_day(key)
+    # Eight-digit day texts compare like their dates, so the window is a
+    # string range; parsing only rejects impossible dates such as 20230230.
+    in_window = day.rlike("^[0-9]{8}$") & (day >= F.lit(lo)) & (day <= F.lit(hi))
     return (
-        lines.where((key >= F.lit(lo)) & (key < F.lit(hi)) & key.endswith(".csv"))
-        .withColumn("day", key_day(key))
+        lines.where((key >= F.lit(lo)) & (key < F.lit(hi + "0")) & key.endswith(".csv"))
+        .withColumn("day", day)
+        .where(in_window)
+        .withColumn("day_date", F.try_to_date(F.col("day"), "yyyyMMdd"))
+        .where(F.col("day_date").isNotNull())
         .withColumn("file", key_file(key))
-        .withColumn("day_date", day_date)
-        .where(F.col("day_date").between(F.lit(start), F.lit(end)))
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.rules import PRECISION, NumberRule
+from shelfline.operators.rules import PRECISION, NumberRule, staged
 from shelfline.schema import CELL_COLUMNS
 
 FEED_NUMBER_RULE = NumberRule("value")
@@ -20,39 +20,59 @@ FEED_NUMBER_RULE = NumberRule("value")
 
 def with_accepted(rows: DataFrame, columns, rule: NumberRule = FEED_NUMBER_RULE) -> DataFrame:
     """Add ``<c>_value`` (rounded, bigint) and ``<c>_ok`` for each column."""
-    out = rows
+    tmp = "__p_"
+    out = staged(rows, [rule.stages(F.col(c), f"{tmp}{c}") for c in columns])
+    extra = {}
     for c in columns:
-        o = rule.evaluate(F.col(c))
-        out = out.withColumn(f"{c}_ok", o.reason.isNull() | (o.reason == F.lit(PRECISION))).withColumn(
-            f"{c}_value", o.value
-        )
-    return out
+        reason = F.col(f"{tmp}{c}_reason")
+        extra[f"{c}_ok"] = reason.isNull() | (reason == F.lit(PRECISION))
+        extra[f"{c}_value"] = F.col(f"{tmp}{c}_value")
+    out = out.withColumns(extra)
+    return out.drop(*[c for c in out.columns if c.startswith(tmp)])
+
+
+# Rejected values are excluded by conditional aggregates and a filter on the
+# aggregated count rather than a row filter: a row filter on the accepted
+# flags would be pushed, with the rule expressions inlined, below the
+# projection that evaluates them, evaluating every rule twice.
 
 
 def brand_price_summary(rows: DataFrame) -> DataFrame:
     """Listings and selling-price range per resolution text and size value."""
-    acc = with_accepted(rows, ("size", "selling_price")).where("size_ok AND selling_price_ok")
-    return acc.groupBy("resolution", F.col("size_value").alias("size")).agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.min("selling_price_value").alias("min_price"),
-        F.max("selling_price_value").alias("max_price"),
-        F.avg("selling_price_value").alias("avg_price"),
+    acc = with_accepted(rows, ("size", "selling_price"))
+    ok = F.col("size_ok") & F.col("selling_price_ok")
+    price = F.when(ok, F.col("selling_price_value"))
+    return (
+        acc.groupBy("resolution", F.when(ok, F.col("size_value")).alias("size"))
+        .agg(
+            F.count_if(ok).alias("listings"),
+            F.min(price).alias("min_price"),
+            F.max(price).alias("max_price"),
+            F.avg(price).alias("avg_price"),
+        )
+        .where(F.col("listings") > 0)
     )
 
 
 def discount_by_resolution(rows: DataFrame) -> DataFrame:
     """Mean markdown (original - selling) / original per resolution."""
-    acc = with_accepted(rows, ("selling_price", "original_price")).where(
-        "selling_price_ok AND original_price_ok AND original_price_value > 0"
-    )
+    acc = with_accepted(rows, ("selling_price", "original_price"))
+    ok = F.col("selling_price_ok") & F.col("original_price_ok") & (F.col("original_price_value") > 0)
     markdown = (F.col("original_price_value") - F.col("selling_price_value")) / F.col("original_price_value")
-    return acc.groupBy("resolution").agg(F.count(F.lit(1)).alias("listings"), F.avg(markdown).alias("avg_discount"))
+    return (
+        acc.groupBy("resolution")
+        .agg(F.count_if(ok).alias("listings"), F.avg(F.when(ok, markdown)).alias("avg_discount"))
+        .where(F.col("listings") > 0)
+    )
 
 
 def daily_min_price(rows: DataFrame) -> DataFrame:
-    acc = with_accepted(rows, ("size", "selling_price")).where("size_ok AND selling_price_ok")
-    return acc.groupBy("day", "resolution", F.col("size_value").alias("size")).agg(
-        F.min("selling_price_value").alias("min_price"), F.count(F.lit(1)).alias("listings")
+    acc = with_accepted(rows, ("size", "selling_price"))
+    ok = F.col("size_ok") & F.col("selling_price_ok")
+    return (
+        acc.groupBy("day", "resolution", F.when(ok, F.col("size_value")).alias("size"))
+        .agg(F.min(F.when(ok, F.col("selling_price_value"))).alias("min_price"), F.count_if(ok).alias("listings"))
+        .where(F.col("listings") > 0)
     )
 
 

@@ -61,13 +61,6 @@ def _trimmed(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-@dataclass(frozen=True)
-class Outcome:
-    value: Column
-    reason: Column
-    action: Column
-
-
 @dataclass(frozen=True)
 class NumberRule:
     """Numeric cell check: parse, round, bound, fall back."""
@@ -87,43 +80,48 @@ class NumberRule:
             return T.StringType()
         return T.LongType() if self.decimal_places <= 0 else T.DecimalType(38, self.decimal_places)
 
-    def evaluate(self, cell: Column, as_of: dt.date | None = None) -> Outcome:
-        text = _trimmed(cell)
-        missing = cell.isNull() | (text == F.lit(""))
-        numeric = text.rlike(NUMBER_PATTERN)
-        parsed = text.try_cast(_PARSE_TYPE)
-        rounded = F.bround(parsed, self.decimal_places)
-        checked = rounded if self.fix_decimal_places else parsed
-        out_of_range = parsed.isNull()
+    def stages(self, cell: Column, tmp: str, as_of=None) -> list[dict[str, Column]]:
+        """Projections computing ``<tmp>_value``, ``<tmp>_reason`` and
+        ``<tmp>_action`` from ``cell``; each stage reads the previous one's
+        columns, so every regular expression runs once per cell."""
+        t, x = F.col(f"{tmp}_t"), F.col(f"{tmp}_x")
+        rounded = F.bround(x, self.decimal_places)
+        checked = rounded if self.fix_decimal_places else x
+        out_of_range = x.isNull()
         if self.minimum_value is not None:
             out_of_range = out_of_range | (checked < F.lit(float(self.minimum_value)))
         if self.maximum_value is not None:
             out_of_range = out_of_range | (checked > F.lit(float(self.maximum_value)))
         reason = (
-            F.when(missing, F.lit(MISSING))
-            .when(~numeric, F.lit(UNPARSEABLE))
+            F.when(cell.isNull() | (t == F.lit("")), F.lit(MISSING))
+            .when(~F.col(f"{tmp}_num"), F.lit(UNPARSEABLE))
             .when(out_of_range, F.lit(OUT_OF_RANGE))
-            .when(rounded != parsed, F.lit(PRECISION))
+            .when(rounded != x, F.lit(PRECISION))
         )
+        r = F.col(f"{tmp}_reason")
         fallback = F.lit(FALLBACK_ACTIONS[self.fallback_mode])
         if self.fix_decimal_places:
-            action = F.when(reason == F.lit(PRECISION), F.lit("rounded")).when(reason.isNotNull(), fallback)
-            accepted = reason.isNull() | (reason == F.lit(PRECISION))
+            action = F.when(r == F.lit(PRECISION), F.lit("rounded")).when(r.isNotNull(), fallback)
+            accepted = r.isNull() | (r == F.lit(PRECISION))
         else:
-            action = F.when(reason.isNotNull(), fallback)
-            accepted = reason.isNull()
+            action = F.when(r.isNotNull(), fallback)
+            accepted = r.isNull()
         vtype = self.value_type()
         if isinstance(vtype, T.StringType):
             good = rounded.cast(T.LongType()).cast("string") if self.decimal_places <= 0 else rounded.cast("string")
             value = F.when(accepted, good).otherwise(cell)
         else:
-            good = rounded.cast(vtype)
             if self.fallback_mode == "use_default":
                 fallback_value = F.lit(self.default_value).cast(vtype)
             else:
                 fallback_value = F.lit(None).cast(vtype)
-            value = F.when(accepted, good).otherwise(fallback_value)
-        return Outcome(value, reason, action)
+            value = F.when(accepted, rounded.cast(vtype)).otherwise(fallback_value)
+        return [
+            {f"{tmp}_t": _trimmed(cell)},
+            {f"{tmp}_num": t.rlike(NUMBER_PATTERN), f"{tmp}_x": t.try_cast(_PARSE_TYPE)},
+            {f"{tmp}_reason": reason},
+            {f"{tmp}_value": value, f"{tmp}_action": action},
+        ]
 
 
 @dataclass(frozen=True)
@@ -143,21 +141,76 @@ class DateRule:
     def value_type(self) -> T.DataType:
         return T.StringType()
 
-    def evaluate(self, cell: Column, as_of: dt.date | None = None) -> Outcome:
+    def stages(self, cell: Column, tmp: str, as_of=None) -> list[dict[str, Column]]:
         fmt = DateFormat(self.date_format)
-        missing = cell.isNull() | cell.rlike(r"^\s*$")
-        parsed = fmt.parse(cell)
-        offset = F.datediff(parsed, F.lit(as_date(as_of)))
+        offset = F.datediff(F.col(f"{tmp}_d"), F.lit(as_date(as_of)))
         out_of_range = F.lit(False)
         if self.range_minimum is not None:
             out_of_range = out_of_range | (offset < F.lit(int(self.range_minimum)))
         if self.range_maximum is not None:
             out_of_range = out_of_range | (offset > F.lit(int(self.range_maximum)))
         reason = (
-            F.when(missing, F.lit(MISSING)).when(parsed.isNull(), F.lit(UNPARSEABLE)).when(out_of_range, F.lit(OUT_OF_RANGE))
+            F.when(F.col(f"{tmp}_blank"), F.lit(MISSING))
+            .when(F.col(f"{tmp}_d").isNull(), F.lit(UNPARSEABLE))
+            .when(out_of_range, F.lit(OUT_OF_RANGE))
         )
-        action = F.when(reason.isNotNull(), F.lit(FALLBACK_ACTIONS[self.fallback_mode]))
-        return Outcome(cell, reason, action)
+        r = F.col(f"{tmp}_reason")
+        return [
+            {f"{tmp}_blank": cell.isNull() | cell.rlike(r"^\s*$"), f"{tmp}_d": fmt.parse(cell)},
+            {f"{tmp}_reason": reason},
+            {f"{tmp}_value": cell, f"{tmp}_action": F.when(r.isNotNull(), F.lit(FALLBACK_ACTIONS[self.fallback_mode]))},
+        ]
+
+
+
+def explode_findings(rows: DataFrame, keys) -> DataFrame:
+    """One row per finding, with ``keys`` and the finding as ``f``.
+
+    ``explode_outer`` followed by a filter on the generated column: a plain
+    explode lets the optimizer infer ``size(findings) > 0`` and push it,
+    with every rule expression inlined, below the projections that compute
+    the findings once."""
+    out = rows.select(*keys, F.explode_outer("findings").alias("f"))
+    return out.where(F.col("f").isNotNull())
+
+
+def findings_array(entries) -> Column:
+    """Concatenation of one-element arrays for the cells with a finding.
+    Built without a lambda, so the projection keeps whole-stage code
+    generation."""
+    empty = F.array().cast(FINDING_TYPE)
+    parts = [
+        F.when(
+            reason.isNotNull(),
+            F.array(F.struct(F.lit(name).alias("field"), reason.alias("reason"), action.alias("action"))).cast(FINDING_TYPE),
+        ).otherwise(empty)
+        for name, reason, action in entries
+    ]
+    if not parts:
+        return empty
+    return F.concat(*parts) if len(parts) > 1 else parts[0]
+
+
+def staged(df: DataFrame, stage_lists: list[list[dict[str, Column]]]) -> DataFrame:
+    """Apply several rules' stages side by side: stage i of every rule in one
+    projection, so later stages read earlier results as plain columns."""
+    depth = max((len(st) for st in stage_lists), default=0)
+    for i in range(depth):
+        cols: dict[str, Column] = {}
+        for st in stage_lists:
+            if i < len(st):
+                cols.update(st[i])
+        df = df.withColumns(cols)
+    return df
+
+
+def with_rule(df: DataFrame, rule, column: str, as_of=None, out: str = "rule") -> DataFrame:
+    """``df`` plus ``<out>_value``, ``<out>_reason`` and ``<out>_action`` for
+    ``rule`` applied to ``column``; helper columns are dropped."""
+    tmp = f"__{out}"
+    res = staged(df, [rule.stages(F.col(column), tmp, as_of)])
+    res = res.withColumnsRenamed({f"{tmp}_{k}": f"{out}_{k}" for k in ("value", "reason", "action")})
+    return res.drop(*[c for c in res.columns if c.startswith(tmp + "_")])
 
 
 Rule = NumberRule | DateRule
@@ -215,21 +268,25 @@ class RuleSet:
         """The same checks with every fallback replaced by ``mode``."""
         return RuleSet(tuple(_replace(r, fallback_mode=mode) for r in self.rules))
 
-    def outcomes(self, as_of=None) -> dict[str, Outcome]:
-        return {r.field: r.evaluate(F.col(r.field), as_of) for r in self.rules}
+    def with_outcomes(self, df: DataFrame, as_of=None, prefix: str = "__o_") -> DataFrame:
+        """``df`` plus ``<prefix><field>_value/_reason/_action`` for every
+        rule, computed in staged projections."""
+        return staged(df, [r.stages(F.col(r.field), f"{prefix}{r.field}", as_of) for r in self.rules])
 
-    def findings(self, outcomes: dict[str, Outcome]) -> Column:
-        """Array of findings in rule order; empty when the row is clean."""
-        entries = [
-            F.when(
-                o.reason.isNotNull(),
-                F.struct(F.lit(f).alias("field"), o.reason.alias("reason"), o.action.alias("action")),
-            )
-            for f, o in outcomes.items()
-        ]
-        if not entries:
-            return F.array().cast(FINDING_TYPE)
-        return F.filter(F.array(*entries), lambda x: x.isNotNull()).cast(FINDING_TYPE)
+    def findings(self, prefix: str = "__o_") -> Column:
+        """Array of findings in rule order from ``with_outcomes`` columns;
+        empty when the row is clean."""
+        return findings_array(
+            [(r.field, F.col(f"{prefix}{r.field}_reason"), F.col(f"{prefix}{r.field}_action")) for r in self.rules]
+        )
+
+    def quarantined(self, prefix: str = "__o_") -> Column:
+        """True when any ruled cell fails with a reason that quarantines a
+        row (a precision finding alone never does)."""
+        out = F.lit(False)
+        for r in self.rules:
+            out = out | F.coalesce(F.col(f"{prefix}{r.field}_reason").isin(*QUARANTINING_REASONS), F.lit(False))
+        return out
 
 
 def _replace(rule, **changes):
@@ -277,41 +334,34 @@ def reference_rule_set() -> RuleSet:
     return RuleSet.from_config(REFERENCE_RULES)
 
 
-def apply_rules(rows: DataFrame, rules: RuleSet, as_of=None, keep: Iterable[str] = ()) -> DataFrame:
+def apply_rules(rows: DataFrame, rules: RuleSet, as_of=None) -> DataFrame:
     """Cleaned values for every ruled column plus ``findings``.
 
-    Columns without a rule pass through unchanged; ``keep`` names extra
-    columns to carry (e.g. lineage).  One row out per row in."""
-    outcomes = rules.outcomes(as_of)
-    cols = []
-    for c in rows.columns:
-        if c in outcomes:
-            cols.append(outcomes[c].value.alias(c))
-        else:
-            cols.append(F.col(c))
-    return rows.select(*cols, rules.findings(outcomes).alias("findings"))
+    Columns without a rule pass through unchanged.  One row out per row in."""
+    prefix = "__o_"
+    checked = rules.with_outcomes(rows, as_of, prefix)
+    ruled = {r.field for r in rules.rules}
+    cols = [F.col(f"{prefix}{c}_value").alias(c) if c in ruled else F.col(c) for c in rows.columns]
+    return checked.select(*cols, rules.findings(prefix).alias("findings"))
+
+
+def with_quarantine_flag(rows: DataFrame, rules: RuleSet, as_of=None, name: str = "quarantined") -> DataFrame:
+    """``rows`` (unchanged) plus a flag for rows the rules quarantine."""
+    prefix = "__q_"
+    checked = rules.with_outcomes(rows, as_of, prefix)
+    return checked.select(*rows.columns, rules.quarantined(prefix).alias(name))
 
 
 def rule_report(findings_rows: DataFrame, keys: Iterable[str] = ("day", "file")) -> DataFrame:
     """Findings per key, field and reason with their action and count."""
     keys = list(keys)
     return (
-        findings_rows.select(*keys, F.explode("findings").alias("f"))
+        explode_findings(findings_rows, keys)
         .groupBy(*keys, F.col("f.field").alias("field"), F.col("f.reason").alias("reason"))
         .agg(F.first("f.action").alias("action"), F.count(F.lit(1)).alias("cells"))
     )
 
 
-def quarantine_flag(rules: RuleSet, as_of=None) -> Column:
-    """True when any ruled cell fails with a reason that quarantines a row
-    (a precision finding alone never does)."""
-    flags = [o.reason.isin(*QUARANTINING_REASONS) for o in rules.outcomes(as_of).values()]
-    out = F.lit(False)
-    for f in flags:
-        out = out | F.coalesce(f, F.lit(False))
-    return out
-
-
 def number_rule_table(lines: DataFrame, rule: NumberRule, columns: Iterable[str]) -> DataFrame:
     """Verdict of ``rule`` on every distinct text of each of ``columns``.
 
@@ -319,10 +369,11 @@ def number_rule_table(lines: DataFrame, rule: NumberRule, columns: Iterable[str]
     the rule is evaluated, so the rule runs once per distinct text."""
     parts = []
     for c in columns:
-        vals = lines.select(F.col(c).alias("value_text")).distinct()
-        o = rule.evaluate(F.col("value_text"))
+        vals = lines.select(F.lit(c).alias("field"), F.col(c).alias("value_text")).distinct()
         parts.append(
-            vals.select(F.lit(c).alias("field"), "value_text", o.value.alias("value"), o.reason.alias("reason"), o.action.alias("action"))
+            with_rule(vals, rule, "value_text", out="r").select(
+                "field", "value_text", F.col("r_value").alias("value"), F.col("r_reason").alias("reason"), F.col("r_action").alias("action")
+            )
         )
     out = parts[0]
     for p in parts[1:]:
@@ -332,8 +383,9 @@ def number_rule_table(lines: DataFrame, rule: NumberRule, columns: Iterable[str]
 
 def date_rule_table(lines: DataFrame, rule: DateRule, as_of=None, column: str = "date") -> DataFrame:
     vals = lines.select(F.col(column).alias("value_text")).distinct()
-    o = rule.evaluate(F.col("value_text"), as_of)
-    return vals.select("value_text", o.value.alias("value"), o.reason.alias("reason"), o.action.alias("action"))
+    return with_rule(vals, rule, "value_text", as_of, out="r").select(
+        "value_text", F.col("r_value").alias("value"), F.col("r_reason").alias("reason"), F.col("r_action").alias("action")
+    )
 
 
 # ---------------------------------------------------------------------------

@@ -143,7 +143,7 @@ def rule_findings_by_brand(spark, tables_dir, as_of=FEED_AS_OF, lookback_days=FE
         F.count(F.lit(1)).alias("rows"),
     )
     found = (
-        checked.select("brand", F.explode("findings").alias("f"))
+        rl.explode_findings(checked, ["brand"])
         .groupBy("brand", F.col("f.field").alias("field"), F.col("f.reason").alias("reason"))
         .agg(F.count(F.lit(1)).alias("cells"))
     )
@@ -249,9 +249,9 @@ def apply_rule_sets(spark, tables_dir, as_of=FEED_AS_OF):
     targets = read_table(spark, tables_dir, "ingest_targets").where(F.col("rule_set").isin(*rule_sets.keys()))
     rows = tg.target_published_rows(read_lines(spark, tables_dir), targets, as_of)
     set_of = tg.checked_targets(targets, as_of)[0].select("target_id", "rule_set")
-    tagged = rows.join(set_of, "target_id")
-    findings = tg.findings_by_rule_set(tagged, rule_sets, as_of)
-    return rl.rule_report(tagged.select("target_id", "day", "file", findings.alias("findings")), ("target_id", "day", "file"))
+    tagged = rows.join(set_of, "target_id").select("target_id", "rule_set", "day", "file", *CELL_COLUMNS)
+    checked = tg.with_findings_by_rule_set(tagged, rule_sets, as_of)
+    return rl.rule_report(checked.select("target_id", "day", "file", "findings"), ("target_id", "day", "file"))
 
 
 # --- object store inventory and catalog checks ---------------------------------

@@ -12,10 +12,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    A table stored as one file with a huge row group is read by one task,
+    and every per-row rule or parse after it would run on one core.  Then
+    the rows are redistributed round-robin; filters and column pruning still
+    reach the scan, which pushes them below the exchange.  Inputs with
+    enough splits (any large table) are left as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_lines(spark: SparkSession, folder: str, name: str = "tv_listings") -> DataFrame:
     """A stored landed-lines table, checked against the expected columns."""
     df = read_table(spark, folder, name)
     missing = [f.name for f in LINES_SCHEMA.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"{name} lacks landed-line columns {missing}")
-    return df.select(*[f.name for f in LINES_SCHEMA.fields])
+    return spread(df.select(*[f.name for f in LINES_SCHEMA.fields]))

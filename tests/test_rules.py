@@ -11,9 +11,9 @@ AS_OF = dt.date(2024, 1, 31)
 
 
 def evaluate(spark, rule, values, as_of=AS_OF):
-    df = spark.createDataFrame([(v,) for v in values], "c string")
-    o = rule.evaluate(F.col("c"), as_of)
-    return [tuple(r) for r in df.select("c", o.value, o.reason, o.action).collect()]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, c string")
+    out = rl.with_rule(df, rule, "c", as_of, out="r").orderBy("i")
+    return [tuple(r) for r in out.select("c", "r_value", "r_reason", "r_action").collect()]
 
 
 NUMBER_CASES = [
@@ -110,7 +110,7 @@ def test_quarantine_ignores_precision_alone(spark):
     df = spark.createDataFrame(
         [("A", "HD", "55", "500", "900", "X", "4.4", "20240115"), ("A", "HD", "55", "500", "900", "X", None, "20240115")], cols
     )
-    flags = [r[0] for r in df.select(rl.quarantine_flag(rules, AS_OF)).collect()]
+    flags = [r.quarantined for r in rl.with_quarantine_flag(df, rules, AS_OF).collect()]
     assert flags == [False, True]
 
 
