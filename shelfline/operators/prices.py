@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.rules import PRECISION, NumberRule, staged
+from shelfline.operators.rules import PRECISION, NumberRule, fence, staged
 from shelfline.schema import CELL_COLUMNS
+from shelfline.session import materialize
 
 FEED_NUMBER_RULE = NumberRule("value")
 
@@ -28,7 +29,7 @@ def with_accepted(rows: DataFrame, columns, rule: NumberRule = FEED_NUMBER_RULE)
         extra[f"{c}_ok"] = reason.isNull() | (reason == F.lit(PRECISION))
         extra[f"{c}_value"] = F.col(f"{tmp}{c}_value")
     out = out.withColumns(extra)
-    return out.drop(*[c for c in out.columns if c.startswith(tmp)])
+    return fence(out.drop(*[c for c in out.columns if c.startswith(tmp)]), list(extra))
 
 
 # Rejected values are excluded by conditional aggregates and a filter on the
@@ -123,12 +124,15 @@ def price_outlier_flags(rows: DataFrame, fence: float = 3.0, accuracy: int = 10_
     comparable across cheap and expensive groups).  Groups with fewer than
     eight listings give no bounds and flag nothing.  Quartiles come from
     mergeable quantile summaries; the per-group bounds table is joined back
-    and adaptive execution broadcasts it when its measured size allows.
+    and adaptive execution broadcasts it when its measured size allows.  The
+    accepted listings are used twice (statistics and flags), so they are
+    written once to the shared folder rather than re-parsed.
     """
-    acc = (
+    acc = materialize(
         with_accepted(rows, ("size", "selling_price"))
         .where("size_ok AND selling_price_ok AND selling_price_value > 0")
-        .withColumn("log_price", F.log(F.col("selling_price_value").cast("double")))
+        .withColumn("log_price", F.log(F.col("selling_price_value").cast("double"))),
+        "accepted-prices",
     )
     keys = ["resolution", "size_value"]
     stats = acc.groupBy(*keys).agg(

@@ -163,6 +163,19 @@ class DateRule:
 
 
 
+def fence(df: DataFrame, names) -> DataFrame:
+    """Move columns ``names`` behind a one-row generator (to the end).
+
+    Catalyst pushes a filter below the projection that computes its columns
+    by inlining their expressions; for rule outcomes that means evaluating
+    every rule again inside the filter, before any exchange.  A filter on a
+    generator's output cannot move below the generator, so outcomes that are
+    filtered on are passed through ``inline_outer`` of a one-element array."""
+    names = list(names)
+    keep = [F.col(c) for c in df.columns if c not in names]
+    return df.select(*keep, F.inline_outer(F.array(F.struct(*[F.col(n) for n in names]))))
+
+
 def explode_findings(rows: DataFrame, keys) -> DataFrame:
     """One row per finding, with ``keys`` and the finding as ``f``.
 
@@ -349,7 +362,7 @@ def with_quarantine_flag(rows: DataFrame, rules: RuleSet, as_of=None, name: str
     """``rows`` (unchanged) plus a flag for rows the rules quarantine."""
     prefix = "__q_"
     checked = rules.with_outcomes(rows, as_of, prefix)
-    return checked.select(*rows.columns, rules.quarantined(prefix).alias(name))
+    return fence(checked.select(*rows.columns, rules.quarantined(prefix).alias(name)), [name])
 
 
 def rule_report(findings_rows: DataFrame, keys: Iterable[str] = ("day", "file")) -> DataFrame:

@@ -4,7 +4,7 @@ The plan for one brand:
 
 1. validate the rule set (before any data is read);
 2. per-file verdicts over the window (one aggregation on ``source_key``),
-   checkpointed to the shared checkpoint folder: they are small, are used
+   written once to the shared checkpoint folder: they are small, are used
    three times (rows, days, reports) and cut the lineage back to the scan;
 3. the brand's rows of admitted files (semi-join on the verdicts), raw or
    with the number rules' cleaned values, written by day with dynamic
@@ -34,6 +34,7 @@ from shelfline.operators import deliveries as dlv
 from shelfline.operators import rules as rl
 from shelfline.plans import tables as tb
 from shelfline.schema import CELL_COLUMNS, NUMBER_COLUMNS
+from shelfline.session import materialize
 from shelfline.sources.deliveries import existing_day_folders, read_deliveries
 
 RAW = "raw"
@@ -135,7 +136,7 @@ def publish_brand(
     scoped = lines
     if only_days is not None:
         scoped = lines.where(F.substring_index("source_key", "/", 1).isin(*only_days))
-    verdicts = dlv.file_verdicts(scoped, brand, as_of, lookback_days).checkpoint()
+    verdicts = materialize(dlv.file_verdicts(scoped, brand, as_of, lookback_days), "verdicts")
     start, end = dlv.window_bounds(as_of, lookback_days)
     progress_dir = f"{root.rstrip('/')}/_progress/{run_key(brand, as_of, lookback_days, publish, only_days)}"
     done = completed_chunks(spark, progress_dir) if chunk_days else set()
@@ -288,6 +289,7 @@ def ingest_all_targets(
     rules_table: DataFrame,
     as_of=None,
     destination_base: str | None = None,
+    max_parallel_targets: int = 4,
 ) -> TargetsResult:
     """Run every configured brand ingest in one job.
 
@@ -318,18 +320,26 @@ def ingest_all_targets(
     )
     runnable = targets.where(F.col("rule_set").isin(*rule_sets.keys()))
     config = [r.asDict() for r in runnable.collect()]
-    tagged = tg.target_published_rows(lines, runnable, as_of).checkpoint()
-    tables: dict[int, str] = {}
-    for t in config:
+    tagged = materialize(tg.target_published_rows(lines, runnable, as_of), "target-rows")
+    for db in sorted({t["database_name"] for t in config}):
+        tb.create_database(spark, db)
+
+    def publish_target(t: dict) -> tuple[int, str]:
         root = rebase_root(t["destination_root"], destination_base)
-        tb.create_database(spark, t["database_name"])
         name = tb.create_day_table(spark, t["database_name"], t["table_name"], root)
         rows = tagged.where(F.col("target_id") == F.lit(t["target_id"]))
         days = tb.written_days(rows)
         if days:
             tb.write_by_day(rows, root)
             tb.register_days(spark, name, root, days)
-        tables[t["target_id"]] = name
+        return t["target_id"], name
+
+    # Targets write to separate roots: their jobs run concurrently so one
+    # target's commit (a rename per day folder) overlaps others' writing.
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel_targets, len(config)))) as pool:
+        tables = dict(pool.map(publish_target, config))
     names = spark.createDataFrame(
         [(t["target_id"], t["table_name"]) for t in config], "target_id bigint, table_name string"
     )
