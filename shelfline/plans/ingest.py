@@ -159,7 +159,7 @@ def publish_brand(
         if days:
             tb.write_by_day(out, root)
             if report is not None:
-                tb_report_write(report, root)
+                write_rule_report(report, root)
             tb.register_days(spark, name, root, days)
         if chunk_days:
             spark.createDataFrame([(lo.isoformat(), hi.isoformat())], "chunk string, until string").write.mode(
@@ -179,7 +179,7 @@ def publish_brand(
     return IngestResult(name, root, sorted(all_days), verdicts, published, report)
 
 
-def tb_report_write(report: DataFrame, root: str) -> None:
+def write_rule_report(report: DataFrame, root: str) -> None:
     """The rule report per file, as Parquet by day under ``_rule_report``."""
     (
         report.write.mode("overwrite")

@@ -16,8 +16,11 @@ ones.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfline.functions.keys import decode_path, strip_scheme
 from shelfline.schema import CELL_COLUMNS
+from shelfline.sources.deliveries import root_path
 
 FILE_COLUMNS = CELL_COLUMNS + ("file",)
 
@@ -142,33 +145,11 @@ def legacy_table(spark: SparkSession, database: str, table: str, location: str)
     return create_day_table(spark, database, table, location, cols)
 
 
-def table_rows(spark: SparkSession, qualified: str) -> DataFrame:
-    return spark.table(qualified)
-
-
-__all__ = [
-    "FILE_COLUMNS",
-    "create_database",
-    "create_day_table",
-    "drop_table",
-    "legacy_table",
-    "read_by_day",
-    "recover_days",
-    "register_days",
-    "teardown",
-    "unregister_days",
-    "write_by_day",
-    "written_days",
-]
-
-
 def create_raw_table(spark: SparkSession, database: str, table: str, landing_root: str) -> str:
     """An unpartitioned table over every file below the landing root, all
     folders and suffixes, the eight cells bound by position."""
     name = f"{quote_ident(database)}.{quote_ident(table)}"
-    from shelfline.schema import CELL_COLUMNS as cells
-
-    cols = ", ".join(f"{quote_ident(c)} string" for c in cells)
+    cols = ", ".join(f"{quote_ident(c)} string" for c in CELL_COLUMNS)
     opts = dict(READ_OPTIONS, recursiveFileLookup="true")
     opt_text = ", ".join(f"{quote_text(k)} {quote_text(v)}" for k, v in opts.items())
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING csv OPTIONS ({opt_text}) LOCATION {quote_text(landing_root)}")
@@ -186,13 +167,7 @@ def rebuild_table(spark: SparkSession, database: str, table: str, location: str,
 
 def raw_table_lines(spark: SparkSession, qualified: str, landing_root: str) -> DataFrame:
     """Rows of a raw landing table with the key of the file each came from."""
-    from pyspark.sql import functions as F
-
-    from shelfline.functions.keys import decode_path, strip_scheme
-    from shelfline.schema import CELL_COLUMNS as cells
-    from shelfline.sources.deliveries import root_path
-
     prefix = root_path(landing_root) + "/"
     path = decode_path(strip_scheme(F.col("_metadata.file_path")))
     key = F.when(path.startswith(prefix), path.substr(len(prefix) + 1, 1 << 30)).otherwise(path)
-    return spark.table(qualified).select(key.alias("source_key"), *cells)
+    return spark.table(qualified).select(key.alias("source_key"), *CELL_COLUMNS)

@@ -1,4 +1,5 @@
-"""Location normalisation cases."""
+"""Location normalisation cases; buckets, keys and credentials in them are
+made up for the test."""
 
 from shelfline.operators import manifest as mf
 
