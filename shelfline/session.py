@@ -8,12 +8,17 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared work folder, taken from ``spark.checkpoint.dir``
-    (or the context's checkpoint directory).  Jobs that need somewhere to
-    write when no destination is given write below it."""
+    """The cluster's shared work folder: ``spark.checkpoint.dir`` (or the
+    context's checkpoint directory), else a ``_shelfline_work`` folder in the
+    session's warehouse directory, which is shared storage as well.  Jobs
+    that need somewhere to write when no destination is given write below
+    it."""
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; give an explicit destination or set a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("no shared folder: set spark.checkpoint.dir or give explicit destinations")
+        root = f"{warehouse.rstrip('/')}/_shelfline_work"
     return root.rstrip("/")
 
 
