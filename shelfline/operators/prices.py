@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from shelfline.operators.rules import PRECISION, NumberRule, fence, staged
 from shelfline.schema import CELL_COLUMNS
-from shelfline.session import materialize
 
 FEED_NUMBER_RULE = NumberRule("value")
 
@@ -114,7 +113,7 @@ def approx_price_quantiles(rows: DataFrame, accuracy: int = 10_000) -> DataFrame
     )
 
 
-def price_outlier_flags(rows: DataFrame, fence: float = 3.0, accuracy: int = 10_000) -> DataFrame:
+def price_outlier_flags(rows: DataFrame, fence: float = 3.0, accuracy: int = 1_000) -> DataFrame:
     """Flag listings whose accepted selling price is implausible for their
     resolution and size.
 
@@ -123,16 +122,16 @@ def price_outlier_flags(rows: DataFrame, fence: float = 3.0, accuracy: int = 10_
     on the log scale (prices are multiplicative, so the log spread is
     comparable across cheap and expensive groups).  Groups with fewer than
     eight listings give no bounds and flag nothing.  Quartiles come from
-    mergeable quantile summaries; the per-group bounds table is joined back
+    mergeable quantile summaries (rank error ``1 / accuracy``, ample for
+    fences); the per-group bounds table is joined back
     and adaptive execution broadcasts it when its measured size allows.  The
-    accepted listings are used twice (statistics and flags), so they are
-    written once to the shared folder rather than re-parsed.
+    listings are scanned twice (statistics, then flags) rather than copied:
+    at scale a second scan is cheaper than writing the data again.
     """
-    acc = materialize(
+    acc = (
         with_accepted(rows, ("size", "selling_price"))
         .where("size_ok AND selling_price_ok AND selling_price_value > 0")
-        .withColumn("log_price", F.log(F.col("selling_price_value").cast("double"))),
-        "accepted-prices",
+        .withColumn("log_price", F.log(F.col("selling_price_value").cast("double")))
     )
     keys = ["resolution", "size_value"]
     stats = acc.groupBy(*keys).agg(
