@@ -311,7 +311,7 @@ def _replace(rule, **changes):
 # The rule configuration the TV listing ingest ships with: four number rules
 # (0 decimals fixed by rounding, bounds 0 to 86,400,000, default 0) and a
 # compact date rule from 43,614 days before to 30 days after the run date.
-REFERENCE_RULES = {
+FEED_RULES = {
     "rules": [
         {
             "field": name,
@@ -343,8 +343,8 @@ REFERENCE_RULES = {
 }
 
 
-def reference_rule_set() -> RuleSet:
-    return RuleSet.from_config(REFERENCE_RULES)
+def feed_rule_set() -> RuleSet:
+    return RuleSet.from_config(FEED_RULES)
 
 
 def apply_rules(rows: DataFrame, rules: RuleSet, as_of=None) -> DataFrame:

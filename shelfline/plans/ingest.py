@@ -127,7 +127,7 @@ def publish_brand(
     matches a fresh ingest, while their files are left untouched."""
     if publish not in (RAW, SCRUBBED):
         raise ValueError(f"unknown publish mode {publish!r}")
-    rules = rules or rl.reference_rule_set()
+    rules = rules or rl.feed_rule_set()
     as_of = as_date(as_of)
     tb.create_database(spark, database, database_location)
     columns = {c: "string" for c in tb.FILE_COLUMNS} if publish == RAW else scrubbed_columns(rules)

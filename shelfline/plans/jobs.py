@@ -123,7 +123,7 @@ def rule_config_check(spark, tables_dir):
 
 def apply_rules(spark, tables_dir, brand=FEED_BRAND, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS, rules=None):
     """Cleaned values and findings of the brand's published rows."""
-    rules = rules or rl.reference_rule_set()
+    rules = rules or rl.feed_rule_set()
     rows = dlv.published_rows(read_lines(spark, tables_dir), brand, as_of, lookback_days)
     out = rl.apply_rules(rows.drop("source_key"), rules, as_of)
     return out.select("day", "file", *CELL_COLUMNS, "findings")
@@ -136,7 +136,7 @@ def rule_report(spark, tables_dir, brand=FEED_BRAND, as_of=FEED_AS_OF, lookback_
 def rule_findings_by_brand(spark, tables_dir, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS):
     """Findings of the feed's rules per exact brand text over every eligible
     row, before any brand filter, with the brand's total rows."""
-    rules = rl.reference_rule_set()
+    rules = rl.feed_rule_set()
     rows = dlv.eligible_lines(read_lines(spark, tables_dir), as_of, lookback_days).select(*CELL_COLUMNS)
     checked = rl.apply_rules(rows, rules, as_of).select("brand", "findings")
     per_brand = checked.groupBy("brand").agg(
@@ -167,21 +167,21 @@ def quarantine_split(
     findings below ``quarantine``.  Without locations, a fresh folder under
     the session's shared folder is used.  Returns the routed rows with their
     original text and flag, as written."""
-    checks = rl.reference_rule_set().with_fallback("quarantine")
+    checks = rl.feed_rule_set().with_fallback("quarantine")
     rows = dlv.published_rows(read_lines(spark, tables_dir), brand, as_of, lookback_days)
     flagged = qr.flag_rows(rows, checks, as_of)
     base = new_run_folder(spark, "quarantine-split") if destination is None or quarantine is None else None
     destination = destination or f"{base}/curated"
     quarantine = quarantine or f"{base}/quarantine"
     routed = f"{quarantine.rstrip('/')}/_routed"
-    qr.route_by_day(flagged, checks, rl.reference_rule_set(), as_of, f"{destination.rstrip('/')}/{brand}-data", quarantine, routed)
+    qr.route_by_day(flagged, checks, rl.feed_rule_set(), as_of, f"{destination.rstrip('/')}/{brand}-data", quarantine, routed)
     return spark.read.schema(flagged.schema).parquet(routed).select("day", "file", *CELL_COLUMNS, "quarantined")
 
 
 def quarantine_flags(spark, tables_dir, brand=FEED_BRAND, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS):
     """The brand's published rows, original text, flagged when any cell fails
     the feed rules with a quarantining reason; nothing is written."""
-    checks = rl.reference_rule_set().with_fallback("quarantine")
+    checks = rl.feed_rule_set().with_fallback("quarantine")
     rows = dlv.published_rows(read_lines(spark, tables_dir), brand, as_of, lookback_days)
     return qr.flag_rows(rows, checks, as_of)
 

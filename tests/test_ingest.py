@@ -129,7 +129,7 @@ def test_scrubbed_ingest_and_rescrub(spark, landing, scratch):
     assert (odd.size, odd.selling_price, odd.original_price, odd.rating) == (0, 0, 0, 4)
     assert t.where(F.col("rating").isNull() | F.col("size").isNull()).count() == 0
     cleaned = t.select(*[F.col(c).cast("string").alias(c) for c in CELL_COLUMNS])
-    again = ing.rl.apply_rules(cleaned, ing.rl.reference_rule_set(), AS_OF)
+    again = ing.rl.apply_rules(cleaned, ing.rl.feed_rule_set(), AS_OF)
     assert again.where(F.size("findings") > F.lit(0)).where(
         F.exists("findings", lambda f: f["field"] != F.lit("date"))
     ).count() == 0
@@ -192,12 +192,12 @@ def test_stream_matches_batch_and_resumes(spark, landing, scratch):
 def test_quarantine_split_is_a_partition_of_the_input(spark, landing, scratch):
     lines = read_deliveries(spark, landing)
     rows = dlv.published_rows(lines, "Acme", AS_OF)
-    checks = ing.rl.reference_rule_set().with_fallback("quarantine")
+    checks = ing.rl.feed_rule_set().with_fallback("quarantine")
     from shelfline.plans import quarantine as qr
 
     flagged = qr.flag_rows(rows, checks, AS_OF)
     out = os.path.join(scratch, "q")
-    qr.route_by_day(flagged, checks, ing.rl.reference_rule_set(), AS_OF, f"{out}/clean", f"{out}/quarantine", f"{out}/routed")
+    qr.route_by_day(flagged, checks, ing.rl.feed_rule_set(), AS_OF, f"{out}/clean", f"{out}/quarantine", f"{out}/routed")
     clean = tb.read_by_day(spark, f"{out}/clean").count()
     quarantined = spark.read.parquet(f"{out}/quarantine").count()
     assert clean + quarantined == rows.count()

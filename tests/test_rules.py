@@ -91,7 +91,7 @@ def test_date_rule_other_format(spark):
 
 
 def test_rule_set_findings_in_rule_order(spark):
-    rules = rl.reference_rule_set()
+    rules = rl.feed_rule_set()
     cols = "brand string, resolution string, size string, selling_price string, original_price string, os string, rating string, date string"
     df = spark.createDataFrame([("A", "HD", "big", "-1", "900", "X", "4.4", None)], cols)
     row = rl.apply_rules(df, rules, AS_OF).first()
@@ -105,7 +105,7 @@ def test_rule_set_findings_in_rule_order(spark):
 
 
 def test_quarantine_ignores_precision_alone(spark):
-    rules = rl.reference_rule_set().with_fallback("quarantine")
+    rules = rl.feed_rule_set().with_fallback("quarantine")
     cols = "brand string, resolution string, size string, selling_price string, original_price string, os string, rating string, date string"
     df = spark.createDataFrame(
         [("A", "HD", "55", "500", "900", "X", "4.4", "20240115"), ("A", "HD", "55", "500", "900", "X", None, "20240115")], cols
