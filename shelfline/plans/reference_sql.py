@@ -5,7 +5,8 @@ Each ``sql/<job>.sql`` file states, in plain SQL over the stored tables
 returns with its default parameters.  It is an independent statement of the
 result used to test the Spark plans; it is written for DuckDB's dialect.
 Shared fragments in files starting with ``_`` are spliced in where a file
-says ``{eligible}``, ``{verdicts}``, ``{published}`` or ``{targets}``, and
+says ``{eligible}``, ``{verdicts}``, ``{published}``, ``{targets}``,
+``{partition_entries}`` or ``{locations}``, and
 ``{num_reason:c}``, ``{num_value:c}`` and ``{date_reason:c}`` expand to the
 feed's number rule (0 decimals fixed by rounding half to even, bounds 0 to
 86,400,000, default 0) and date rule (``yyyyMMdd``, -43,614 to +30 days from
@@ -18,7 +19,7 @@ import re
 from pathlib import Path
 
 _DIR = Path(__file__).with_name("sql")
-_FRAGMENTS = ("eligible", "verdicts", "published", "targets")
+_FRAGMENTS = ("eligible", "verdicts", "published", "targets", "partition_entries", "locations")
 
 _TRIM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
 _NUM = "TRY_CAST(" + _TRIM + " AS DECIMAL(38,18))"
