@@ -156,7 +156,10 @@ def test_restart_after_stop_ends_like_one_run(spark, landing, scratch):
     stray = dlv.published_rows(lines, "Acme", AS_OF).where(F.col("file") == "sub/b.csv").limit(1)
     tb.write_by_day(stray, root)
     tb.drop_table(spark, "t_restart", "acme")
-    res = ing.publish_brand(spark, lines, root, "Acme", **opts)
+    redone = []
+    res = ing.publish_brand(spark, lines, root, "Acme", on_chunk=lambda lo, hi: redone.append(lo), **opts)
+    # Chunks committed before the stop are skipped on restart.
+    assert len(seen) == 2 and set(seen).isdisjoint(redone) and len(redone) == 1
     tb.drop_table(spark, "t_restart", "whole")
     once = ing.publish_brand(spark, lines, os.path.join(scratch, "once"), "Acme", table="whole", database="t_restart", as_of=AS_OF)
     assert published(spark, res.table) == published(spark, once.table)
