@@ -205,3 +205,21 @@ def test_quarantine_split_is_a_partition_of_the_input(spark, landing, scratch):
     quarantined = spark.read.parquet(f"{out}/quarantine").count()
     assert clean + quarantined == rows.count()
     assert quarantined == flagged.where("quarantined").count() > 0
+
+
+def test_upsert_rewrites_only_the_given_days(spark, landing, scratch):
+    tb.create_database(spark, "t_upsert", os.path.join(scratch, "db"))
+    dest = os.path.join(scratch, "curated")
+    res = ing.ingest(spark, landing, dest, "Acme", table="acme", database="t_upsert", as_of=AS_OF)
+    untouched = os.path.join(res.dataset_root, "day=20240131")
+    before = {f: os.path.getmtime(os.path.join(untouched, f)) for f in os.listdir(untouched)}
+    # A new made-up row lands in one day's file; another day's only file turns malformed.
+    with open(os.path.join(landing, "20240116", "a.csv"), "a") as fh:
+        fh.write("Acme,HD,43,310,410,Pine,4.2,20240116\n")
+    with open(os.path.join(landing, "20240115", "a.csv"), "a") as fh:
+        fh.write("Acme,HD,43,310,410,Pine\n")
+    ing.upsert_days(spark, landing, res.dataset_root, "Acme", ["20240116", "20240115"], table="acme", database="t_upsert", as_of=AS_OF)
+    rows = published(spark, res.table)
+    assert sum(1 for r in rows if r[-2] == "20240116") == 4
+    assert not any(r[-2] == "20240115" for r in rows)
+    assert {f: os.path.getmtime(os.path.join(untouched, f)) for f in os.listdir(untouched)} == before
