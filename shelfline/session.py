@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared work folder: ``spark.checkpoint.dir`` (or the
-    context's checkpoint directory), else a ``_shelfline_work`` folder in the
-    session's warehouse directory, which is shared storage as well.  Jobs
-    that need somewhere to write when no destination is given write below
-    it."""
+    """The cluster's shared work folder: the context's checkpoint directory or
+    ``spark.checkpoint.dir``.  Without one, a session in local mode gets a
+    fresh folder of its own machine; on a cluster, where executors could not
+    see such a folder, this is an error."""
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError("no shared folder: set spark.checkpoint.dir or give explicit destinations")
-        root = f"{warehouse.rstrip('/')}/_shelfline_work"
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise RuntimeError("no shared folder: set spark.checkpoint.dir")
+        root = tempfile.mkdtemp(prefix="shelfline-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
