@@ -1,10 +1,10 @@
 """Remove passages that repeat earlier documents, byte by byte.
 
 A byte goes if a string of ``LENGTH`` bytes that covers it also starts in a
-document with a smaller id.  Equal strings have equal content-chosen anchors,
-so strings are dealt by anchor, and those that can only meet there are sorted
-as suffixes.  No text is compared with all others, and long runs of strings
-with one anchor travel as one piece.
+document with a smaller id.  Equal strings have equal content-chosen anchors.
+Texts are dealt to groups once; short hashes of their anchors tell which ones
+several documents have, and only strings with such an anchor are brought
+together, where they are sorted as suffixes.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from shelfline.llm.suffixes import PrefixHash, sort_suffixes
 #: Length of a repeated string, and of the anchor inside of it.
 LENGTH, ANCHOR = 50, 20
 #: Bytes of text that a task holds at once; longer texts are taken in parts.
-PART = 1 << 22
+PART = 1 << 19
 #: Bytes of text for each group that strings or documents are dealt to.
 GROUP = 1 << 21
 
@@ -55,25 +55,46 @@ def stretches(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
 
 
-def parts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Texts in parts of bounded size: the bytes, and for each text in it the
-    document's id, where its bytes begin here and how far into the text they
-    are.  Parts of one text overlap so that each string is whole in one."""
+def deal_texts(groups: int):
+    """Whole texts, packed for the groups that their documents are dealt to."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(1).cast(pa.binary())
+            ids = batch.column(0).to_numpy()
+            part = ids % groups
+            for mine in split_by(part):
+                own = texts.take(pa.array(mine)).to_pylist()
+                sizes = np.array([len(t) for t in own], np.int64)
+                yield rows([int(part[mine[0]])], [pack(ids[mine], sizes, np.frombuffer(b"".join(own), np.uint8))])
+
+    return run
+
+
+def split_by(part: np.ndarray) -> list[np.ndarray]:
+    """Places of each value of ``part``."""
+    order = np.argsort(part, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []
+
+
+def parts_of(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """A group's texts in parts of bounded size: the bytes, and for each text
+    in it the document's id, where its bytes begin here and how far into the
+    text they are.  Parts of one text overlap so that each string is whole in
+    one."""
     held, size = [], 0
 
     def flush():
         ids, offsets, texts = zip(*held)
         begins = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
-        return np.frombuffer(b"".join(texts), np.uint8), np.array(ids, np.int64), begins, np.array(offsets, np.int64)
-
-    for batch in batches:
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            data = text.as_buffer()
-            for at in range(0, max(1, data.size - LENGTH + 1), PART):
-                piece = data[at : at + PART + LENGTH - 1].to_pybytes()
-                if len(piece) >= LENGTH:
-                    held.append((doc_id, at, piece))
-                    size += len(piece)
+        return np.concatenate(texts), np.array(ids, np.int64), begins, np.array(offsets, np.int64)
+
+    for data in table["data"].to_pylist():
+        ids, sizes, text = unpack(data, "i8", "i8", "u1")
+        for doc_id, n, end in zip(ids.tolist(), sizes.tolist(), np.cumsum(sizes).tolist()):
+            for at in range(0, n - LENGTH + 1, PART):
+                held.append((doc_id, at, text[end - n + at : min(end, end - n + at + PART + LENGTH - 1)]))
+                size += len(held[-1][2])
                 if size >= PART:
                     yield flush()
                     held, size = [], 0
@@ -98,25 +119,81 @@ def anchors(hashed: PrefixHash) -> tuple[np.ndarray, np.ndarray]:
     return (least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64), mixed
 
 
+def strings_of(text: np.ndarray, begins: np.ndarray) -> tuple[PrefixHash, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of strings with one anchor: where each begins, how many strings it
+    has and where its anchor is.  Also the prefix hashes and the anchors'."""
+    hashed = PrefixHash(text)
+    anchor, mixed = anchors(hashed)
+    inside = np.ones(len(anchor) + LENGTH - 1, bool)
+    inside[stretches(begins[1:] - (LENGTH - 1), np.full(len(begins) - 1, LENGTH - 1))] = False
+    whole = np.flatnonzero(inside[: len(anchor)])
+    first = np.ones(len(whole), bool)
+    first[1:] = (np.diff(whole) != 1) | (anchor[whole[1:]] != anchor[whole[:-1]])
+    heads = np.flatnonzero(first)
+    start = whole[heads]
+    return hashed, start, np.diff(np.append(heads, len(whole))), anchor[start], mixed[anchor[start]]
+
+
+def short(mixed: np.ndarray) -> np.ndarray:
+    """What tells anchors of one group apart; equal ones by chance only cost work."""
+    return (mixed >> np.uint64(32)).astype(np.uint32)
+
+
+def list_anchors(groups: int):
+    """Short hashes of the anchors of a group of documents, for the group that
+    each is dealt to: once, or twice if several documents here have it."""
+
+    def run(table: pa.Table) -> pa.Table:
+        found, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        for text, ids, begins, _ in parts_of(table):
+            _, start, _, _, mixed = strings_of(text, begins)
+            found.append(mixed)
+            owners.append(ids[np.searchsorted(begins, start, side="right") - 1])
+        mixed, owner = np.concatenate(found), np.concatenate(owners)
+        order = np.lexsort((owner, mixed))
+        mixed, owner = mixed[order], owner[order]
+        new = np.diff(mixed, prepend=~mixed[:1]) != 0
+        runs = np.flatnonzero(new)
+        last = np.append(runs[1:], len(mixed)) - 1
+        several = owner[runs] != owner[last] if len(runs) else np.empty(0, bool)
+        mixed = np.repeat(mixed[runs], 1 + several)
+        group = (mixed % np.uint64(groups)).astype(np.int64)
+        home = table["part"][0].as_py()
+        dealt = split_by(group)
+        return pa.Table.from_batches([rows([int(group[m[0]]) for m in dealt], [pack(np.array([home]), short(mixed[m])) for m in dealt])])
+
+    return run
+
+
+def find_shared(table: pa.Table) -> pa.Table:
+    """For each group of documents, which of its anchors in this group are not
+    those of one document alone."""
+    homes, lists = zip(*(unpack(data, "i8", "u4") for data in table["data"].to_pylist()))
+    _, same, often = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
+    shared = np.split(often[same] > 1, np.cumsum([len(x) for x in lists])[:-1])
+    group = np.array([table["part"][0].as_py()])
+    kept = [(int(home[0]), pack(group, np.unique(x[s]))) for home, x, s in zip(homes, lists, shared) if s.any()]
+    return pa.Table.from_batches([rows([home for home, _ in kept], [data for _, data in kept])])
+
+
 def deal_strings(groups: int):
-    """Pieces of text by the anchor that their strings share.  Equal pieces of
-    a part are sent once, with the places where they occur."""
-
-    def run(batches):
-        for text, ids, begins, offsets in parts_of(batches):
-            hashed = PrefixHash(text)
-            anchor, mixed = anchors(hashed)
-            inside = np.ones(len(anchor) + LENGTH - 1, bool)
-            inside[stretches(begins[1:] - (LENGTH - 1), np.full(len(ids), LENGTH - 1))] = False
-            whole = np.flatnonzero(inside[: len(anchor)])
-            first = np.ones(len(whole), bool)
-            first[1:] = (np.diff(whole) != 1) | (anchor[whole[1:]] != anchor[whole[:-1]])
-            heads = np.flatnonzero(first)
-            start, count = whole[heads], np.diff(np.append(heads, len(whole)))
-            at = anchor[start]
-            key = hashed.of(start, start + count + LENGTH - 1) ^ (mixed[at] + ((at - start) * 64 + count).astype(np.uint64))
+    """Pieces of text with a shared anchor, for the group that the anchor is
+    dealt to.  Equal pieces of a part are sent once, with the places where they
+    occur."""
+
+    def run(table: pa.Table, shared: pa.Table) -> pa.Table:
+        lists = [unpack(data, "i8", "u4") for data in shared["data"].to_pylist()]
+        wanted = np.sort(np.concatenate([np.empty(0, np.uint64), *((g.astype(np.uint64) << np.uint64(32)) | x for g, x in lists)]))
+        parts: list[int] = []
+        data: list[bytes] = []
+        for text, ids, begins, offsets in parts_of(table) if len(wanted) else ():
+            hashed, start, count, at, mixed = strings_of(text, begins)
+            group = mixed % np.uint64(groups)
+            name = (group << np.uint64(32)) | short(mixed)
+            met = wanted[np.minimum(np.searchsorted(wanted, name), len(wanted) - 1)] == name
+            start, count, at, mixed, group = start[met], count[met], at[met], mixed[met], group[met].astype(np.int64)
+            key = hashed.of(start, start + count + LENGTH - 1) ^ (mixed + ((at - start) * 64 + count).astype(np.uint64))
             _, chosen, piece = np.unique(key, return_index=True, return_inverse=True)
-            group = (mixed[at] % np.uint64(groups)).astype(np.int64)
             by_group = np.argsort(group[chosen], kind="stable")  # pieces in the order of their groups
             chosen = chosen[by_group]
             number = np.empty(len(chosen), np.int64)
@@ -127,7 +204,6 @@ def deal_strings(groups: int):
             cuts = np.arange(groups + 1)
             piece_cuts = np.searchsorted(group[chosen], cuts)
             occur_cuts = np.searchsorted(group[occurs], cuts)
-            parts, data = [], []
             for g in np.unique(group):
                 mine = chosen[piece_cuts[g] : piece_cuts[g + 1]]
                 seen = occurs[occur_cuts[g] : occur_cuts[g + 1]]
@@ -144,7 +220,7 @@ def deal_strings(groups: int):
                         (start[seen] - begins[doc[seen]] + offsets[doc[seen]]).astype(np.int64),
                     )
                 )
-            yield rows(parts, data)
+        return pa.Table.from_batches([rows(parts, data)])
 
     return run
 
@@ -208,11 +284,11 @@ def find_repeats(groups: int):
         first[1:] = (np.diff(owner) != 0) | (np.diff(start) != 1)
         heads = np.flatnonzero(first)
         owner, start, size = owner[heads], start[heads], np.diff(np.append(heads, len(start))) + LENGTH - 1
+        order = np.lexsort((start, owner))
+        owner, start, size = owner[order], start[order], size[order]
         part = owner % groups
-        order = np.lexsort((start, owner, part))
-        cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
         parts, data = [], []
-        for mine in np.split(order, cuts[1:]) if len(order) else []:
+        for mine in split_by(part):
             parts.append(int(part[mine[0]]))
             data.append(pack(np.diff(owner[mine], prepend=0), start[mine], size[mine].astype(np.int32)))
         return pa.Table.from_batches([rows(parts, data)])
@@ -220,24 +296,6 @@ def find_repeats(groups: int):
     return run
 
 
-def deal_texts(groups: int):
-    """Whole texts, packed for the groups that their documents are dealt to."""
-
-    def run(batches):
-        for batch in batches:
-            texts = batch.column(1).cast(pa.binary())
-            ids = batch.column(0).to_numpy()
-            part = ids % groups
-            order = np.argsort(part, kind="stable")
-            cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
-            for mine in np.split(order, cuts[1:]) if len(order) else []:
-                own = texts.take(pa.array(mine)).to_pylist()
-                sizes = np.array([len(t) for t in own], np.int64)
-                yield rows([int(part[mine[0]])], [pack(ids[mine], sizes, np.frombuffer(b"".join(own), np.uint8))])
-
-    return run
-
-
 def cut(texts: pa.Table, spans: pa.Table) -> pa.Table:
     """Each text of a group without the stretches that were found for it."""
     found = [unpack(data, "i8", "i8", "i4") for data in spans["data"].to_pylist()]
@@ -274,7 +332,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     last = F.lit((1 << 63) - 1)
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), last).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     groups = ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / GROUP) or 1
-    spans = texts.mapInArrow(deal_strings(groups), PACKED).groupBy("part").applyInArrow(find_repeats(groups), PACKED)
-    whole = texts.mapInArrow(deal_texts(groups), PACKED)
-    found = whole.groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    dealt = texts.mapInArrow(deal_texts(groups), PACKED).groupBy("part")
+    listed = dealt.applyInArrow(list_anchors(groups), PACKED).groupBy("part")
+    shared = listed.applyInArrow(find_shared, PACKED).groupBy("part")
+    strings = dealt.cogroup(shared).applyInArrow(deal_strings(groups), PACKED).groupBy("part")
+    spans = strings.applyInArrow(find_repeats(groups), PACKED).groupBy("part")
+    found = dealt.cogroup(spans).applyInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return found.withColumn("doc_id", F.nullif("doc_id", last))
