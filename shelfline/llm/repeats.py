@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.suffixes import PrefixHash, sort_suffixes
+from shelfline.llm.suffixes import PrefixHash, sort_suffixes, stretches
 
 #: Length of a repeated string, and of the anchor inside of it.
 LENGTH, ANCHOR = 50, 20
@@ -49,12 +49,6 @@ def rows(parts: list[int], data: list[bytes]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(data, pa.binary())], names=["part", "data"])
 
 
-def stretches(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """All numbers of the ranges that begin at ``starts``, one after another."""
-    ends = np.cumsum(sizes)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
-
-
 def deal_texts(groups: int):
     """Whole texts, packed for the groups that their documents are dealt to."""
 
@@ -240,7 +234,9 @@ def earliest(text: np.ndarray, count: np.ndarray, shift: np.ndarray, first_doc:
     if len(shared):
         starts = stretches(begins[shared], count[shared].astype(np.int64))
         strings = stretches(firsts[shared], count[shared].astype(np.int64))
-        order, equal = sort_suffixes(hashed, starts, LENGTH)
+        distance = np.repeat(begins[shared] + shift[shared], count[shared]) - starts
+        keys = np.repeat(anchor[shared], count[shared]) + distance.astype(np.uint64)  # equal strings have one anchor at one distance
+        order, equal = sort_suffixes(hashed, starts, LENGTH, keys)
         runs = np.flatnonzero(~equal)
         smallest = np.minimum.reduceat(least[strings[order]], runs)
         least[strings[order]] = np.repeat(smallest, np.diff(np.append(runs, len(order))))

@@ -18,7 +18,7 @@ INVERSE = pow(BASE, -1, 1 << 64)
 CODES = np.random.default_rng(50).integers(1, 1 << 63, 256, np.uint64)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=4)
 def powers(base: int, count: int) -> np.ndarray:
     out = np.full(count, base, np.uint64)
     out[0] = 1
@@ -57,17 +57,23 @@ class PrefixHash:
         return low
 
 
-def sort_suffixes(hashed: PrefixHash, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order of ``starts`` by the ``length`` bytes (8 or more) from there,
-    and for each but the first in that order whether it equals the one before.
+def stretches(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges that begin at ``starts``, one after another."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
+
+
+def sort_suffixes(hashed: PrefixHash, starts: np.ndarray, length: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of ``starts`` by key and then by the ``length`` bytes (8 or
+    more) from there, and for each in that order whether it equals the one
+    before.  Only places with one key are compared.
 
     A merge sort: in each round every element of two neighbouring runs finds
-    its place in the other run by binary search.  Comparisons look at eight
-    bytes first and at hashes where those agree.  Equality is confirmed on the
-    bytes themselves.
+    its place in the other run by binary search; where the runs meet between
+    two keys they are in order already.  Comparisons look at eight bytes first
+    and at hashes where those agree.  Equality is confirmed on the bytes.
     """
-    n = len(starts)
-    text = hashed.text
+    n, text = len(starts), hashed.text
     heads = np.lib.stride_tricks.sliding_window_view(text, 8)[starts].copy().view(">u8").ravel().astype(np.uint64)
 
     def before(a: np.ndarray, b: np.ndarray, ties: np.ndarray) -> np.ndarray:
@@ -81,24 +87,35 @@ def sort_suffixes(hashed: PrefixHash, starts: np.ndarray, length: int) -> tuple[
             out[same] = np.where(agree == length, ties[same], text[x + differ] < text[y + differ])
         return out
 
-    order, place, width = np.arange(n), np.arange(n), 1
+    order = np.argsort(keys, kind="stable")
+    cuts = np.flatnonzero(np.diff(keys[order])) + 1
+    edges = np.concatenate([[0], cuts, [n]])
+    sizes = np.diff(edges)
+    begin, end = np.repeat(edges[:-1], sizes), np.repeat(edges[1:], sizes)  # of each place's key
+    width = 1
     while width < n:
-        left = place // width % 2 == 0
-        pair = place // (2 * width) * 2 * width
-        low = np.where(left, np.minimum(pair + width, n), pair)  # the other run of the pair
-        end = np.where(left, np.minimum(pair + 2 * width, n), np.minimum(pair + width, n))
-        first, high = low.copy(), end.copy()
-        while len(open_ := np.flatnonzero(low < high)):
+        meet = np.arange(width, n, 2 * width)
+        meet = meet[begin[meet] < meet]
+        first, last = np.maximum(meet - width, begin[meet]), np.minimum(meet + width, end[meet])
+        place = stretches(first, last - first)
+        first, meet, last = (np.repeat(x, last - first) for x in (first, meet, last))
+        left = place < meet
+        low, high = np.where(left, meet, first), np.where(left, last, meet)  # the other run
+        open_ = np.arange(len(place))
+        while len(open_):
             middle = (low[open_] + high[open_]) // 2
-            ahead = before(order[middle], order[open_], ~left[open_])  # of equal ones, the left run's come first
+            ahead = before(order[middle], order[place[open_]], ~left[open_])  # of equal ones, the left run's come first
             low[open_] = np.where(ahead, middle + 1, low[open_])
             high[open_] = np.where(ahead, high[open_], middle)
-        moved = np.empty_like(order)
-        moved[np.where(left, place, place - width) + low - first] = order
-        order, width = moved, 2 * width
+            open_ = open_[low[open_] < high[open_]]
+        moved = order[place]
+        order[np.where(left, place + low - meet, place - meet + low)] = moved
+        width *= 2
     equal = np.zeros(n, bool)
-    a, b = starts[order[:-1]], starts[order[1:]]
-    near = np.flatnonzero(hashed.common(a, b, length) == length) if n > 1 else np.empty(0, np.int64)
+    near = np.flatnonzero(begin[1:] == begin[:-1])
+    a, b = starts[order[near]], starts[order[near + 1]]
+    same = hashed.of(a, a + length) == hashed.of(b, b + length)
+    near, a, b = near[same], a[same], b[same]
     window = np.lib.stride_tricks.sliding_window_view(text, length)
-    equal[near + 1] = (window[a[near]] == window[b[near]]).all(axis=1)
+    equal[near + 1] = (window[a] == window[b]).all(axis=1)
     return order, equal
