@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from shelfline.llm.texts import map_rows
 
 #: Entries that a worker keeps; words beyond them are encoded anew each time.
-KEPT = 1 << 19
+KEPT = 1 << 20
 #: Longer words are never kept, so that the kept ones need little memory.
 LONGEST = 64
 
+#: A word of ASCII letters, with or without signs after it.
+SIGNED_WORD = re.compile(rb"([A-Za-z]+)([.,;:!?*#$%&]*)")
+
 #: How a byte-level BPE of this family cuts text before it merges.
 PRE_TOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -35,16 +38,21 @@ def load(path: str):
 
 class WordIds(dict):
     """Token ids of words (bytes between ASCII white space) as little-endian
-    32-bit numbers, for tokenizers that drop white space and never merge
-    across it."""
+    32-bit numbers, for tokenizers that ignore case, drop white space and never
+    merge across it or between letters and signs."""
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = load(path)
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        found = b"".join(i.to_bytes(4, "little") for i in ids)
+        plain = SIGNED_WORD.fullmatch(word)
+        if plain and (plain[2] or not word.islower()):
+            # case is ignored and letters never merge with signs, so the parts are looked up by themselves
+            found = self[plain[1].lower()] + (self[plain[2]] if plain[2] else b"")
+        else:
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            found = b"".join(i.to_bytes(4, "little") for i in ids)
         if len(self) < KEPT and len(word) <= LONGEST:
             self[word] = found
         return found
