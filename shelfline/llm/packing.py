@@ -172,9 +172,10 @@ def place(pieces: DataFrame, size: int) -> DataFrame:
     def pack(batches):
         import pyarrow as pa
 
-        rows = pa.Table.from_batches(list(batches))
-        if not rows.num_rows:
+        held = list(batches)
+        if not held:
             return
+        rows = pa.Table.from_batches(held)
         lengths = rows["length"].to_pylist()
         waiting: dict[int, list[int]] = {}
         for i, n in enumerate(lengths):
