@@ -9,7 +9,7 @@ group and a hot group never needs its rows in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.operators.rules import PRECISION, NumberRule, fence, staged
@@ -113,47 +113,54 @@ def approx_price_quantiles(rows: DataFrame, accuracy: int = 10_000) -> DataFrame
     )
 
 
-def price_outlier_flags(rows: DataFrame, fence: float = 3.0, accuracy: int = 1_000) -> DataFrame:
+def price_outlier_flags(rows: DataFrame, fence: float = 3.0, accuracy: int = 1_000, prior: float = 8.0) -> DataFrame:
     """Flag listings whose accepted selling price is implausible for their
     resolution and size.
 
-    Bounds are learned per (resolution, size) group from the distribution of
-    log prices: Tukey fences ``q1 - fence * iqr`` and ``q3 + fence * iqr``
-    on the log scale (prices are multiplicative, so the log spread is
-    comparable across cheap and expensive groups).  Groups with fewer than
-    eight listings give no bounds and flag nothing.  Quartiles come from
-    mergeable quantile summaries (rank error ``1 / accuracy``, ample for
-    fences); the per-group bounds table is joined back
-    and adaptive execution broadcasts it when its measured size allows.  The
-    listings are scanned twice (statistics, then flags) rather than copied:
-    at scale a second scan is cheaper than writing the data again.
+    Bounds are Tukey fences ``q1 - fence * iqr`` and ``q3 + fence * iqr`` on log
+    prices.  A group's quartiles are averaged with those of its resolution, and
+    these with those of all listings, where the wider group counts as ``prior``
+    listings: large groups follow their own prices, and small ones still have
+    bounds.  A price of 0 has no logarithm; it is left out of the quartiles and
+    lies below every bound.  The quartiles of all three levels come from one
+    aggregation, and the listings are scanned twice rather than copied.
     """
-    acc = (
-        with_accepted(rows, ("size", "selling_price"))
-        .where("size_ok AND selling_price_ok AND selling_price_value > 0")
-        .withColumn("log_price", F.log(F.col("selling_price_value").cast("double")))
-    )
+    acc = with_accepted(rows, ("size", "selling_price")).where("size_ok AND selling_price_ok")
+    log_price = F.when(F.col("selling_price_value") > 0, F.log(F.col("selling_price_value").cast("double")))
     keys = ["resolution", "size_value"]
-    stats = acc.groupBy(*keys).agg(
+    levels = acc.withColumn("log_price", log_price).rollup(*keys).agg(
+        F.grouping_id().alias("level"),
         F.count(F.lit(1)).alias("group_listings"),
+        F.count("log_price").cast("double").alias("n"),
         F.percentile_approx("log_price", [0.25, 0.5, 0.75], accuracy).alias("q"),
     )
+    everything = F.max(F.when(F.col("level") == 3, F.col("q"))).over(Window.partitionBy(F.lit(0)))
+    same = F.struct(F.col("n"), F.col("q"))
+    of_resolution = F.max(F.when(F.col("level") == 1, same)).over(Window.partitionBy("resolution", F.col("level") == 3))
+
+    def blended(own: Column, n: Column, wider: Column) -> Column:
+        mean = F.zip_with(own, wider, lambda a, b: (a * n + b * prior) / (n + prior))
+        return F.coalesce(mean, wider)
+
+    levels = levels.withColumns({"all_q": everything, "wide": of_resolution})
+    levels = levels.where("level = 0").withColumn("wide_q", blended(F.col("wide.q"), F.col("wide.n"), F.col("all_q")))
+    stats = levels.withColumn("q", blended(F.col("q"), F.col("n"), F.col("wide_q")))
     iqr = F.col("q")[2] - F.col("q")[0]
     bounds = stats.select(
         *keys,
         "group_listings",
         F.round(F.exp(F.col("q")[1]), 2).alias("median_price"),
-        F.when(F.col("group_listings") >= 8, F.round(F.exp(F.col("q")[0] - fence * iqr), 2)).alias("lower_bound"),
-        F.when(F.col("group_listings") >= 8, F.round(F.exp(F.col("q")[2] + fence * iqr), 2)).alias("upper_bound"),
+        F.round(F.exp(F.col("q")[0] - fence * iqr), 2).alias("lower_bound"),
+        F.round(F.exp(F.col("q")[2] + fence * iqr), 2).alias("upper_bound"),
     )
     joined = acc.join(bounds, [acc[k].eqNullSafe(bounds[k]) for k in keys]).drop(*[bounds[k] for k in keys])
     price = F.col("selling_price_value")
-    outlier = F.coalesce((price < F.col("lower_bound")) | (price > F.col("upper_bound")), F.lit(False))
+    outlier = F.coalesce((price <= 0) | (price < F.col("lower_bound")) | (price > F.col("upper_bound")), price <= 0)
     return joined.select(
         "source_key",
         *CELL_COLUMNS,
         F.col("size_value").alias("size_inches"),
-        F.col("selling_price_value").alias("price"),
+        price.alias("price"),
         "group_listings",
         "median_price",
         "lower_bound",

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from decimal import Decimal
 from typing import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -61,6 +62,11 @@ def _trimmed(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
+def _bound(value: float) -> Column:
+    """A bound as an exact decimal: a double would round the cell it is compared with."""
+    return F.lit(Decimal(str(value)))
+
+
 @dataclass(frozen=True)
 class NumberRule:
     """Numeric cell check: parse, round, bound, fall back."""
@@ -89,9 +95,9 @@ class NumberRule:
         checked = rounded if self.fix_decimal_places else x
         out_of_range = x.isNull()
         if self.minimum_value is not None:
-            out_of_range = out_of_range | (checked < F.lit(float(self.minimum_value)))
+            out_of_range = out_of_range | (checked < _bound(self.minimum_value))
         if self.maximum_value is not None:
-            out_of_range = out_of_range | (checked > F.lit(float(self.maximum_value)))
+            out_of_range = out_of_range | (checked > _bound(self.maximum_value))
         reason = (
             F.when(cell.isNull() | (t == F.lit("")), F.lit(MISSING))
             .when(~F.col(f"{tmp}_num"), F.lit(UNPARSEABLE))
@@ -447,6 +453,7 @@ def rule_problems(rules_table: DataFrame) -> DataFrame:
         ("unknown_fallback", fallback.isNotNull() & ~fallback.isin(*FALLBACK_ACTIONS)),
         ("bad_date_format", is_date & p.getField("date_format").rlike("%([^Ymd]|$)")),
         ("bad_range", bad_range),
+        ("unknown_range_check", is_date & (p.getField("range_check") != "rolling")),
     ]
     problems = F.when(
         ~known_type | F.col("rule_type").isNull(), F.array(F.lit("unknown_rule_type"))
@@ -459,14 +466,11 @@ def rule_problems(rules_table: DataFrame) -> DataFrame:
     )
 
 
-def rule_sets_from_table(rules_table: DataFrame, max_rules: int = 10_000) -> dict[str, RuleSet]:
+def rule_sets_from_table(rules_table: DataFrame) -> dict[str, RuleSet]:
     """Valid rule sets of a rules table, keyed by name.
 
-    Rule tables are configuration: their size is checked before they are
-    brought to the driver.  Sets with any problem are left out."""
-    n = rules_table.count()
-    if n > max_rules:
-        raise RuleConfigError(f"rules table has {n} rules, more than {max_rules}")
+    A rule set becomes part of a query's expressions, so its rules are brought
+    to the driver.  Sets with any problem are left out."""
     bad = {r["rule_set"] for r in rule_problems(rules_table).select("rule_set").distinct().collect()}
     out: dict[str, list] = {}
     for r in rules_table.orderBy("rule_set", "rule_id").collect():

@@ -11,10 +11,16 @@ The plan for one brand:
    partition overwrite;
 4. database and table created if absent, and the written days registered.
 
+Every run leaves the table as a fresh ingest would: a published day of the
+window that no longer has an admitted file is replaced by nothing and
+unregistered.
+
 Optionally the window is processed in chunks of days, each committed and
-recorded in a progress log below the dataset (``_progress``), so a run that
-stops part-way can be restarted and skips what is already complete.  A day
-is always written whole by one chunk, so a partly written day from a stopped
+recorded in a progress log below the dataset (``_progress``) with a checksum
+of each day's deliveries.  A run that stops part-way can be restarted, with
+chunks of any length, and skips days that are complete and whose deliveries
+haven't changed.  A finished run is closed: the next one starts anew.  A day is
+always written whole by one chunk, so a partly written day from a stopped
 attempt is replaced whole by the restart.
 """
 
@@ -32,6 +38,7 @@ from pyspark.sql.utils import AnalysisException
 from shelfline.functions.dates import as_date
 from shelfline.operators import deliveries as dlv
 from shelfline.operators import rules as rl
+from shelfline.operators.prices import row_fingerprint
 from shelfline.plans import tables as tb
 from shelfline.schema import CELL_COLUMNS, NUMBER_COLUMNS
 from shelfline.session import materialize
@@ -49,6 +56,7 @@ class IngestResult:
     verdicts: DataFrame
     published: DataFrame
     report: DataFrame | None
+    profile: DataFrame | None = None
 
     @property
     def rejected(self) -> DataFrame:
@@ -68,11 +76,8 @@ def scrubbed_columns(rules: rl.RuleSet) -> dict[str, str]:
 
 
 def _output(rows: DataFrame, publish: str, rules: rl.RuleSet, as_of) -> tuple[DataFrame, DataFrame | None]:
-    if publish == RAW:
-        return rows, None
     checked = rl.apply_rules(rows.select(*CELL_COLUMNS, "day", "file"), rules, as_of)
-    report = rl.rule_report(checked)
-    return checked.drop("findings"), report
+    return rows if publish == RAW else checked.drop("findings"), rl.rule_report(checked)
 
 
 def _chunks(start: dt.date, end: dt.date, chunk_days: int | None):
@@ -86,21 +91,47 @@ def _chunks(start: dt.date, end: dt.date, chunk_days: int | None):
         s = e + dt.timedelta(days=1)
 
 
-def run_key(brand: str, as_of, lookback_days: int, publish: str, days) -> str:
-    text = f"{brand}|{as_of_text(as_of)}|{lookback_days}|{publish}|{','.join(sorted(days or []))}"
+def days_between(first: dt.date, last: dt.date) -> list[str]:
+    return [(first + dt.timedelta(days=n)).strftime("%Y%m%d") for n in range((last - first).days + 1)]
+
+
+def run_key(brand: str, as_of, lookback_days: int, publish: str, days, rules: rl.RuleSet) -> str:
+    text = f"{brand}|{as_date(as_of).isoformat()}|{lookback_days}|{publish}|{','.join(sorted(days or []))}|{rules!r}"
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
-def as_of_text(as_of) -> str:
-    return as_date(as_of).isoformat()
+def delivery_checksums(lines: DataFrame) -> dict[str, int]:
+    """For each folder day, a number that changes with any of its lines."""
+    line = F.pmod(F.xxhash64("source_key", "n_fields", row_fingerprint()), F.lit(1 << 31)) + 1
+    return {r[0]: r[1] for r in lines.groupBy(F.substring_index("source_key", "/", 1)).agg(F.sum(line)).collect()}
+
+
+PROGRESS = "attempt int, day string, checksum long"
 
 
-def completed_chunks(spark: SparkSession, progress_dir: str) -> set[str]:
-    """Chunk starts recorded as complete under ``progress_dir``."""
+def unfinished(spark: SparkSession, progress_dir: str) -> tuple[int, dict[str, int | None]]:
+    """Number of the current attempt, and its complete days with their
+    deliveries' checksums.  A row without a day closes an attempt."""
     try:
-        return {r[0] for r in spark.read.schema("chunk string").json(progress_dir).collect()}
+        rows = spark.read.schema(PROGRESS).json(progress_dir).collect()
     except AnalysisException:
-        return set()
+        rows = []
+    attempt = sum(r.day is None for r in rows)
+    return attempt, {r.day: r.checksum for r in rows if r.attempt == attempt and r.day}
+
+
+def record(spark: SparkSession, progress_dir: str, rows: list[tuple]) -> None:
+    spark.createDataFrame(rows, PROGRESS).coalesce(1).write.mode("append").json(progress_dir)
+
+
+def clear_stale_days(spark: SparkSession, table: str, root: str, scope: list[str], kept: list[str], rows: DataFrame) -> None:
+    """Replace published days of ``scope`` that are not in ``kept`` by nothing
+    and unregister them."""
+    stale = sorted(set(tb.stored_days(spark, root)) & set(scope) - set(kept))
+    if stale:
+        full = tb.written_days(tb.read_by_day(spark, root).where(F.col("day").isin(stale)))
+        tb.empty_days(root, full, rows.select(*tb.FILE_COLUMNS))
+        tb.unregister_days(spark, table, stale)
 
 
 def publish_brand(
@@ -123,8 +154,7 @@ def publish_brand(
     """Publish one brand's admitted rows from ``lines`` below ``root``.
 
     ``only_days`` restricts the work to those folder days (an incremental
-    run); days that then hold no admitted file are unregistered so the table
-    matches a fresh ingest, while their files are left untouched."""
+    run)."""
     if publish not in (RAW, SCRUBBED):
         raise ValueError(f"unknown publish mode {publish!r}")
     rules = rules or rl.feed_rule_set()
@@ -138,8 +168,9 @@ def publish_brand(
         scoped = lines.where(F.substring_index("source_key", "/", 1).isin(*only_days))
     verdicts = materialize(dlv.file_verdicts(scoped, brand, as_of, lookback_days), "verdicts")
     start, end = dlv.window_bounds(as_of, lookback_days)
-    progress_dir = f"{root.rstrip('/')}/_progress/{run_key(brand, as_of, lookback_days, publish, only_days)}"
-    done = completed_chunks(spark, progress_dir) if chunk_days else set()
+    progress_dir = f"{root.rstrip('/')}/_progress/{run_key(brand, as_of, lookback_days, publish, only_days, rules)}"
+    attempt, done = unfinished(spark, progress_dir) if chunk_days else (0, {})
+    checksums = delivery_checksums(scoped) if chunk_days else {}
     all_days: list[str] = []
     report_parts = []
     for lo, hi in _chunks(start, end, chunk_days):
@@ -149,34 +180,33 @@ def publish_brand(
         all_days += days
         rows = dlv.published_rows(scoped, brand, as_of, lookback_days, verdicts=chunk_verdicts)
         out, report = _output(rows, publish, rules, as_of)
-        if report is not None:
-            report_parts.append(report)
-        if lo.isoformat() in done:
+        report_parts.append(report)
+        chunk = days_between(lo, hi)
+        if chunk_days and all(d in done and done[d] == checksums.get(d) for d in chunk):
             # Complete before a stop: its days only need to be registered.
             if days:
                 tb.register_days(spark, name, root, days)
             continue
         if days:
             tb.write_by_day(out, root)
-            if report is not None:
+            if publish == SCRUBBED:
                 write_rule_report(report, root)
             tb.register_days(spark, name, root, days)
         if chunk_days:
-            spark.createDataFrame([(lo.isoformat(), hi.isoformat())], "chunk string, until string").write.mode(
-                "overwrite"
-            ).json(f"{progress_dir}/chunk={lo.isoformat()}")
+            record(spark, progress_dir, [(attempt, d, checksums.get(d)) for d in chunk])
         if on_chunk:
             on_chunk(lo, hi)
-    if only_days is not None:
-        empty = sorted(set(only_days) - set(all_days))
-        if empty:
-            tb.unregister_days(spark, name, empty)
+    scope = days_between(start, end) if only_days is None else only_days
+    clear_stale_days(spark, name, root, scope, all_days, scoped.withColumn("file", F.lit("")))
+    if chunk_days:
+        record(spark, progress_dir, [(attempt, None, None)])
     rows = dlv.published_rows(scoped, brand, as_of, lookback_days, verdicts=verdicts)
     published, _ = _output(rows, publish, rules, as_of)
     report = None
     for r in report_parts:
         report = r if report is None else report.unionByName(r)
-    return IngestResult(name, root, sorted(all_days), verdicts, published, report)
+    profile = dlv.delivery_profile(scoped, brand, as_of, lookback_days)
+    return IngestResult(name, root, sorted(all_days), verdicts, published, report, profile)
 
 
 def write_rule_report(report: DataFrame, root: str) -> None:
@@ -238,7 +268,7 @@ def catch_up(
     d = first + dt.timedelta(days=1)
     while d <= last:
         day = d.strftime("%Y%m%d")
-        lines = read_deliveries(spark, landing_root, days=existing_day_folders(landing_root, [day]))
+        lines = read_deliveries(spark, landing_root, days=existing_day_folders(spark, landing_root, [day]))
         results.append(
             publish_brand(
                 spark, lines, root, brand, table=table, database=database,
@@ -262,7 +292,7 @@ def upsert_days(
 ) -> IngestResult:
     """Republish only ``days`` (e.g. days whose delivery files changed),
     reading only their folders; other published days are untouched."""
-    lines = read_deliveries(spark, landing_root, days=existing_day_folders(landing_root, days))
+    lines = read_deliveries(spark, landing_root, days=existing_day_folders(spark, landing_root, days))
     return publish_brand(spark, lines, root, brand, table=table, database=database, only_days=days, **options)
 
 
@@ -332,6 +362,8 @@ def ingest_all_targets(
         if days:
             tb.write_by_day(rows, root)
             tb.register_days(spark, name, root, days)
+        start, end = dlv.window_bounds(as_of, t["lookback_days"])
+        clear_stale_days(spark, name, root, days_between(start, end), days, rows)
         return t["target_id"], name
 
     # Targets write to separate roots: their jobs run concurrently so one
@@ -343,7 +375,7 @@ def ingest_all_targets(
     names = spark.createDataFrame(
         [(t["target_id"], t["table_name"]) for t in config], "target_id bigint, table_name string"
     )
-    published = tagged.join(F.broadcast(names), "target_id").select(
+    published = tagged.join(names, "target_id").select(
         "target_id", "table_name", *CELL_COLUMNS, "day", "file"
     )
     return TargetsResult(published, refused, tables)

@@ -187,13 +187,16 @@ def quarantine_flags(spark, tables_dir, brand=FEED_BRAND, as_of=FEED_AS_OF, look
 
 
 def review_sample(spark, tables_dir, brand=FEED_BRAND, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS, k=5, seed=7):
-    """Up to ``k`` quarantined occurrences per file, chosen by a seeded
-    random key; the top-k filter is applied per task before the shuffle."""
+    """Up to ``k`` quarantined occurrences per file.  They are ordered by a hash
+    of the seed, the row and its number among equal rows, so a seed gives the
+    same sample however the rows are partitioned."""
     from pyspark.sql import Window
 
     flagged = quarantine_flags(spark, tables_dir, brand, as_of, lookback_days).where("quarantined")
-    keyed = flagged.withColumn("_pick", F.rand(seed))
-    w = Window.partitionBy("day", "file").orderBy("_pick")
+    copies = Window.partitionBy("day", "file", *CELL_COLUMNS).orderBy(F.lit(0))
+    keyed = flagged.withColumn("_copy", F.row_number().over(copies))
+    keyed = keyed.withColumn("_pick", F.xxhash64(F.lit(seed), pr.row_fingerprint(), "_copy"))
+    w = Window.partitionBy("day", "file").orderBy("_pick", *CELL_COLUMNS, "_copy")
     return keyed.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k).select("day", "file", *CELL_COLUMNS)
 
 
@@ -248,7 +251,7 @@ def apply_rule_sets(spark, tables_dir, as_of=FEED_AS_OF):
     rule_sets = rl.rule_sets_from_table(rules_table)
     targets = read_table(spark, tables_dir, "ingest_targets").where(F.col("rule_set").isin(*rule_sets.keys()))
     rows = tg.target_published_rows(read_lines(spark, tables_dir), targets, as_of)
-    set_of = tg.checked_targets(targets, as_of)[0].select("target_id", "rule_set")
+    set_of = tg.windowed_targets(targets, as_of)[0].select("target_id", "rule_set")
     tagged = rows.join(set_of, "target_id").select("target_id", "rule_set", "day", "file", *CELL_COLUMNS)
     checked = tg.with_findings_by_rule_set(tagged, rule_sets, as_of)
     return rl.rule_report(checked.select("target_id", "day", "file", "findings"), ("target_id", "day", "file"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.keys import decode_path, strip_scheme
 from shelfline.schema import CELL_COLUMNS
-from shelfline.sources.deliveries import root_path
+from shelfline.sources.deliveries import folders, root_path
 
 FILE_COLUMNS = CELL_COLUMNS + ("file",)
 
@@ -129,12 +129,22 @@ def teardown(spark: SparkSession, database: str, table: str) -> None:
     spark.sql(f"DROP DATABASE IF EXISTS {quote_ident(database)} CASCADE")
 
 
-def written_days(rows: DataFrame, limit: int = 100_000) -> list[str]:
-    """Distinct days of ``rows``; bounded by the window length, checked."""
-    days = [r[0] for r in rows.select("day").distinct().collect()]
-    if len(days) > limit:
-        raise ValueError(f"{len(days)} days exceed the limit of {limit}")
-    return sorted(days)
+def written_days(rows: DataFrame) -> list[str]:
+    """Distinct days of ``rows``; the window bounds their number."""
+    return sorted(r[0] for r in rows.select("day").distinct().collect())
+
+
+def stored_days(spark: SparkSession, root: str) -> list[str]:
+    """Days that have a folder below the dataset's root."""
+    return sorted(name.removeprefix("day=") for name in folders(spark, root) if name.startswith("day="))
+
+
+def empty_days(root: str, days: list[str], rows: DataFrame, kind: str = "csv") -> None:
+    """Replace the content of ``days`` by none.  ``rows`` gives the columns;
+    the write that replaces a day's rows can't do it where there are none."""
+    none = rows.drop("day").limit(0)
+    for day in days:
+        none.write.mode("overwrite").options(**(WRITE_OPTIONS if kind == "csv" else {})).format(kind).save(f"{root.rstrip('/')}/day={day}")
 
 
 def legacy_table(spark: SparkSession, database: str, table: str, location: str) -> str:

@@ -35,6 +35,8 @@ DELIVERY_SCHEMA = T.StructType(
 
 CSV_OPTIONS = {
     "header": "true",
+    # A wrong field count is only detected when every column is parsed.
+    "columnPruning": "false",
     "enforceSchema": "false",
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
@@ -83,12 +85,6 @@ def to_lines(raw: DataFrame, root: str) -> DataFrame:
     )
 
 
-def prepare_session(spark: SparkSession) -> None:
-    """Session settings the delivery reader depends on."""
-    # A wrong field count is only detected when every column is parsed.
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
-
-
 def read_deliveries(
     spark: SparkSession, root: str, suffix_glob: str = "*.csv", days: list[str] | None = None
 ) -> DataFrame:
@@ -96,7 +92,6 @@ def read_deliveries(
     n_fields).  Only names matching ``suffix_glob`` are read (case-sensitive).
 
     ``days`` limits the read to those day folders, so only they are listed."""
-    prepare_session(spark)
     if days is not None and not days:
         return spark.createDataFrame([], LINES_SCHEMA)
     paths = [root] if days is None else [f"{root.rstrip('/')}/{d}" for d in days]
@@ -113,7 +108,6 @@ def read_deliveries(
 def stream_deliveries(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The same lines as a stream: each micro-batch holds whole files, and
     the checkpoint records which files were taken, so none is read twice."""
-    prepare_session(spark)
     reader = (
         spark.readStream.schema(DELIVERY_SCHEMA)
         .options(**CSV_OPTIONS)
@@ -126,11 +120,15 @@ def stream_deliveries(spark: SparkSession, root: str, max_files_per_trigger: int
     return to_lines(raw.select("*", "_metadata"), root)
 
 
-def existing_day_folders(root: str, days: list[str]) -> list[str]:
-    """The day folders of ``days`` that exist below ``root`` (one metadata
-    request per folder through the Arrow file-system client)."""
-    from pyarrow import fs as pafs
+def folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders directly below ``root``, none if it isn't there,
+    through the file system client that Spark reads with."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    client = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in client.listStatus(path) if s.isDirectory()] if client.exists(path) else []
+
 
-    filesystem, base = pafs.FileSystem.from_uri(root if "://" in root else os.path.abspath(root))
-    infos = filesystem.get_file_info([f"{base.rstrip('/')}/{d}" for d in days])
-    return [d for d, info in zip(days, infos) if info.type == pafs.FileType.Directory]
+def existing_day_folders(spark: SparkSession, root: str, days: list[str]) -> list[str]:
+    """The day folders of ``days`` that exist below ``root``."""
+    there = set(folders(spark, root))
+    return [d for d in days if d in there]

@@ -1,5 +1,5 @@
-"""Shared fixtures: a local Spark session, the folder of stored tables and a
-fresh scratch folder.  The comparison with reference SQL is in compare.py."""
+"""Shared fixtures: a local Spark session and a fresh scratch folder.  The
+folder of stored tables and the comparison with reference SQL are in compare.py."""
 
 from __future__ import annotations
 
@@ -10,14 +10,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(name: str = "sf0.01") -> str:
-    return os.path.join(data_root(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")

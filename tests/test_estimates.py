@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from compare import sf_dir
 from shelfline.operators import deliveries as dlv
 from shelfline.operators import prices as pr
 from shelfline.plans import jobs

@@ -3,7 +3,7 @@ and the window prunes by key range."""
 
 import pytest
 
-from conftest import sf_dir
+from compare import sf_dir
 from shelfline.plans import jobs
 
 
