@@ -100,13 +100,13 @@ class Model:
         """One row of scores for each word."""
         if self.scores is None or len(self.known) > KEPT:
             self.known, self.scores = {}, np.empty((0, len(self.languages)), np.float32)
-        new = list(set(words) - self.known.keys())
+        new = [w for w in set(words) if w not in self.known]
         if new:
             slots, begins = sequences(new)
             rows = np.add.reduceat(self.slots[slots], begins, axis=0) - self.scripts[[script(w) for w in new]]
             at = len(self.known)
             if at + len(new) > len(self.scores):
-                self.scores = np.concatenate([self.scores[:at], np.empty((at + 2 * len(new), rows.shape[1]), np.float32)])
+                self.scores = np.concatenate([self.scores[:at], np.empty((at + 2 * len(new) + 4096, rows.shape[1]), np.float32)])
             self.scores[at : at + len(new)] = rows
             self.known.update(zip(new, range(at, at + len(new))))
         return self.scores[np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))]
