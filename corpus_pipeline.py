@@ -4,7 +4,6 @@ copies, redact credentials, mix the sources and pack what is left."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfline.llm import languages, mixing, packing, secrets, simhash
 from shelfline.llm.jobs import tokenizer_file
@@ -15,9 +14,7 @@ from shelfline.sources.tables import read_table
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; those without a
     letter go."""
-    found = languages.identify(docs, languages.learn(docs)).where(F.col("lang_pred") == languages.UNKNOWN)
-    rejected = found.select(F.col("doc_id").alias("rejected_id")).distinct()
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("rejected_id")), "left_anti")
+    return languages.drop_unknown(docs, languages.learn(docs))
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

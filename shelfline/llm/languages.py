@@ -12,6 +12,7 @@ from bisect import bisect_right
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -192,25 +193,40 @@ def spans(text: str | None, model: Model, switch: float = SWITCH) -> list[tuple[
     return [(model.languages[path[a]], a, b) for a, b in zip(edges, edges[1:])]
 
 
+def main_language(text: str | None, model: Model, switch: float = SWITCH) -> tuple[str, float]:
+    """The language with the most words in a text's spans and its share of
+    them; ``und`` and 0 for a null text or one without a letter."""
+    share: dict[str, int] = {}
+    for lang, a, b in spans(text, model, switch):
+        share[lang] = share.get(lang, 0) + b - a
+    top = max(share, key=share.__getitem__, default=UNKNOWN)
+    return top, share[top] / sum(share.values()) if share else 0.0
+
+
 def identify(docs: DataFrame, model: Model, switch: float = SWITCH) -> DataFrame:
-    """``(doc_id, lang_pred, score)`` for each row of ``docs``: the language
-    with the most words in its spans and its share of them.  Null texts and
-    texts without a letter are ``und`` with score 0.  Only ``text`` is read."""
+    """``(doc_id, lang_pred, score)``, as ``main_language`` gives them, for
+    each row of ``docs``.  Of a document, only ``text`` is judged."""
 
     def convert(ids, texts):
-        pred, score = [], []
-        for text in texts:
-            share: dict[str, int] = {}
-            for lang, a, b in spans(text, model, switch):
-                share[lang] = share.get(lang, 0) + b - a
-            top = max(share, key=share.__getitem__, default=UNKNOWN)
-            pred.append(top)
-            score.append(share[top] / sum(share.values()) if share else 0.0)
-        return {"doc_id": ids, "lang_pred": pred, "score": score}
+        found = [main_language(t, model, switch) for t in texts]
+        return {"doc_id": ids, "lang_pred": [lang for lang, _ in found], "score": [score for _, score in found]}
 
     return map_rows(docs.select(F.col("doc_id").cast("long"), "text"), convert, "doc_id long, lang_pred string, score double")
 
 
+def drop_unknown(docs: DataFrame, model: Model, switch: float = SWITCH) -> DataFrame:
+    """The rows of ``docs`` whose text is in a language of ``model``, with all
+    their columns.  Each row is judged by itself where it lies, so rows that
+    share a ``doc_id`` don't affect each other and nothing is shuffled."""
+    at = docs.columns.index("text")
+
+    def run(batches):
+        for batch in batches:
+            yield batch.filter(pa.array([main_language(t.as_py(), model, switch)[0] != UNKNOWN for t in batch.column(at)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """A third of the documents, by a checksum of the id, is kept from learning."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))

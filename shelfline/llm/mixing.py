@@ -48,34 +48,40 @@ def copies(rate: Column, seed: Column, *key: Column) -> Column:
     return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
 
 
-def plan_mix(docs: DataFrame, weights=WEIGHTS, repeats: int = REPEATS) -> DataFrame:
-    """``(doc_id, source, size, source_size, target, copies)`` for each row of
-    ``docs``; size is the number of words, 0 for a null text.
+def measure(docs: DataFrame, weights=WEIGHTS, repeats: int = REPEATS) -> tuple[DataFrame, DataFrame]:
+    """Stored sizes ``(doc_id, source, size)`` of all rows, and one row for
+    each source: ``source, source_size, target``, the ``rate`` at which its
+    documents are repeated and the ``seed`` of their draws.
 
-    Sizes are counted once and stored.  For each source the copies are summed
-    under a few seeds before the shuffle, and the seed that comes nearest the
-    target is used: small sources would otherwise stray from it.
+    For each source the copies are summed under a few seeds before the
+    shuffle, and the seed that comes nearest the target is used: small sources
+    would otherwise stray from it.  A source without a word has the rate 1.
     """
     sizes = materialize(docs.select("doc_id", "source", word_count("text").alias("size")), "sizes")
-    wanted = materialize(targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, repeats), "targets")
-    wanted = wanted.withColumnRenamed("source", "wanted_source")
-    rated = sizes.join(wanted, F.col("source").eqNullSafe(F.col("wanted_source"))).drop("wanted_source")
+    wanted = targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, repeats)
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(repeats)))).otherwise(F.lit(1.0))
-    rated = rated.withColumn("rate", rate)
-    drawn = lambda seed: copies(F.col("rate"), seed, F.col("doc_id"))
-    tried = rated.groupBy("source").agg(F.first("target").alias("aim"), *[F.sum(F.col("size") * drawn(F.lit(s))).alias(f"mix_{s}") for s in range(SEEDS)])
-    nearest = reduce(F.least, [F.struct(F.abs(F.col(f"mix_{s}") - F.col("aim")).alias("off"), F.lit(s).alias("seed")) for s in range(SEEDS)])
-    seeds = materialize(tried.select(F.col("source").alias("seed_source"), nearest["seed"].alias("seed")), "seeds")
-    chosen = rated.join(seeds, F.col("source").eqNullSafe(F.col("seed_source")))
-    return chosen.select("doc_id", "source", "size", "source_size", "target", drawn(F.col("seed")).alias("copies"))
+    wanted = materialize(wanted.withColumn("rate", rate), "targets")
+    rated = sizes.join(wanted.withColumnRenamed("source", "wanted_source"), F.col("source").eqNullSafe(F.col("wanted_source")))
+    sums = [F.sum(F.col("size") * copies(F.col("rate"), F.lit(s), F.col("doc_id"))).alias(f"mix_{s}") for s in range(SEEDS)]
+    tried = rated.groupBy("source", "source_size", "target", "rate").agg(*sums)
+    nearest = reduce(F.least, [F.struct(F.abs(F.col(f"mix_{s}") - F.col("target")).alias("off"), F.lit(s).alias("seed")) for s in range(SEEDS)])
+    return sizes, materialize(tried.select("source", "source_size", "target", "rate", nearest["seed"].alias("seed")), "rates")
+
+
+def plan_mix(docs: DataFrame, weights=WEIGHTS, repeats: int = REPEATS) -> DataFrame:
+    """``(doc_id, source, size, source_size, target, copies)`` for each row of
+    ``docs``; size is the number of words, 0 for a null text."""
+    sizes, rates = measure(docs, weights, repeats)
+    rated = sizes.join(rates.withColumnRenamed("source", "rated_source"), F.col("source").eqNullSafe(F.col("rated_source")))
+    return rated.select("doc_id", "source", "size", "source_size", "target", copies(F.col("rate"), F.col("seed"), F.col("doc_id")).alias("copies"))
 
 
 def mix_documents(docs: DataFrame, weights=WEIGHTS, repeats: int = REPEATS) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as ``plan_mix`` says, with
-    the same columns.  Rows that share ``doc_id`` and ``source`` are repeated
-    alike."""
-    plan = plan_mix(docs, weights, repeats).select(F.col("doc_id").alias("plan_id"), F.col("source").alias("plan_source"), "copies")
-    plan = plan.groupBy("plan_id", "plan_source").agg(F.max("copies").cast("int").alias("plan_copies")).where("plan_copies > 0")
-    same = F.col("doc_id").eqNullSafe(F.col("plan_id")) & F.col("source").eqNullSafe(F.col("plan_source"))
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    return docs.join(plan, same).select(*columns, F.explode(F.sequence(F.lit(1), "plan_copies")).alias("plan_copy")).select(*columns)
+    the same columns.  Rows meet only the table of sources, so texts stay where
+    they are."""
+    _, rates = measure(docs, weights, repeats)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    rated = rows.join(rates, F.col("row.source").eqNullSafe(F.col("source")))
+    drawn = copies(F.col("rate"), F.col("seed"), F.col("row.doc_id")).cast("int")
+    return rated.select("row", F.explode(F.array_repeat(F.lit(0), drawn))).select("row.*")

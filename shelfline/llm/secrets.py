@@ -96,24 +96,21 @@ def is_signed_token(text: str) -> bool:
     second a JSON object."""
     try:
         header, claims = (json.loads(decode64(part)) for part in text.split(".")[:2])
-    except ValueError:
+    except (ValueError, RecursionError):  # no JSON, or nested without end
         return False
     return isinstance(header, dict) and isinstance(header.get("alg"), str) and isinstance(claims, dict)
 
 
 def structured(text: str) -> Iterator[Span]:
     """Spans of encoded keys and signed tokens that decode as such."""
-    end = 0
-    for m in ARMOR.finditer(text) if "PRIVATE KEY-----" in text else ():
-        if is_private_key(decode64(m[2])):
-            yield KEY, m.start(), m.end()
-            end = m.end()
+    armored = [m.span() for m in ARMOR.finditer(text) if is_private_key(decode64(m[2]))] if "PRIVATE KEY-----" in text else []
+    for start, end in armored:
+        yield KEY, start, end
     for m in TOKEN.finditer(text) if "eyJ" in text else ():
         if is_signed_token(m[0]):
             yield SIGNED, m.start(), m.end()
-    armored = end > 0
     for m in ENCODED.finditer(text):
-        if not armored and is_private_key(decode64(m[0])):
+        if is_private_key(decode64(m[0])) and not any(start < m.start() < end for start, end in armored):
             yield KEY, m.start(), m.end()
     for m in HEX.finditer(text):
         if is_private_key(bytes.fromhex(m[0])):

@@ -49,11 +49,12 @@ def simhash(text: str | None, shingle: int = 3) -> int:
 
 
 def with_fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``(doc_id, simhash)`` for each row of ``docs``."""
+    """``(doc_id, digest, simhash)`` for each row of ``docs``; the digest is a
+    hash of the whole text, which tells apart rows that share an id."""
     return map_rows(
-        docs.select(F.col("doc_id").cast("long"), "text"),
-        lambda ids, texts: {"doc_id": ids, "simhash": [simhash(t, shingle) for t in texts]},
-        "doc_id long, simhash long",
+        docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("digest"), "text"),
+        lambda ids, digests, texts: {"doc_id": ids, "digest": digests, "simhash": [simhash(t, shingle) for t in texts]},
+        "doc_id long, digest long, simhash long",
     )
 
 
@@ -171,11 +172,13 @@ def close_pairs(prints: DataFrame, distance: int) -> DataFrame:
         members = large.select("simhash", F.explode(F.try_element_at(finer, "mask")).alias("mask")).distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` for each row of ``docs``.
+def group_members(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
+    """``(doc_id, digest, simhash, component, component_id)`` for each row of
+    ``docs``.
 
     Fingerprints that differ in at most ``distance`` bits link their
-    documents; ``component_id`` is the smallest ``doc_id`` that links lead to.
+    documents; ``component`` is one of the fingerprints of a group and
+    ``component_id`` the smallest ``doc_id`` that links lead to.
     Copies share a fingerprint and are one node, so a group of any size costs
     one row.  Null and wordless texts have fingerprint 0 and are linked like
     others; a null ``doc_id`` never names a group unless no member has an id.
@@ -186,13 +189,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
     grouped = prints.join(groups.withColumnRenamed("node", "simhash"), "simhash", "left").withColumn("component", F.coalesce("component", "simhash"))
     grouped = materialize(grouped, "groups")
     names = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(names, "component").select("simhash", "component_id")
-    return marked.join(named, "simhash").select("doc_id", F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"), "component_id")
+    return marked.join(grouped.join(names, "component").select("simhash", "component", "component_id"), "simhash")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
+    """``(doc_id, fingerprint, component_id)`` for each row of ``docs``: its
+    fingerprint in hex digits and its group, as ``group_members`` finds it."""
+    found = group_members(docs, shingle, distance)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("simhash")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` names their group: one document
-    of each.  Repeated rows with that id count once."""
-    kept = near_duplicates(docs, shingle, distance).where("doc_id <=> component_id").select("doc_id").distinct()
-    chosen = docs.join(kept.withColumnRenamed("doc_id", "kept_id"), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    return chosen.dropDuplicates(["doc_id"])
+    """One row of ``docs`` for each group: the one with the smallest
+    ``doc_id``.  Rows that share an id but not a text are told apart, so one
+    that is no copy stays; equal rows count once."""
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("first")
+    kept = group_members(docs, shingle, distance).groupBy("component").agg(first).select(F.col("first.doc_id").alias("kept_id"), F.col("first.digest").alias("kept_digest"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("digest"))
+    chosen = rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_digest")), "left_semi")
+    return chosen.dropDuplicates(["id", "digest"]).select("row.*")

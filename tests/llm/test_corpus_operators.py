@@ -63,6 +63,8 @@ def test_near_duplicates_match_brute_force(spark):
     assert sorted((r.doc_id, r.fingerprint, r.component_id) for r in found) == sorted((i, f"{prints[i]:016x}", group[i]) for i in prints)
     kept = simhash.drop_near_duplicates(documents(spark, texts).union(documents(spark, texts)))
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values()))
+    shared_id = documents(spark, [words(40, 50), words(41, 50), words(40, 50)]).withColumn("doc_id", F.lit(7).cast("long"))
+    assert sorted(r.text for r in simhash.drop_near_duplicates(shared_id).collect()) == sorted([words(40, 50), words(41, 50)])
 
 
 def test_close_pairs_are_complete_in_crowded_groups(spark, monkeypatch):
@@ -207,6 +209,7 @@ def test_secrets_are_confirmed_by_structure(spark):
     part = lambda x: base64.urlsafe_b64encode(json.dumps(x).encode()).decode().rstrip("=")
     signed = f"{part({'alg': 'HS256'})}.{part({'sub': 'nobody'})}.c2lnbmF0dXJl"
     armor = f"-----BEGIN RSA PRIVATE KEY-----\n{text64}\n-----END RSA PRIVATE KEY-----"
+    assert secrets.find(f"{armor} and {text64}")[1] == [("key", 0, len(armor)), ("key", len(armor) + 5, len(armor) + 5 + len(text64))]
     texts = [f"x {text64} y", f"see {signed}.", armor, f"x {text64[:-8]} y", key.hex(), 'Token: "abcdef" token=abc AKIA' + "Q" * 16 + " " + "0a" * 12, None, ""]
     found = {r.doc_id: r for r in secrets.scan(documents(spark, texts)).collect()}
     kinds = lambda i: {s.split(":")[0] for s in found[i].spans.split(",") if s}
@@ -262,6 +265,8 @@ def test_languages_are_told_apart_and_switches_found(spark):
     assert [found[i].lang_pred for i in range(18)] == [lang for lang, _ in rows[:15]] + ["und", "und", "xx"]
     assert found[17].score == pytest.approx(50 / 80, abs=0.03) and found[15].score == 0
     assert [s[0] for s in languages.spans(texts[17], model)] == ["xx", "yy"]
+    kept = languages.drop_unknown(documents(spark, texts).withColumn("doc_id", F.lit(1).cast("long")), model)
+    assert sorted(r.text for r in kept.collect()) == sorted(texts[:15] + texts[17:]) and kept.columns == docs.columns
     assert languages.identify(docs, languages.learn(docs.limit(0))).select("lang_pred").distinct().collect() == [("und",)]
 
 
