@@ -85,11 +85,13 @@ def row_fingerprint(columns=CELL_COLUMNS):
     return F.xxhash64(*[F.col(c) for c in columns], mask)
 
 
-def approx_unique_rows(rows: DataFrame, keys, rsd: float = 0.01) -> DataFrame:
-    """Exact row count and HyperLogLog++ distinct-row estimate per key."""
+def approx_unique_rows(rows: DataFrame, keys, log_size: int = 14) -> DataFrame:
+    """Exact row count and HyperLogLog distinct-row estimate per key.  A sketch
+    grows with its group up to ``2 ** log_size`` bytes, so that many small
+    groups stay cheap; its standard error is about ``0.83 / 2 ** (log_size / 2)``."""
     return rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(row_fingerprint(), rsd).cast("double").alias("approx_unique_rows"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(row_fingerprint(), F.lit(log_size))).cast("double").alias("approx_unique_rows"),
     )
 
 

@@ -249,33 +249,36 @@ def catch_up(
     table: str,
     database: str = "ingest",
     lookback_days: int = dlv.DEFAULT_LOOKBACK_DAYS,
-    **options,
+    publish: str = RAW,
+    rules: rl.RuleSet | None = None,
 ) -> list[IngestResult]:
     """Replay the daily run for every ``as_of`` from ``first`` to ``last``.
 
-    The first run reads and publishes its whole window.  A later run's
-    window differs from the previous one only by the day that enters it
-    (delivered files do not change during a replay; changed files are what
-    an upsert is for), so each later run reads only that day's folder,
-    publishes it and registers it; older days stay in place."""
+    Each run replaces the days of its own window and leaves older ones in
+    place.  The deliveries of all windows are read and judged once; the
+    brand's admitted rows are stored and every run writes from there."""
     first, last = as_date(first), as_date(last)
-    results = [
-        publish_brand(
-            spark, read_deliveries(spark, landing_root), root, brand,
-            table=table, database=database, as_of=first, lookback_days=lookback_days, **options,
-        )
-    ]
-    d = first + dt.timedelta(days=1)
-    while d <= last:
-        day = d.strftime("%Y%m%d")
-        lines = read_deliveries(spark, landing_root, days=existing_day_folders(spark, landing_root, [day]))
-        results.append(
-            publish_brand(
-                spark, lines, root, brand, table=table, database=database,
-                as_of=d, lookback_days=lookback_days, only_days=[day], **options,
-            )
-        )
-        d += dt.timedelta(days=1)
+    rules = rules or rl.feed_rule_set()
+    tb.create_database(spark, database)
+    columns = None if publish == RAW else scrubbed_columns(rules)
+    name = tb.create_day_table(spark, database, table, root, columns)
+    lines, span = read_deliveries(spark, landing_root), lookback_days + (last - first).days
+    verdicts = materialize(dlv.file_verdicts(lines, brand, last, span), "verdicts")
+    admitted = dlv.published_rows(lines, brand, last, span, verdicts=verdicts)
+    admitted = materialize(admitted.select(*tb.FILE_COLUMNS, "day"), "admitted-rows")
+    results = []
+    for n in range((last - first).days + 1):
+        as_of = first + dt.timedelta(days=n)
+        start, end = dlv.window_bounds(as_of, lookback_days)
+        in_window = F.to_date(F.col("day"), "yyyyMMdd").between(F.lit(start), F.lit(end))
+        judged, rows = verdicts.where(in_window), admitted.where(in_window)
+        out, report = _output(rows, publish, rules, as_of)
+        days = tb.written_days(judged.where("admitted"))
+        if days:
+            tb.write_by_day(out, root)
+            tb.register_days(spark, name, root, days)
+        clear_stale_days(spark, name, root, days_between(start, end), days, rows)
+        results.append(IngestResult(name, root, days, judged, out, report))
     return results
 
 
@@ -379,3 +382,20 @@ def ingest_all_targets(
         "target_id", "table_name", *CELL_COLUMNS, "day", "file"
     )
     return TargetsResult(published, refused, tables)
+
+
+def register_stored_days(spark: SparkSession, missing: DataFrame, targets: DataFrame, destination_base: str | None = None) -> DataFrame:
+    """Add stored day folders, ``missing`` with ``(target_id, table_name, day,
+    location)``, to the catalog and return them.
+
+    Databases and tables are created if absent; partitions that exist are left
+    alone."""
+    missing = materialize(missing, "missing-days")
+    days = {r[0]: r[1] for r in missing.groupBy("target_id").agg(F.sort_array(F.collect_set("day"))).collect()}
+    for t in targets.where("database_name is not null and table_name is not null").collect():
+        if t["target_id"] in days:
+            root = rebase_root(t["destination_root"], destination_base)
+            tb.create_database(spark, t["database_name"])
+            name = tb.create_day_table(spark, t["database_name"], t["table_name"], root)
+            tb.register_days(spark, name, root, days[t["target_id"]])
+    return missing

@@ -175,6 +175,16 @@ def test_catch_up_equals_widened_window(spark, landing, scratch):
         for r in dlv.published_rows(lines, "Acme", "2024-01-31", 2500 + 16).select(*CELL_COLUMNS, "day", "file").collect()
     )
     assert published(spark, results[-1].table) == expected
+    assert len(results) == 17 and all(set(results[0].days) - set(r.days) <= {d for d in results[0].days if d < "20170501"} for r in results)
+
+
+def test_stored_days_are_added_to_the_catalog(spark, scratch):
+    targets = spark.createDataFrame([(1, "t_register", "acme", "s3://store/acme")], "target_id long, database_name string, table_name string, destination_root string")
+    missing = spark.createDataFrame([(1, "acme", d, f"s3://store/acme/day={d}/") for d in ("20240102", "20240101")], "target_id long, table_name string, day string, location string")
+    tb.create_database(spark, "t_register", os.path.join(scratch, "register.db"))
+    for _ in range(2):  # partitions that exist are left alone
+        assert ing.register_stored_days(spark, missing, targets, scratch).count() == 2
+        assert [r[0] for r in spark.sql("SHOW PARTITIONS t_register.acme").collect()] == ["day=20240101", "day=20240102"]
 
 
 def test_stream_matches_batch_and_resumes(spark, landing, scratch):
