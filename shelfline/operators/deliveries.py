@@ -13,16 +13,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import as_date, compact_date, iso_text
 from shelfline.functions.keys import key_day, key_file, target_key
-from shelfline.schema import CELL_COLUMNS, PUBLISHED_COLUMNS, WELL_FORMED_FIELDS
+from shelfline.schema import CELL_COLUMNS, PUBLISHED_COLUMNS, UNREADABLE_FIELDS, WELL_FORMED_FIELDS
 
 DEFAULT_LOOKBACK_DAYS = 2500
 
 # Verdict reasons, in the order they are checked.
+UNREADABLE = "unreadable"
 MALFORMED_ROW = "malformed_row"
 NO_BRAND_ROWS = "no_brand_rows"
 BAD_DATE = "bad_date"
@@ -97,9 +98,10 @@ def bad_date(brand: str) -> Column:
     return brand_match(brand) & d.isNotNull() & (d != F.lit("")) & compact_date(d).isNull()
 
 
-def verdict_reason(malformed_rows: Column, brand_rows: Column, bad_date_rows: Column) -> Column:
+def verdict_reason(malformed_rows: Column, brand_rows: Column, bad_date_rows: Column, unreadable: Column | None = None) -> Column:
     return (
-        F.when(malformed_rows > 0, F.lit(MALFORMED_ROW))
+        F.when(F.lit(False) if unreadable is None else unreadable, F.lit(UNREADABLE))
+        .when(malformed_rows > 0, F.lit(MALFORMED_ROW))
         .when(brand_rows == 0, F.lit(NO_BRAND_ROWS))
         .when(bad_date_rows > 0, F.lit(BAD_DATE))
     )
@@ -107,6 +109,7 @@ def verdict_reason(malformed_rows: Column, brand_rows: Column, bad_date_rows: Co
 
 def _verdict_aggs(brand: str) -> list[Column]:
     return [
+        F.bool_or(F.col("n_fields") == UNREADABLE_FIELDS).alias("unreadable"),
         F.count_if(F.col("n_fields") != WELL_FORMED_FIELDS).alias("malformed_rows"),
         F.count_if(brand_match(brand)).alias("brand_rows"),
         F.count_if(bad_date(brand)).alias("bad_date_rows"),
@@ -117,8 +120,8 @@ def file_verdicts(lines: DataFrame, brand: str, as_of=None, lookback_days: int =
     """Whole-file admission verdict of every eligible delivery.
 
     Columns: source_key, day, file, malformed_rows, brand_rows, bad_date_rows,
-    admitted, reason.  A file is rejected for a line of the wrong width (any
-    brand), for having no row of the brand, or for a brand row with a
+    admitted, reason.  A file is rejected when it couldn't be read, for a line
+    of the wrong width (any brand), for having no row of the brand, or for a brand row with a
     malformed date, checked in that order.
     """
     cols = ["source_key", "brand", "date", "n_fields"]
@@ -127,8 +130,25 @@ def file_verdicts(lines: DataFrame, brand: str, as_of=None, lookback_days: int =
         .groupBy("source_key", "day", "file")
         .agg(*_verdict_aggs(brand))
     )
-    reason = verdict_reason(F.col("malformed_rows"), F.col("brand_rows"), F.col("bad_date_rows"))
-    return per_file.withColumn("reason", reason).withColumn("admitted", F.col("reason").isNull())
+    reason = verdict_reason(F.col("malformed_rows"), F.col("brand_rows"), F.col("bad_date_rows"), F.col("unreadable"))
+    return per_file.withColumn("reason", reason).withColumn("admitted", F.col("reason").isNull()).drop("unreadable")
+
+
+def brand_admissions(eligible: DataFrame) -> DataFrame:
+    """``(source_key, day, day_date, brand)`` for every brand text that a file
+    of the eligible lines is admitted for, in one aggregation."""
+    d = F.col("date")
+    bad = d.isNotNull() & (d != F.lit("")) & compact_date(d).isNull()
+    counts = eligible.groupBy("source_key", "day", "day_date", "brand").agg(
+        F.count_if(F.col("n_fields") != WELL_FORMED_FIELDS).alias("malformed"), F.count_if(bad).alias("bad")
+    )
+    of_file = counts.withColumn("malformed", F.sum("malformed").over(Window.partitionBy("source_key")))
+    return of_file.where("malformed = 0 and bad = 0 and brand is not null").select("source_key", "day", "day_date", "brand")
+
+
+def month_of(day: str = "day") -> Column:
+    """``yyyy-MM`` of a folder day."""
+    return F.concat(F.substring(day, 1, 4), F.lit("-"), F.substring(day, 5, 2))
 
 
 def admission_gate(lines: DataFrame, brand: str, as_of=None, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
@@ -176,7 +196,7 @@ def delivery_profile(lines: DataFrame, brand: str, as_of=None, lookback_days: in
             F.count_if(is_b & d.isNotNull() & (d != F.col("day_date"))).alias("off_day_rows"),
         )
     )
-    reason = verdict_reason(F.col("malformed_rows"), F.col("brand_rows"), F.col("bad_date_rows"))
+    reason = verdict_reason(F.col("malformed_rows"), F.col("brand_rows"), F.col("bad_date_rows"), F.col("unreadable"))
     return profile.select(
         "source_key",
         "day",

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.operators.deliveries import month_of
 from shelfline.operators.rules import PRECISION, NumberRule, fence, staged
 from shelfline.schema import CELL_COLUMNS
 
@@ -76,6 +77,28 @@ def daily_min_price(rows: DataFrame) -> DataFrame:
     )
 
 
+def brand_price_index(rows: DataFrame) -> DataFrame:
+    """Mean selling price of each brand and month beside the market's for the
+    same resolutions and sizes.  Prices are summed per brand and product kind
+    first, so the market's means are taken over few rows."""
+    acc = with_accepted(rows, ("size", "selling_price")).withColumn("month", month_of())
+    ok = F.col("size_ok") & F.col("selling_price_ok")
+    kinds = (
+        acc.groupBy("month", "brand", "resolution", F.when(ok, F.col("size_value")).alias("size"))
+        .agg(F.count_if(ok).alias("n"), F.sum(F.when(ok, F.col("selling_price_value"))).alias("total"))
+        .where(F.col("n") > 0)
+    )
+    kind = Window.partitionBy("month", "resolution", "size")
+    priced = kinds.withColumn("market", F.sum("total").over(kind) / F.sum("n").over(kind))
+    listings = F.sum("n")
+    sums = priced.groupBy("month", "brand").agg(
+        listings.alias("listings"),
+        (F.sum("total") / listings).alias("avg_price"),
+        (F.sum(F.col("market") * F.col("n")) / listings).alias("market_price"),
+    )
+    return sums.withColumn("price_index", F.col("avg_price") / F.nullif("market_price", F.lit(0.0)))
+
+
 def row_fingerprint(columns=CELL_COLUMNS):
     """64-bit hash of the cells that also encodes which cells are null, so
     rows differing only in where a null sits hash differently."""

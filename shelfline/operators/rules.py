@@ -381,6 +381,21 @@ def rule_report(findings_rows: DataFrame, keys: Iterable[str] = ("day", "file"))
     )
 
 
+def finding_counts(checked: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """``cells`` of each field and reason found per group, and all ``rows`` of
+    the group, in one pass: every row adds an entry without a field, and the
+    count of those entries is the group's number of rows."""
+    from pyspark.sql import Window
+
+    keys, none = list(keys), F.lit(None).cast("string")
+    every = F.array(F.struct(none.alias("field"), none.alias("reason")))
+    found = F.transform("findings", lambda f: F.struct(f["field"].alias("field"), f["reason"].alias("reason")))
+    entries = checked.select(*keys, F.explode_outer(F.concat(every, found)).alias("f"))
+    cells = entries.groupBy(*keys, F.col("f.field").alias("field"), F.col("f.reason").alias("reason")).agg(F.count(F.lit(1)).alias("cells"))
+    rows = F.max(F.when(F.col("field").isNull(), F.col("cells"))).over(Window.partitionBy(*keys))
+    return cells.withColumn("rows", rows).where(F.col("field").isNotNull())
+
+
 def number_rule_table(lines: DataFrame, rule: NumberRule, columns: Iterable[str]) -> DataFrame:
     """Verdict of ``rule`` on every distinct text of each of ``columns``.
 

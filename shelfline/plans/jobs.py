@@ -20,7 +20,8 @@ from shelfline.operators import rules as rl
 from shelfline.operators import targets as tg
 from shelfline.plans import quarantine as qr
 from shelfline.schema import CELL_COLUMNS
-from shelfline.session import new_run_folder
+from shelfline.session import materialize, new_run_folder
+from shelfline.sources import raw_files as rf
 from shelfline.sources.tables import read_lines, read_table
 
 FEED_BRAND = "Veltrona"
@@ -136,19 +137,26 @@ def rule_report(spark, tables_dir, brand=FEED_BRAND, as_of=FEED_AS_OF, lookback_
 def rule_findings_by_brand(spark, tables_dir, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS):
     """Findings of the feed's rules per exact brand text over every eligible
     row, before any brand filter, with the brand's total rows."""
-    rules = rl.feed_rule_set()
-    rows = dlv.eligible_lines(read_lines(spark, tables_dir), as_of, lookback_days).select(*CELL_COLUMNS)
-    checked = rl.apply_rules(rows, rules, as_of).select("brand", "findings")
-    per_brand = checked.groupBy("brand").agg(
-        F.count(F.lit(1)).alias("rows"),
-    )
-    found = (
-        rl.explode_findings(checked, ["brand"])
-        .groupBy("brand", F.col("f.field").alias("field"), F.col("f.reason").alias("reason"))
-        .agg(F.count(F.lit(1)).alias("cells"))
-    )
-    joined = found.join(per_brand, found["brand"].eqNullSafe(per_brand["brand"])).drop(per_brand["brand"])
-    return joined.select("brand", "field", "reason", "cells", "rows")
+    return _finding_counts(spark, tables_dir, ["brand"], as_of, lookback_days)
+
+
+def finding_trend(spark, tables_dir, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS):
+    """Share of cells with each finding per brand text, folder day and field,
+    to spot feeds that degrade."""
+    counts = _finding_counts(spark, tables_dir, ["brand", "day"], as_of, lookback_days)
+    return counts.withColumn("share", F.col("cells") / F.col("rows"))
+
+
+def _finding_counts(spark, tables_dir, keys, as_of, lookback_days):
+    rows = dlv.eligible_lines(read_lines(spark, tables_dir), as_of, lookback_days).select(*CELL_COLUMNS, "day")
+    return rl.finding_counts(rl.apply_rules(rows, rl.feed_rule_set(), as_of), keys)
+
+
+def rule_set_trial(spark, tables_dir, brand=FEED_BRAND, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS):
+    """What every valid rule set would do to the brand's published rows, to
+    try a configuration before it is changed."""
+    rule_sets = rl.rule_sets_from_table(read_table(spark, tables_dir, "quality_rules"))
+    return tg.rule_set_trial(_published(spark, tables_dir, brand, as_of, lookback_days), rule_sets, as_of)
 
 
 def quarantine_split(
@@ -235,6 +243,12 @@ def price_outlier_flags(spark, tables_dir, as_of=FEED_AS_OF, lookback_days=FEED_
     return pr.price_outlier_flags(dlv.eligible_lines(read_lines(spark, tables_dir), as_of, lookback_days))
 
 
+def brand_price_index(spark, tables_dir, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS):
+    """Each brand's monthly prices against the market's for the same kinds of
+    product, to see who is dear or cheap."""
+    return pr.brand_price_index(dlv.eligible_lines(read_lines(spark, tables_dir), as_of, lookback_days))
+
+
 # --- many targets ------------------------------------------------------------
 
 
@@ -257,6 +271,38 @@ def apply_rule_sets(spark, tables_dir, as_of=FEED_AS_OF):
     return rl.rule_report(checked.select("target_id", "day", "file", "findings"), ("target_id", "day", "file"))
 
 
+def target_overlap(spark, tables_dir, as_of=FEED_AS_OF):
+    """Rows that two targets with spellings of one brand would both publish,
+    so that the targets can be merged."""
+    rule_sets = rl.rule_sets_from_table(read_table(spark, tables_dir, "quality_rules"))
+    targets = read_table(spark, tables_dir, "ingest_targets").where(F.col("rule_set").isin(*rule_sets.keys()))
+    return tg.target_overlap(read_lines(spark, tables_dir), targets, as_of)
+
+
+# --- raw deliveries ------------------------------------------------------------
+
+
+def header_versions(spark, tables_dir, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS):
+    """Headers that deliveries use, to catch suppliers that change their columns."""
+    return rf.header_versions(read_table(spark, tables_dir, "delivery_files"), as_of, lookback_days)
+
+
+def ingest_raw_files(
+    spark, tables_dir, brand=FEED_BRAND, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS, destination=None, table=None
+):
+    """Publish the brand's rows of stored raw deliveries, whatever the order of
+    their columns; one that can't be read is rejected alone.  Without a
+    destination and table, the run gets a fresh folder and table of its own."""
+    from shelfline.plans import ingest as ing
+
+    run = new_run_folder(spark, "raw-ingest")
+    table = table or f"{brand.lower()}_{run.rsplit('-', 1)[-1]}"
+    lines = materialize(rf.read_raw_files(read_table(spark, tables_dir, "delivery_files"), as_of, lookback_days), "raw-lines")
+    root = ing.dataset_root(destination or run, brand)
+    result = ing.publish_brand(spark, lines, root, brand, table=table, as_of=as_of, lookback_days=lookback_days)
+    return spark.table(result.table).select(*CELL_COLUMNS, "day", "file")
+
+
 # --- object store inventory and catalog checks ---------------------------------
 
 LANDING_BUCKET = "tvfeed-landing-qx7"
@@ -287,6 +333,12 @@ def late_arrivals(spark, tables_dir, bucket=LANDING_BUCKET, as_of=FEED_AS_OF, lo
     return inv.late_arrivals(_listing(spark, tables_dir), bucket, as_of, lookback_days, lag_days)
 
 
+def upload_lag_by_brand(spark, tables_dir, bucket=LANDING_BUCKET, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS):
+    """How late admitted deliveries are uploaded, to set the lookback sensibly."""
+    eligible = dlv.eligible_lines(read_lines(spark, tables_dir), as_of, lookback_days)
+    return inv.upload_lag(dlv.brand_admissions(eligible), _listing(spark, tables_dir), bucket)
+
+
 def misplaced_files(spark, tables_dir, bucket=LANDING_BUCKET, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS):
     return inv.misplaced_files(_listing(spark, tables_dir), bucket, as_of, lookback_days)
 

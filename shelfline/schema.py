@@ -44,6 +44,8 @@ HEADER_TO_COLUMN = {h.strip(): c for h, c in zip(DELIVERY_HEADER, CELL_COLUMNS)}
 NUMBER_COLUMNS = ("size", "selling_price", "original_price", "rating")
 
 WELL_FORMED_FIELDS = 8
+# Marks a delivery that couldn't be read; a line always has a field.
+UNREADABLE_FIELDS = 0
 
 LINES_SCHEMA = T.StructType(
     [T.StructField("source_key", T.StringType(), False)]
