@@ -66,7 +66,8 @@ def script(word: str) -> int:
 
 def letters(text: str | None) -> list[str]:
     """Lower-case words of letters; digits and signs are left out."""
-    return [w for w in WORDS.findall((text or "").lower()) if w.isalpha()]
+    found = (w if w.isalpha() else "".join(filter(str.isalpha, w)) for w in WORDS.findall((text or "").lower()))
+    return [w for w in found if w]
 
 
 def sequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:

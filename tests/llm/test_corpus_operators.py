@@ -321,3 +321,7 @@ def test_operators_take_empty_tables(spark):
         tokens.count_tokens(docs, os.path.join(path, "byte_bpe_50k.json")),
     ):
         assert found.count() == 0
+
+
+def test_letters_beside_signs_are_words():
+    assert languages.letters("5 m² 7² Ⅷ, Über_x") == ["m", "über", "x"]
