@@ -1,8 +1,9 @@
 """Document fingerprints by winnowing, as column expressions.
 
-Hashes of every run of ``GRAM`` words are taken, and of every ``WINDOW``
-neighbouring ones the smallest is kept, the rightmost if several are equal.
-Two texts that share ``GRAM + WINDOW - 1`` words in a row share a fingerprint.
+White space is left out.  Hashes of every run of ``GRAM`` characters are taken,
+and of every ``WINDOW`` neighbouring ones the smallest is kept, the rightmost if
+several are equal.  Two texts that share ``GRAM + WINDOW - 1`` characters in a
+row share a fingerprint, whether or not their script puts blanks between words.
 Everything is built from Spark's array functions and runs in the JVM.
 """
 
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.texts import BLANKS
 
-#: Words in a hashed run and runs in a window; powers of two.
-GRAM, WINDOW = 4, 16
+#: Characters in a hashed run, and runs in a window.
+GRAM, WINDOW = 12, 4
 #: A fingerprint is one number: 37 bits of hash above 26 bits that fall with the position, so that the smallest number is the rightmost smallest hash.
 PLACE_BITS = 26
 LAST = (1 << PLACE_BITS) - 1
@@ -27,40 +28,21 @@ def let(value: Column, then: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), then), F.lit(0))
 
 
-def neighbours(values: Column, step: int, join: Callable[[Column, Column], Column]) -> Column:
-    """Join each element with the one ``step`` further on."""
-    count = F.size(values) - step
-    return F.zip_with(F.slice(values, 1, count), F.slice(values, 1 + step, count), join)
-
-
-def spans(values: Column, length: int, join: Callable[[Column, Column, int], Column]) -> Column:
-    """Join every ``length`` neighbours (a power of two), by joining spans of
-    half the length."""
-    if length == 1:
-        return values
-    half = length // 2
-    return let(spans(values, half, join), lambda v: neighbours(v, half, lambda a, b: join(a, b, half)))
-
-
-def rolled(first: Column, second: Column, words: int) -> Column:
-    """Cyclic polynomial hash of two spans of ``words`` words each."""
-    return F.shiftleft(first, words).bitwiseOR(F.shiftrightunsigned(first, 64 - words)).bitwiseXOR(second)
-
-
 def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
     """The kept hashes of a text with their places, as an array of numbers in
     text order (see ``hashes`` and ``places``).
 
-    Words end at ASCII white space.  A text with fewer words than a run is one
-    run, one with fewer runs than a window is one window, and a null, empty or
-    blank text has no fingerprint (an empty array).
+    A text with fewer characters than a run is one run, one with fewer runs
+    than a window is one window, and a null, empty or blank text has no
+    fingerprint (an empty array).
     """
-    words = F.array_remove(F.split(F.coalesce(text, F.lit("")), BLANKS), "")
-    hashed = F.transform(words, lambda w: F.xxhash64(w))
-    runs = let(hashed, lambda h: F.when(F.size(h) >= gram, spans(h, gram, rolled)).otherwise(F.array(F.xxhash64(h))))
-    placed = F.transform(runs, lambda g, i: F.shiftleft(F.shiftrightunsigned(g, 64 - 37), PLACE_BITS) + F.greatest(F.lit(LAST) - i, F.lit(0)))
-    least = let(placed, lambda p: F.when(F.size(p) >= window, spans(p, window, lambda a, b, _: F.least(a, b))).otherwise(F.array(F.array_min(p))))
-    return let(words, lambda w: F.when(F.size(w) > 0, F.array_distinct(least)).otherwise(F.array().cast("array<bigint>")))
+    solid = F.encode(F.regexp_replace(F.coalesce(text, F.lit("")), BLANKS, ""), "UTF-32")  # four bytes each, so that runs are found at once
+    number = lambda run, i: F.shiftrightunsigned(F.xxhash64(run), 1).bitwiseOR(F.lit(LAST)) - F.least(i, F.lit(LAST))
+    count = lambda t: F.greatest(F.floor(F.octet_length(t) / 4).cast("int") - gram, F.lit(0))
+    runs = let(solid, lambda t: F.transform(F.sequence(F.lit(0), count(t)), lambda i: number(F.substring(t, i * 4 + 1, F.lit(4 * gram)), i)))
+    least = lambda p: F.transform(F.slice(p, 1, F.size(p) - (window - 1)), lambda x, i: F.least(x, *[F.get(p, i + k) for k in range(1, window)]) if window > 1 else x)
+    kept = let(runs, lambda p: F.array_distinct(F.when(F.size(p) >= window, least(p)).otherwise(F.array(F.array_min(p)))))
+    return let(solid, lambda t: F.when(F.octet_length(t) > 0, kept).otherwise(F.array().cast("array<bigint>")))
 
 
 def hashes(print_: Column) -> Column:
@@ -69,7 +51,8 @@ def hashes(print_: Column) -> Column:
 
 
 def places(print_: Column) -> Column:
-    """Number of the first word of each kept run, from 0."""
+    """Number of the first character of each kept run, from 0; white space
+    isn't counted."""
     return F.transform(print_, lambda x: F.lit(LAST) - x.bitwiseAND(F.lit(LAST)))
 
 

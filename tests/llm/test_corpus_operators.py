@@ -189,13 +189,21 @@ def test_winnowing_keeps_the_rightmost_minimum_of_each_window(spark):
     rows = docs.select("doc_id", winnowing.fingerprint(F.col("text")).alias("kept"), every.alias("all"))
     rows = rows.select("doc_id", winnowing.places(F.col("kept")).alias("at"), F.transform("kept", lambda x: F.shiftright(x, 26)).alias("kept"), F.transform("all", lambda x: F.shiftright(x, 26)).alias("all")).collect()
     for r in rows:
-        assert list(zip(r.kept, r.at)) == (brute_winnow(r["all"], 16) if r["all"] else []), r.doc_id
-    shared = words(9, winnowing.GRAM + winnowing.WINDOW - 1)
+        assert list(zip(r.kept, r.at)) == (brute_winnow(r["all"], winnowing.WINDOW) if r["all"] else []), r.doc_id
+    shared = words(9, 9).replace(" ", "")[: winnowing.GRAM + winnowing.WINDOW - 1]
     pair = spark.createDataFrame([(words(10, 50) + " " + shared + " " + words(11, 50), words(12, 33) + " " + shared)], "a string, b string")
     prints = [winnowing.fingerprint(F.col(c)) for c in "ab"]
     assert pair.select(winnowing.likeness(*prints)).first()[0] > 0
 
 
+def test_short_texts_and_texts_without_blanks_stay_alike_after_an_edit(spark):
+    """The Chinese text is made up: code points in a random order."""
+    chinese = "".join(map(chr, random.Random(3).sample(range(0x4E00, 0x9000), 60))) + "𠀀"
+    pairs = [(words(13, 14), words(13, 14)[:30] + words(14, 7)), (chinese, chinese[:30] + "。" + chinese[31:])]
+    likeness = winnowing.likeness(winnowing.fingerprint(F.col("a")), winnowing.fingerprint(F.col("b")))
+    assert all(r[0] > 0.1 for r in spark.createDataFrame(pairs, "a string, b string").select(likeness).collect())
+
+
 def der(tag: int, content: bytes) -> bytes:
     size = len(content)
     return bytes([tag]) + (bytes([size]) if size < 128 else b"\x82" + size.to_bytes(2)) + content
