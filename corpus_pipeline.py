@@ -33,7 +33,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document goes in training sequences."""
+    """The training sequences: each piece's token ids and its place."""
     return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 

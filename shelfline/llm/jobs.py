@@ -31,8 +31,10 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Where each piece of each document goes in training sequences of 2048 tokens."""
-    return packing.pack_documents(read_table(spark, tables, "documents"), tokenizer_file("word_bpe_49k.json"))
+    """Where each piece of each document goes in training sequences of 2048
+    tokens, with a checksum of its token ids."""
+    packed = packing.pack_documents(read_table(spark, tables, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:

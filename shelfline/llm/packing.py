@@ -164,8 +164,8 @@ def cut_documents(docs: DataFrame, tokenizer: str, size: int, end: int = 0) -> D
 
 def place(pieces: DataFrame, size: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows that have a ``length`` of 1
-    to ``size``.  Rows are dealt round-robin, so no document, source or length
-    can crowd a task."""
+    to ``size``; the rows of a sequence follow each other in order.  Rows are
+    dealt round-robin, so no document, source or length can crowd a task."""
     pieces = materialize(pieces, "pieces")
     tasks = ceil(pieces.count() / PIECES) or 1
 
@@ -180,32 +180,33 @@ def place(pieces: DataFrame, size: int) -> DataFrame:
         waiting: dict[int, list[int]] = {}
         for i, n in enumerate(lengths):
             waiting.setdefault(n, []).append(i)
-        sequence, offset = [0] * len(lengths), [0] * len(lengths)
+        order, sequence, offset = [], [], []
         base = TaskContext.get().partitionId() << 32
         for k, chosen in enumerate(complete(lengths, size)):
             at = 0
             for n in chosen:
-                i = waiting[n].pop()
-                sequence[i], offset[i] = base + k, at
+                order.append(waiting[n].pop())
+                sequence.append(base + k)
+                offset.append(at)
                 at += n
-        rows = rows.append_column("sequence_id", pa.array(sequence, pa.int64())).append_column("offset", pa.array(offset, pa.int64()))
-        yield from rows.to_batches()
+        rows = rows.take(pa.array(order, pa.int64())).append_column("sequence_id", pa.array(sequence, pa.int64())).append_column("offset", pa.array(offset, pa.int64()))
+        yield from rows.to_batches(1024)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
     return pieces.repartition(tasks).mapInArrow(pack, f"{schema}, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, size: int = 2048, end: int = 0) -> DataFrame:
-    """Every document's pieces with their place in a sequence: ``doc_id,
-    piece, start, length, ids_crc32, sequence_id, offset``.  A null or empty
-    text is the end id alone; repeated rows are packed each."""
-    pieces = cut_documents(docs, tokenizer, size, end)
-    return place(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), size)
+    """The training sequences, as every document's pieces with their token ids
+    and their place in a sequence: ``doc_id, piece, start, length, ids,
+    sequence_id, offset``.  A null or empty text is the end id alone; repeated
+    rows are packed each."""
+    return place(cut_documents(docs, tokenizer, size, end), size)
 
 
 def packed_sequences(docs: DataFrame, tokenizer: str, size: int = 2048, end: int = 0) -> DataFrame:
-    """The training sequences themselves: ``sequence_id`` and ``ids``, the
+    """The training sequences, each as one row: ``sequence_id`` and ``ids``, the
     little-endian 32-bit token ids of its pieces in order."""
-    placed = place(cut_documents(docs, tokenizer, size, end), size)
+    placed = pack_documents(docs, tokenizer, size, end)
     parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
     return placed.groupBy("sequence_id").agg(F.concat_ws("", F.transform(parts, lambda p: F.hex(p["ids"]))).alias("ids")).withColumn("ids", F.unhex("ids"))

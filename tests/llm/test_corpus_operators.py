@@ -135,6 +135,8 @@ def test_packed_sequences_hold_every_document(spark):
     for i, text in enumerate(texts):
         own = b"".join(r.ids for r in sorted((r for r in ids if r.doc_id == i), key=lambda r: r.piece))
         assert np.frombuffer(own, "<u4").tolist() == [*library.encode(text or "", add_special_tokens=False).ids, 0]
+    cut = {(r.doc_id, r.piece): r.ids for r in ids}
+    assert all(r.ids == cut[r.doc_id, r.piece] for r in packed) and len(packed) == len(cut)
     whole = packing.packed_sequences(docs, path, 256).collect()
     assert sum(len(r.ids) for r in whole) == sum(len(r.ids) for r in ids)
 
