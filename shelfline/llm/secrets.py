@@ -3,7 +3,8 @@
 Patterns find what looks like a credential by its name or alphabet.  Encoded
 runs are decoded as well and reported only when their structure holds: a key
 whose nested lengths add up, or a signed token whose header names its
-algorithm.
+algorithm.  Keys may be wrapped over lines, also in source strings, where line
+breaks are written as escapes.
 """
 
 from __future__ import annotations
@@ -30,7 +31,14 @@ PATTERNS = (
 KEY, SIGNED = "key", "signed"
 ORDER = [name for name, *_ in PATTERNS] + [KEY, SIGNED]
 
-ARMOR = re.compile(r"-----BEGIN ([A-Z0-9 ]*)PRIVATE KEY-----([A-Za-z0-9+/=\s]*)-----END \1PRIVATE KEY-----")
+ARMOR = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----")
+#: Line breaks and slashes as source strings and JSON write them, and where a string ends and the next one goes on.
+ESCAPED_BREAK, ESCAPE, JOINT = re.compile(r"\\+(?:[nr]|u000[adAD])"), re.compile(r"\\+(?=[/\s])"), re.compile(r"""["']\s*[+.,]?\s*["']""")
+HEADERS = re.compile(r"\s*(?:[A-Za-z][A-Za-z0-9-]*:[^\n]*\n(?:[ \t]+\S[^\n]*\n)*)+")
+#: How an encoded key begins: a sequence of up to 4 GiB, or OpenSSH's name.
+BEGINS = re.compile(r"M[A-P]"), re.compile(r"b3BlbnNzaC1rZXktdjEA")
+#: The rest of a line of an encoded key, after the break before it.
+LINE = re.compile(r"""(?:\\+(?:[nr]|u000[adAD]|(?=[/\s]))|["']\s*[+.,]?\s*["']|[ \t]*[\r\n]\s*)*([A-Za-z0-9+/_-]+)""")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 HEX = re.compile(r"(?:[0-9a-f]{2}){24,}|(?:[0-9A-F]{2}){24,}")
@@ -91,6 +99,86 @@ def is_private_key(data: bytes) -> bool:
     return len(tags) >= 9 and set(tags[:9]) == {2} and inner[0][1] in (b"\x00", b"\x01")
 
 
+def extent(data: bytes) -> int:
+    """How many bytes a key that begins with ``data`` has, as far as that can
+    be read; more than there are if the lengths go on behind them."""
+    if data[:1] == b"\x30":
+        wide = data[1] & 0x7F if data[1] & 0x80 else 0
+        return 2 + wide + (int.from_bytes(data[2 : 2 + wide]) if wide else data[1])
+    at, fields = 15, 3  # cipher, key derivation and its options; then the number of keys, each of them and the private part
+    while fields:
+        if at + 4 > len(data):
+            return at + 4
+        at += 4 + int.from_bytes(data[at : at + 4])
+        fields -= 1
+    if at + 4 > len(data):
+        return at + 4
+    fields, at = min(int.from_bytes(data[at : at + 4]), 16) + 1, at + 4
+    while fields:
+        if at + 4 > len(data):
+            return at + 4
+        at += 4 + int.from_bytes(data[at : at + 4])
+        fields -= 1
+    return at
+
+
+def key_end(text: str, start: int) -> int | None:
+    """Where the encoded key that begins at ``start`` ends, or None if there
+    is none.  Its own lengths say how many characters belong to it; they end
+    where a line does."""
+    held, at, size = "", start, 6
+    while True:
+        chars = -(-4 * size // 3)
+        if chars > len(text) - start:
+            return None
+        lines = [held]
+        count = len(held)
+        while count < chars:
+            line = LINE.match(text, at)
+            if not line:
+                return None
+            lines.append(line[1])
+            count += len(line[1])
+            at = line.end()
+        held = "".join(lines)
+        data = decode64(held[:chars])
+        known = extent(data)
+        if known <= size:
+            break
+        if data[:1] == b"\x30" and size == 6 and (known < 29 or data[2 + (data[1] & 0x7F if data[1] & 0x80 else 0) :][:1] not in (b"", b"\x02", b"\x30")):
+            return None
+        size = known
+    if len(held) != chars or not is_private_key(data):
+        return None
+    return at + len(text[at : at + 2]) - len(text[at : at + 2].lstrip("="))
+
+
+def wrapped_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of encoded keys, on one line or several."""
+    for begin in BEGINS:
+        for m in begin.finditer(text):
+            at = m.start()
+            fresh = not at or not re.match(r"[A-Za-z0-9+/_-]", text[at - 1]) or re.search(r"\\(?:[nr]|u000[adAD])$", text[max(0, at - 6) : at])
+            end = key_end(text, at) if fresh else None
+            if end:
+                yield at, end
+
+
+def armored_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of keys between their BEGIN and END lines.  An encrypted body has
+    no structure of its own; its headers confirm it."""
+    for m in ARMOR.finditer(text):
+        stop, last = text.find("-----", m.end()), f"-----END {m[1]}-----"
+        if stop < 0 or not text.startswith(last, stop):
+            continue
+        body = JOINT.sub("\n", ESCAPE.sub("", ESCAPED_BREAK.sub("\n", text[m.end() : stop]))).replace("\r", "\n")
+        headers = HEADERS.match(body)
+        data = decode64(body[headers.end() if headers else 0 :].strip("\"' \t\n"))
+        encrypted = headers and re.search(r"Proc-Type:\s*4\s*,\s*ENCRYPTED", headers[0]) and "DEK-Info:" in headers[0]
+        if is_private_key(data) or (encrypted and data):
+            yield m.start(), stop + len(last)
+
+
 def is_signed_token(text: str) -> bool:
     """Whether the first part is a JSON header that names an algorithm and the
     second a JSON object."""
@@ -103,15 +191,16 @@ def is_signed_token(text: str) -> bool:
 
 def structured(text: str) -> Iterator[Span]:
     """Spans of encoded keys and signed tokens that decode as such."""
-    armored = [m.span() for m in ARMOR.finditer(text) if is_private_key(decode64(m[2]))] if "PRIVATE KEY-----" in text else []
+    armored = list(armored_keys(text)) if "PRIVATE KEY-----" in text else []
     for start, end in armored:
         yield KEY, start, end
     for m in TOKEN.finditer(text) if "eyJ" in text else ():
         if is_signed_token(m[0]):
             yield SIGNED, m.start(), m.end()
-    for m in ENCODED.finditer(text):
-        if is_private_key(decode64(m[0])) and not any(start < m.start() < end for start, end in armored):
-            yield KEY, m.start(), m.end()
+    encoded = {m.span() for m in ENCODED.finditer(text) if is_private_key(decode64(m[0]))}
+    for at, to in encoded.union(wrapped_keys(text)):
+        if not any(start < at < end for start, end in armored):
+            yield KEY, at, to
     for m in HEX.finditer(text):
         if is_private_key(bytes.fromhex(m[0])):
             yield KEY, m.start(), m.end()

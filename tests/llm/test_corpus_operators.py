@@ -229,6 +229,24 @@ def test_secrets_are_confirmed_by_structure(spark):
     assert clean[0].text == "x [redacted] y" and clean[0].n_chars == 14 and clean[6].text is None and clean[0].component == "x"
 
 
+def test_wrapped_and_escaped_keys_are_found():
+    """The keys here are made up and open nothing."""
+    text64 = base64.b64encode(der(0x30, der(2, b"\x00") + der(2, b"\x01" * 64) * 8)).decode()
+    field = lambda x: len(x).to_bytes(4) + x
+    openssh = base64.b64encode(b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + (1).to_bytes(4) + field(b"p" * 51) + field(b"s" * 136)).decode()
+    lines = lambda x, n=64: [x[i : i + n] for i in range(0, len(x), n)]
+    armor = lambda body, end="\n": f"-----BEGIN RSA PRIVATE KEY-----{end}{body}{end}-----END RSA PRIVATE KEY-----"
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00112233\n\n"
+    wrapped = [end.join(lines(x, n)) for x in (text64, openssh) for n in (30, 64) for end in ("\n", "\r\n  ", "\\n", "\\r\\n", '\\n" +\n  "')]
+    armored = [armor("\\n".join(lines(text64)), "\\n"), armor("Comment: mine\n\n" + "\n".join(lines(text64))), armor(headers + "\n".join(lines("q83v" * 40)))]
+    for key in wrapped + armored:
+        for before, after in (("", ""), ('{"k": "', '"}'), ("see\n", "\nand more"), ("see\\n", "\\nand more")):
+            assert ("key", len(before), len(before) + len(key)) in secrets.find(before + key + after)[1], (before, key)
+            assert secrets.redact(before + key + after) == f"{before}[redacted]{after}"
+    for harmless in (armor("q83v" * 40), "\n".join(lines(text64)[:-1]), "MAP\nMILE\n" * 40, "MA", "M" + "A" * 90):
+        assert not secrets.find(harmless)[1], harmless
+
+
 def test_top_k_matches_brute_force_with_ties(spark):
     draw = np.random.default_rng(3)
     rows = [(i, draw.integers(-9, 9, 6).tolist()) for i in range(120)] + [(200 + i, [5, 5, 5, 5, 5, 5]) for i in range(20)]
