@@ -22,8 +22,8 @@ UNKNOWN = "und"
 WORDS = re.compile(r"[^\W\d_]+")
 #: Letter sequences are hashed to this many slots.
 SLOTS = 1 << 16
-#: Labelled documents to learn from, about; chosen by a hash of their id.
-SAMPLE = 20_000
+#: Labelled documents of each language to learn from, about; chosen by a hash of their id.
+SAMPLE = 5_000
 #: What a switch of language costs, in nats.
 SWITCH = 30.0
 #: What a word loses under a language that isn't written in its script.
@@ -115,13 +115,16 @@ class Model:
 
 
 def learn(docs: DataFrame, sample: int = SAMPLE) -> Model:
-    """Learn from the rows of ``docs`` with a ``lang``: all of them, or about
-    ``sample`` rows picked by a hash of ``doc_id`` where there are more.  Only
-    counts of slots and scripts for each language reach the driver."""
+    """Learn from the rows of ``docs`` with a ``lang``: of each language all
+    rows, or about ``sample`` picked by a hash of ``doc_id`` where there are
+    more, so that a rare language is learned however large the table is.  Only
+    counts of rows, slots and scripts for each language reach the driver."""
     labelled = docs.where("lang is not null and text is not null")
-    share = sample / max(1, labelled.count())
-    if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30)) < int(share * (1 << 30)))
+    shares = {lang: int(sample / n * (1 << 30)) for lang, n in labelled.groupBy("lang").count().collect() if n > sample}
+    if shares:
+        most = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])
+        drawn = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30))
+        labelled = labelled.where(drawn < F.coalesce(F.try_element_at(most, "lang"), F.lit(1 << 30)))
 
     def count(langs, texts):
         out: dict[str, list] = {"lang": [], "slot": [], "n": []}

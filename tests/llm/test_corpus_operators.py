@@ -298,6 +298,15 @@ def test_languages_are_told_apart_and_switches_found(spark):
     assert languages.identify(docs, languages.learn(docs.limit(0))).select("lang_pred").distinct().collect() == [("und",)]
 
 
+def test_rare_languages_are_learned_whole_from_large_tables(spark):
+    """Two made-up languages, one with 3 documents among 600."""
+    speak = lambda letters, seed: " ".join("".join(random.Random(seed * 1000 + i).choices(letters, k=5)) for i in range(40))
+    langs = ["yy" if i % 200 == 7 else "xx" for i in range(600)]
+    docs = documents(spark, [speak("fghij" if lang == "yy" else "abcde", i) for i, lang in enumerate(langs)], langs)
+    model = languages.learn(docs, sample=5)
+    assert model.languages == ["xx", "yy"] and languages.main_language(speak("fghij", 999), model)[0] == "yy"
+
+
 def test_best_path_matches_all_paths():
     for seed in range(40):
         scores = np.random.default_rng(seed).normal(0, 3, (6, 3))
