@@ -170,50 +170,53 @@ def find_shared(table: pa.Table) -> pa.Table:
     return pa.Table.from_batches([rows([home for home, _ in kept], [data for _, data in kept])])
 
 
+def key_of(hashed: PrefixHash, start: np.ndarray, count: np.ndarray, shift: np.ndarray) -> np.ndarray:
+    """What equal pieces have in common, wherever they are."""
+    return hashed.of(start, start + count + LENGTH - 1) ^ (shift.astype(np.int64) * 64 + count).astype(np.uint64)
+
+
+def smallest_owner(key: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key has its smallest owner, and for each place the
+    number of its key."""
+    order = np.lexsort((owner, key))
+    new = np.diff(key[order], prepend=~key[order[:1]]) != 0
+    number = np.empty(len(key), np.int64)
+    number[order] = np.cumsum(new) - 1
+    return order[new], number
+
+
 def deal_strings(groups: int):
     """Pieces of text with a shared anchor, for the group that the anchor is
-    dealt to.  Equal pieces of a part are sent once, with the places where they
-    occur."""
+    dealt to.  Equal pieces of a group of documents are sent once, with the
+    smallest document that has them, so a passage that many documents hold
+    grows with the groups only."""
 
     def run(table: pa.Table, shared: pa.Table) -> pa.Table:
         lists = [unpack(data, "i8", "u4") for data in shared["data"].to_pylist()]
         wanted = np.sort(np.concatenate([np.empty(0, np.uint64), *((g.astype(np.uint64) << np.uint64(32)) | x for g, x in lists)]))
-        parts: list[int] = []
-        data: list[bytes] = []
-        for text, ids, begins, offsets in parts_of(table) if len(wanted) else ():
+        held = []
+        for text, ids, begins, _ in parts_of(table) if len(wanted) else ():
             hashed, start, count, at, mixed = strings_of(text, begins)
             group = mixed % np.uint64(groups)
             name = (group << np.uint64(32)) | short(mixed)
             met = wanted[np.minimum(np.searchsorted(wanted, name), len(wanted) - 1)] == name
-            start, count, at, mixed, group = start[met], count[met], at[met], mixed[met], group[met].astype(np.int64)
-            key = hashed.of(start, start + count + LENGTH - 1) ^ (mixed + ((at - start) * 64 + count).astype(np.uint64))
-            _, chosen, piece = np.unique(key, return_index=True, return_inverse=True)
-            by_group = np.argsort(group[chosen], kind="stable")  # pieces in the order of their groups
-            chosen = chosen[by_group]
-            number = np.empty(len(chosen), np.int64)
-            number[by_group] = np.arange(len(chosen))
-            piece = number[piece]
-            doc = np.searchsorted(begins, start, side="right") - 1
-            occurs = np.lexsort((start, group))
-            cuts = np.arange(groups + 1)
-            piece_cuts = np.searchsorted(group[chosen], cuts)
-            occur_cuts = np.searchsorted(group[occurs], cuts)
-            for g in np.unique(group):
-                mine = chosen[piece_cuts[g] : piece_cuts[g + 1]]
-                seen = occurs[occur_cuts[g] : occur_cuts[g + 1]]
-                sizes = count[mine] + LENGTH - 1
-                where = ids[doc[seen]]
-                parts.append(int(g))
-                data.append(
-                    pack(
-                        text[stretches(start[mine], sizes)],
-                        count[mine].astype(np.uint8),
-                        (at[mine] - start[mine]).astype(np.uint8),
-                        (piece[seen] - piece_cuts[g]).astype(np.int32),
-                        np.diff(where, prepend=0),
-                        (start[seen] - begins[doc[seen]] + offsets[doc[seen]]).astype(np.int64),
-                    )
-                )
+            start, count, shift, group = start[met], count[met], (at - start)[met], group[met].astype(np.int64)
+            owner = ids[np.searchsorted(begins, start, side="right") - 1]
+            key = key_of(hashed, start, count, shift)
+            once, _ = smallest_owner(key, owner)
+            held.append((text[stretches(start[once], count[once] + LENGTH - 1)], key[once], owner[once], group[once], count[once], shift[once]))
+        if not held:
+            return pa.Table.from_batches([rows([], [])])
+        text, key, owner, group, count, shift = map(np.concatenate, zip(*held))
+        sizes = count + LENGTH - 1
+        begins = np.cumsum(sizes) - sizes
+        once, _ = smallest_owner(key, owner)
+        once = once[np.argsort(owner[once], kind="stable")]
+        home, parts, data = np.array([table["part"][0].as_py()]), [], []
+        for mine in split_by(group[once]):
+            mine = once[mine]
+            parts.append(int(group[mine[0]]))
+            data.append(pack(text[stretches(begins[mine], sizes[mine])], count[mine].astype(np.uint8), shift[mine].astype(np.uint8), np.diff(owner[mine], prepend=0), home))
         return pa.Table.from_batches([rows(parts, data)])
 
     return run
@@ -243,61 +246,66 @@ def earliest(text: np.ndarray, count: np.ndarray, shift: np.ndarray, first_doc:
     return least, firsts
 
 
-def find_repeats(groups: int):
-    """Stretches of documents that repeat a smaller one, from all pieces of one
-    group, packed for the group that their document is dealt to."""
-
-    def run(table: pa.Table) -> pa.Table:
-        texts, counts, shifts, pieces, docs, places, before = [], [], [], [], [], [], 0
-        for data in table["data"].to_pylist():
-            text, count, shift, piece, step, place = unpack(data, "u1", "u1", "u1", "i4", "i8", "i8")
-            texts.append(text)
-            counts.append(count)
-            shifts.append(shift)
-            pieces.append(piece + np.int64(before))
-            docs.append(np.cumsum(step))
-            places.append(place)
-            before += len(count)
-        text, count, shift, piece, doc, place = map(np.concatenate, (texts, counts, shifts, pieces, docs, places))
-        first_doc = np.full(len(count), np.iinfo(np.int64).max)
-        np.minimum.at(first_doc, piece, doc)
-        begins = np.cumsum(count.astype(np.int64) + LENGTH - 1) - (count.astype(np.int64) + LENGTH - 1)
-        whole = PrefixHash(text).of(begins, begins + count + LENGTH - 1) + shift.astype(np.uint64)  # equal pieces of several parts become one
-        _, chosen, same = np.unique(whole, return_index=True, return_inverse=True)
-        joined = np.full(len(chosen), np.iinfo(np.int64).max)
-        np.minimum.at(joined, same, first_doc)
-        sizes = count[chosen].astype(np.int64) + LENGTH - 1
-        least, firsts = earliest(text[stretches(begins[chosen], sizes)], count[chosen], shift[chosen], joined)
-        piece = same[piece]
-        count = count[chosen].astype(np.int64)
-        some = np.flatnonzero(np.minimum.reduceat(least, firsts)[piece] < doc)  # occurrences with a string to remove
-        string = stretches(firsts[piece[some]], count[piece[some]])
-        owner = np.repeat(doc[some], count[piece[some]])
-        start = stretches(place[some], count[piece[some]])
-        gone = least[string] < owner
-        owner, start = owner[gone], start[gone]
-        first = np.ones(len(owner), bool)
-        first[1:] = (np.diff(owner) != 0) | (np.diff(start) != 1)
-        heads = np.flatnonzero(first)
-        owner, start, size = owner[heads], start[heads], np.diff(np.append(heads, len(start))) + LENGTH - 1
-        order = np.lexsort((start, owner))
-        owner, start, size = owner[order], start[order], size[order]
-        part = owner % groups
-        parts, data = [], []
-        for mine in split_by(part):
-            parts.append(int(part[mine[0]]))
-            data.append(pack(np.diff(owner[mine], prepend=0), start[mine], size[mine].astype(np.int32)))
-        return pa.Table.from_batches([rows(parts, data)])
-
-    return run
+def find_repeats(table: pa.Table) -> pa.Table:
+    """For each group of documents, which strings of its pieces a smaller
+    document than its own smallest one has: the pieces' keys, and a bit for
+    each string."""
+    texts, counts, shifts, owners, homes = [], [], [], [], []
+    for data in table["data"].to_pylist():
+        text, count, shift, step, home = unpack(data, "u1", "u1", "u1", "i8", "i8")
+        texts.append(text)
+        counts.append(count)
+        shifts.append(shift)
+        owners.append(np.cumsum(step))
+        homes.append(np.repeat(home, len(count)))
+    text, count, shift, owner, home = map(np.concatenate, (texts, counts, shifts, owners, homes))
+    many = count.astype(np.int64)
+    sizes = many + LENGTH - 1
+    begins = np.cumsum(sizes) - sizes
+    key = key_of(PrefixHash(text), begins, many, shift)
+    once, number = smallest_owner(key, owner)
+    least, firsts = earliest(text[stretches(begins[once], sizes[once])], count[once], shift[once], owner[once])
+    gone = least[stretches(firsts[number], many)] < np.repeat(owner, many)
+    bits = np.bitwise_or.reduceat(gone.astype(np.uint32) << stretches(np.zeros_like(many), many).astype(np.uint32), np.cumsum(many) - many)
+    some = np.flatnonzero(bits)
+    found = [some[mine] for mine in split_by(home[some])]
+    return pa.Table.from_batches([rows([int(home[m[0]]) for m in found], [pack(key[m], bits[m]) for m in found])])
+
+
+def repeated(texts: pa.Table, found: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Stretches of a group's texts that repeat a smaller document: owner,
+    start and size, by owner.  Of equal pieces here all but the smallest
+    document's go; what other groups have was ``found`` for that one."""
+    held = []
+    for text, ids, begins, offsets in parts_of(texts):
+        hashed, start, count, at, _ = strings_of(text, begins)
+        doc = np.searchsorted(begins, start, side="right") - 1
+        held.append((key_of(hashed, start, count, at - start), ids[doc], start - begins[doc] + offsets[doc], count))
+    if not held:
+        return (np.empty(0, np.int64),) * 3
+    key, owner, place, count = map(np.concatenate, zip(*held))
+    once, number = smallest_owner(key, owner)
+    bits = np.zeros(len(once), np.uint32)
+    for data in found["data"].to_pylist():
+        theirs, gone = unpack(data, "u8", "u4")
+        bits[np.searchsorted(key[once], theirs)] = gone
+    bits = np.where(owner > owner[once][number], np.uint32(0xFFFFFFFF), bits[number])
+    some = np.flatnonzero(bits)
+    count = count[some]
+    string = stretches(np.zeros_like(count), count)
+    gone = (np.repeat(bits[some], count) >> string.astype(np.uint32)) & np.uint32(1) > 0
+    owner, start = np.repeat(owner[some], count)[gone], (np.repeat(place[some], count) + string)[gone]
+    first = np.ones(len(owner), bool)
+    first[1:] = (np.diff(owner) != 0) | (np.diff(start) != 1)
+    heads = np.flatnonzero(first)
+    size = np.diff(np.append(heads, len(start))) + LENGTH - 1
+    order = np.argsort(owner[heads], kind="stable")
+    return owner[heads][order], start[heads][order], size[order]
 
 
-def cut(texts: pa.Table, spans: pa.Table) -> pa.Table:
-    """Each text of a group without the stretches that were found for it."""
-    found = [unpack(data, "i8", "i8", "i4") for data in spans["data"].to_pylist()]
-    owner, start, size = (np.concatenate(c) for c in zip(*((np.cumsum(o), s, n) for o, s, n in found))) if found else (np.empty(0, np.int64),) * 3
-    order = np.argsort(owner, kind="stable")
-    owner, start, size = owner[order], start[order], size[order].astype(np.int64)
+def cut(texts: pa.Table, found: pa.Table) -> pa.Table:
+    """Each text of a group without the stretches that repeat."""
+    owner, start, size = repeated(texts, found)
     out: dict[str, list] = {n: [] for n in ("doc_id", "n_bytes", "n_removed", "n_spans", "kept")}
     for data in texts["data"].to_pylist():
         ids, sizes, text = unpack(data, "i8", "i8", "u1")
@@ -332,6 +340,6 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     listed = dealt.applyInArrow(list_anchors(groups), PACKED).groupBy("part")
     shared = listed.applyInArrow(find_shared, PACKED).groupBy("part")
     strings = dealt.cogroup(shared).applyInArrow(deal_strings(groups), PACKED).groupBy("part")
-    spans = strings.applyInArrow(find_repeats(groups), PACKED).groupBy("part")
+    spans = strings.applyInArrow(find_repeats, PACKED).groupBy("part")
     found = dealt.cogroup(spans).applyInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return found.withColumn("doc_id", F.nullif("doc_id", last))

@@ -336,6 +336,22 @@ def test_repeated_passages_match_brute_force(spark, monkeypatch):
     for i, expected in enumerate(without_repeats_by_brute_force(texts)):
         assert (found[i].n_bytes, found[i].n_removed, found[i].n_spans, bytes(found[i].kept)) == expected, i
     assert repeats.without_repeats(documents(spark, texts).limit(0)).count() == 0
+    monkeypatch.setattr(repeats, "GROUP", 3000)  # several groups
+    apart = {r.doc_id: r for r in repeats.without_repeats(documents(spark, texts)).collect()}
+    assert apart == found
+
+
+def test_a_passage_is_sent_once_however_many_documents_hold_it():
+    passage = np.frombuffer(words(25, 60).encode(), np.uint8)
+
+    def sent(copies: int) -> int:
+        texts = repeats.pack(np.arange(copies), np.full(copies, len(passage)), np.tile(passage, copies))
+        table = repeats.pa.Table.from_batches([repeats.rows([0], [texts])])
+        shared = repeats.find_shared(repeats.list_anchors(1)(table))
+        found = repeats.deal_strings(1)(table, shared)["data"].to_pylist()
+        return sum(len(c) for data in found for c in repeats.unpack(data, "u1", "u1", "u1", "i8", "i8"))
+
+    assert sent(2) == sent(5000) > 0
 
 
 def test_suffixes_are_sorted_and_equal_ones_marked():
