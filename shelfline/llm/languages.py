@@ -92,6 +92,7 @@ class Model:
     languages: list[str]
     slots: np.ndarray
     scripts: np.ndarray
+    unused: np.ndarray  # of each script, whether no language is written in it
     known: dict[str, int] = field(default_factory=dict)
     scores: np.ndarray | None = None
 
@@ -149,8 +150,9 @@ def learn(docs: DataFrame, sample: int = SAMPLE) -> Model:
         counts[slot, languages.index(lang)] = n
     slots, scripts = counts[:SLOTS] + 0.1, counts[SLOTS:]
     rare = scripts < 0.001 * np.maximum(1, scripts.sum(axis=0))
-    rare[rare.all(axis=1)] = False  # a script that no language is written in excludes none
-    return Model(languages, np.log(slots / slots.sum(axis=0)).astype(np.float32), np.where(rare, FOREIGN, 0.0).astype(np.float32))
+    unused = rare.all(axis=1)
+    rare[unused] = False  # a script that no language is written in excludes none
+    return Model(languages, np.log(slots / slots.sum(axis=0)).astype(np.float32), np.where(rare, FOREIGN, 0.0).astype(np.float32), unused)
 
 
 def stays(scores: np.ndarray, switch: float) -> int | None:
@@ -218,15 +220,26 @@ def identify(docs: DataFrame, model: Model, switch: float = SWITCH) -> DataFrame
     return map_rows(docs.select(F.col("doc_id").cast("long"), "text"), convert, "doc_id long, lang_pred string, score double")
 
 
+def is_readable(text: str | None, model: Model) -> bool:
+    """Whether a text has letters, at least half of them in words of scripts
+    that languages of ``model`` are written in."""
+    sizes = [0, 0]
+    for word in letters(text) if model.languages else ():
+        sizes[bool(model.unused[script(word)])] += len(word)
+    return sizes[0] >= max(1, sizes[1])
+
+
 def drop_unknown(docs: DataFrame, model: Model, switch: float = SWITCH) -> DataFrame:
-    """The rows of ``docs`` whose text is in a language of ``model``, with all
-    their columns.  Each row is judged by itself where it lies, so rows that
-    share a ``doc_id`` don't affect each other and nothing is shuffled."""
+    """The rows of ``docs`` whose text gets a language of ``model`` and is in
+    its languages' scripts, with all their columns.  A language that wasn't
+    learned but shares a script with a learned one stays.  Each row is judged
+    by itself where it lies, so rows that share a ``doc_id`` don't affect each
+    other and nothing is shuffled."""
     at = docs.columns.index("text")
 
     def run(batches):
         for batch in batches:
-            yield batch.filter(pa.array([main_language(t.as_py(), model, switch)[0] != UNKNOWN for t in batch.column(at)], pa.bool_()))
+            yield batch.filter(pa.array([main_language(t.as_py(), model, switch)[0] != UNKNOWN and is_readable(t.as_py(), model) for t in batch.column(at)], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 
