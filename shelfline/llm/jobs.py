@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm import languages, mixing, packing, repeats, secrets, simhash, tokens, urls, vectors
+from shelfline.llm import alignment, languages, mixing, packing, repeats, secrets, simhash, tokens, urls, vectors
 from shelfline.sources.tables import read_table
 
 #: Sites of the crawl: which parts of which domains are wanted.
@@ -78,3 +78,11 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 def token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds 1024 tokens."""
     return tokens.count_tokens(read_table(spark, tables, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def token_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in each
+    document, with a digest of the stretches that both end together."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    found = alignment.align_documents(read_table(spark, tables, "documents"), *files)
+    return found.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups")
