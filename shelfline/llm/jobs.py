@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm import alignment, languages, mixing, packing, repeats, secrets, simhash, tokens, urls, vectors
+from shelfline.llm import alignment, articles, languages, mixing, packing, repeats, secrets, simhash, tokens, urls, vectors
 from shelfline.sources.tables import read_table
 
 #: Sites of the crawl: which parts of which domains are wanted.
@@ -86,3 +86,8 @@ def token_alignment(spark: SparkSession, tables: str) -> DataFrame:
     files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
     found = alignment.align_documents(read_table(spark, tables, "documents"), *files)
     return found.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups")
+
+
+def page_articles(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of each crawled page."""
+    return articles.extract_articles(read_table(spark, tables, "pages"))
