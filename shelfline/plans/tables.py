@@ -18,9 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.functions.keys import decode_path, strip_scheme
 from shelfline.schema import CELL_COLUMNS
-from shelfline.sources.deliveries import folders, root_path
+from shelfline.sources.deliveries import folders, key_below
 
 FILE_COLUMNS = CELL_COLUMNS + ("file",)
 
@@ -33,9 +32,10 @@ WRITE_OPTIONS = {
 }
 
 # Reading keeps an empty quoted cell ("") as empty text and an empty
-# unquoted cell as null (the writer emits nulls as nothing).
+# unquoted cell as null (the writer emits nulls as nothing), and line breaks
+# inside quotes as part of the cell.
 NULL_MARKER = "\u0000"
-READ_OPTIONS = dict(WRITE_OPTIONS, mode="PERMISSIVE", nullValue=NULL_MARKER)
+READ_OPTIONS = dict(WRITE_OPTIONS, mode="PERMISSIVE", nullValue=NULL_MARKER, multiLine="true")
 
 
 def quote_ident(name: str) -> str:
@@ -177,7 +177,4 @@ def rebuild_table(spark: SparkSession, database: str, table: str, location: str,
 
 def raw_table_lines(spark: SparkSession, qualified: str, landing_root: str) -> DataFrame:
     """Rows of a raw landing table with the key of the file each came from."""
-    prefix = root_path(landing_root) + "/"
-    path = decode_path(strip_scheme(F.col("_metadata.file_path")))
-    key = F.when(path.startswith(prefix), path.substr(len(prefix) + 1, 1 << 30)).otherwise(path)
-    return spark.table(qualified).select(key.alias("source_key"), *CELL_COLUMNS)
+    return spark.table(qualified).select(key_below(landing_root, F.col("_metadata.file_path")).alias("source_key"), *CELL_COLUMNS)

@@ -39,6 +39,8 @@ CSV_OPTIONS = {
     "columnPruning": "false",
     "enforceSchema": "false",
     "mode": "PERMISSIVE",
+    # Cells may hold line breaks; a file is then read by one task.
+    "multiLine": "true",
     "columnNameOfCorruptRecord": CORRUPT,
     "quote": '"',
     "escape": '"',
@@ -66,11 +68,20 @@ def field_count(line: F.Column) -> F.Column:
     return (F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1).cast("int")
 
 
+def key_below(root: str, file_path: F.Column) -> F.Column:
+    """A file's path relative to ``root``, from the URI that Spark reports."""
+    prefix = root_path(root) + "/"
+    path = decode_path(strip_scheme(file_path))
+    return F.when(path.startswith(prefix), path.substr(len(prefix) + 1, 1 << 30)).otherwise(path)
+
+
+def delivery_paths(root: str, days: list[str] | None) -> list[str]:
+    """What to read: ``root``, or only the folders of ``days`` below it."""
+    return [root] if days is None else [f"{root.rstrip('/')}/{d}" for d in days]
+
+
 def to_lines(raw: DataFrame, root: str) -> DataFrame:
     """Landed lines from a raw delivery read that carries ``_metadata``."""
-    prefix = root_path(root) + "/"
-    path = decode_path(strip_scheme(F.col("_metadata.file_path")))
-    key = F.when(path.startswith(prefix), path.substr(len(prefix) + 1, 1 << 30)).otherwise(path)
     # Spark refuses a CSV scan whose only column is the corrupt record, so the
     # count also reads the first cell (appending its empty prefix changes
     # nothing); a query using only n_fields then still scans a data column.
@@ -79,7 +90,7 @@ def to_lines(raw: DataFrame, root: str) -> DataFrame:
         field_count(F.concat(F.col(CORRUPT), anchor))
     )
     return raw.select(
-        key.alias("source_key"),
+        key_below(root, F.col("_metadata.file_path")).alias("source_key"),
         *[F.col(f"`{h}`").alias(c) for h, c in zip(DELIVERY_HEADER, CELL_COLUMNS)],
         n_fields.alias("n_fields"),
     )
@@ -92,9 +103,9 @@ def read_deliveries(
     n_fields).  Only names matching ``suffix_glob`` are read (case-sensitive).
 
     ``days`` limits the read to those day folders, so only they are listed."""
-    if days is not None and not days:
+    paths = delivery_paths(root, days)
+    if not paths:
         return spark.createDataFrame([], LINES_SCHEMA)
-    paths = [root] if days is None else [f"{root.rstrip('/')}/{d}" for d in days]
     raw = (
         spark.read.schema(DELIVERY_SCHEMA)
         .options(**CSV_OPTIONS)
