@@ -33,6 +33,7 @@ MISSING = "missing"
 UNPARSEABLE = "unparseable"
 OUT_OF_RANGE = "out_of_range"
 PRECISION = "precision"
+REASONS = (MISSING, UNPARSEABLE, OUT_OF_RANGE, PRECISION)
 
 FALLBACK_ACTIONS = {"use_default": "defaulted", "do_not_replace": "kept", "quarantine": "quarantined"}
 QUARANTINING_REASONS = (MISSING, UNPARSEABLE, OUT_OF_RANGE)
@@ -381,19 +382,16 @@ def rule_report(findings_rows: DataFrame, keys: Iterable[str] = ("day", "file"))
     )
 
 
-def finding_counts(checked: DataFrame, keys: Iterable[str]) -> DataFrame:
-    """``cells`` of each field and reason found per group, and all ``rows`` of
-    the group, in one pass: every row adds an entry without a field, and the
-    count of those entries is the group's number of rows."""
-    from pyspark.sql import Window
-
-    keys, none = list(keys), F.lit(None).cast("string")
-    every = F.array(F.struct(none.alias("field"), none.alias("reason")))
-    found = F.transform("findings", lambda f: F.struct(f["field"].alias("field"), f["reason"].alias("reason")))
-    entries = checked.select(*keys, F.explode_outer(F.concat(every, found)).alias("f"))
-    cells = entries.groupBy(*keys, F.col("f.field").alias("field"), F.col("f.reason").alias("reason")).agg(F.count(F.lit(1)).alias("cells"))
-    rows = F.max(F.when(F.col("field").isNull(), F.col("cells"))).over(Window.partitionBy(*keys))
-    return cells.withColumn("rows", rows).where(F.col("field").isNotNull())
+def finding_counts(rows: DataFrame, rules: RuleSet, as_of, keys: Iterable[str]) -> DataFrame:
+    """``cells`` of each field and reason found per group, and all ``rows`` of the
+    group.  Each finding is a conditional count of one aggregation; only the few
+    result rows are unfolded."""
+    keys, prefix = list(keys), "__c_"
+    found = [(r.field, reason, f"{r.field}_{reason}") for r in rules.rules for reason in REASONS]
+    counts = [F.count_if(F.col(f"{prefix}{field}_reason") == reason).alias(name) for field, reason, name in found]
+    groups = rules.with_outcomes(rows, as_of, prefix).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), *counts)
+    cells = F.array(*[F.struct(F.lit(field).alias("field"), F.lit(reason).alias("reason"), F.col(name).alias("cells")) for field, reason, name in found])
+    return groups.select(*keys, "rows", F.inline(cells)).where("cells > 0").select(*keys, "field", "reason", "cells", "rows")
 
 
 def number_rule_table(lines: DataFrame, rule: NumberRule, columns: Iterable[str]) -> DataFrame:
@@ -481,6 +479,65 @@ def rule_problems(rules_table: DataFrame) -> DataFrame:
     )
 
 
+def rule_parameters(rules_table: DataFrame) -> tuple[DataFrame, list]:
+    """Valid rule sets as data: ``rule_set`` and, for each column that any set
+    checks, the parameters of its rule (``rule_<column>``, null without one).
+
+    Also returns the distinct ``(column, rule_type, decimal_places, date_format)``
+    in use, which expressions need as constants; a configuration has few."""
+    bad = rule_problems(rules_table).select("rule_set").distinct()
+    columns = F.create_map(*[F.lit(x) for pair in HEADER_TO_COLUMN.items() for x in pair])
+    column = F.try_element_at(columns, F.regexp_replace("field", r"^\s+|\s+$", ""))
+    valid = rules_table.join(bad, "rule_set", "left_anti").select("rule_set", column.alias("column"), "rule_type", "params")
+    shapes = valid.select("column", "rule_type", "params.decimal_places", "params.date_format").distinct().collect()
+    checked = [c for c in CELL_COLUMNS if c in {s["column"] for s in shapes}]
+    rules = [F.first(F.when(F.col("column") == c, F.col("params")), ignorenulls=True).alias(f"rule_{c}") for c in checked]
+    return valid.groupBy("rule_set").agg(*(rules or [F.count(F.lit(1)).alias("rules")])), shapes
+
+
+def parameter_stages(column: str, shapes: list, tmp: str, as_of) -> list[dict[str, Column]]:
+    """The checks of ``NumberRule`` and ``DateRule`` on one cell, with the row's own
+    parameters in ``rule_<column>``; a row without a rule there has no reason."""
+    rule, cell = F.col(f"rule_{column}"), F.col(column)
+    shapes = [s for s in shapes if s["column"] == column]
+    places = sorted({s["decimal_places"] for s in shapes if s["rule_type"] == "Number"})
+    formats = sorted({s["date_format"] for s in shapes if s["rule_type"] == "Date"})
+    t, x, rounded, date, reason = (F.col(f"{tmp}_{name}") for name in ("t", "x", "rounded", "date", "reason"))
+    fixed = F.coalesce(rule["fix_decimal_places"], F.lit(True))
+    by_places = by_format = F.when(F.lit(False), F.lit(None))
+    for n in places:
+        by_places = by_places.when(rule["decimal_places"] == n, F.bround(x, n).cast(_PARSE_TYPE))
+    for f in formats:
+        by_format = by_format.when(rule["date_format"] == f, DateFormat(f).parse(cell))
+    compared = F.when(fixed, rounded).otherwise(x)
+    number_fits = compared.between(rule["minimum_value"].cast(_PARSE_TYPE), rule["maximum_value"].cast(_PARSE_TYPE))
+    number = F.when(~F.col(f"{tmp}_num"), UNPARSEABLE).when(x.isNull() | ~number_fits, OUT_OF_RANGE).when(rounded != x, PRECISION)
+    date_fits = F.datediff(date, F.lit(as_date(as_of))).between(rule["range_minimum"], rule["range_maximum"])
+    dated = F.when(date.isNull(), UNPARSEABLE).when(~date_fits, OUT_OF_RANGE)
+    fallbacks = F.create_map(*[F.lit(v) for pair in FALLBACK_ACTIONS.items() for v in pair])
+    is_date = rule["date_format"].isNotNull()
+    return [
+        {f"{tmp}_t": _trimmed(cell)},
+        {f"{tmp}_num": t.rlike(NUMBER_PATTERN), f"{tmp}_x": t.try_cast(_PARSE_TYPE), f"{tmp}_date": by_format.cast("date")},
+        {f"{tmp}_rounded": by_places.cast(_PARSE_TYPE)},
+        {f"{tmp}_reason": F.when(rule.isNull(), None).when(cell.isNull() | (t == ""), MISSING).when(is_date, dated).otherwise(number)},
+        {f"{tmp}_action": F.when((reason == PRECISION) & fixed, "rounded").when(reason.isNotNull(), fallbacks[rule["fallback_mode"]])},
+    ]
+
+
+def with_own_findings(rows: DataFrame, rules_table: DataFrame, as_of) -> DataFrame:
+    """``rows`` plus ``findings`` of the rule set that each row names in
+    ``rule_set``; rows whose set has a problem or no rule are left out.
+
+    The parameters are joined as columns, so each cell is parsed and checked once,
+    however many sets there are."""
+    parameters, shapes = rule_parameters(rules_table)
+    checked = [c.removeprefix("rule_") for c in parameters.columns if c.startswith("rule_") and c != "rule_set"]
+    found = staged(rows.join(parameters, "rule_set"), [parameter_stages(c, shapes, f"__w_{c}", as_of) for c in checked])
+    entries = [(c, F.col(f"__w_{c}_reason"), F.col(f"__w_{c}_action")) for c in checked]
+    return found.select(*rows.columns, findings_array(entries).alias("findings"))
+
+
 def rule_sets_from_table(rules_table: DataFrame) -> dict[str, RuleSet]:
     """Valid rule sets of a rules table, keyed by name.
 

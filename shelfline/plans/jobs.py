@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators import deliveries as dlv
+from shelfline.operators import history as hist
 from shelfline.operators import inventory as inv
 from shelfline.operators import listings as lst
 from shelfline.operators import manifest as mf
 from shelfline.operators import prices as pr
+from shelfline.operators import resends as rs
 from shelfline.operators import rules as rl
 from shelfline.operators import targets as tg
 from shelfline.plans import quarantine as qr
-from shelfline.schema import CELL_COLUMNS
+from shelfline.schema import CELL_COLUMNS, WELL_FORMED_FIELDS
 from shelfline.session import materialize, new_run_folder
 from shelfline.sources import raw_files as rf
 from shelfline.sources.tables import read_lines, read_table
@@ -149,7 +151,7 @@ def finding_trend(spark, tables_dir, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBA
 
 def _finding_counts(spark, tables_dir, keys, as_of, lookback_days):
     rows = dlv.eligible_lines(read_lines(spark, tables_dir), as_of, lookback_days).select(*CELL_COLUMNS, "day")
-    return rl.finding_counts(rl.apply_rules(rows, rl.feed_rule_set(), as_of), keys)
+    return rl.finding_counts(rows, rl.feed_rule_set(), as_of, keys)
 
 
 def rule_set_trial(spark, tables_dir, brand=FEED_BRAND, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS):
@@ -249,6 +251,49 @@ def brand_price_index(spark, tables_dir, as_of=FEED_AS_OF, lookback_days=FEED_LO
     return pr.brand_price_index(dlv.eligible_lines(read_lines(spark, tables_dir), as_of, lookback_days))
 
 
+def price_history(spark, tables_dir, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS):
+    """Periods of unchanged price of each product, to look up the price of any day."""
+    return hist.price_history(dlv.eligible_lines(read_lines(spark, tables_dir), as_of, lookback_days))
+
+
+def offers_vs_last_price(spark, tables_dir, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS):
+    """Offers of the raw deliveries beside the last price known for the product
+    before them, to catch bargains and pricing mistakes.  Deliveries that can't be
+    read, or have a line of the wrong width, are left out."""
+    lines = materialize(rf.read_raw_files(read_table(spark, tables_dir, "delivery_files"), as_of, lookback_days), "raw-lines")
+    refused = lines.where(F.col("n_fields") != WELL_FORMED_FIELDS).select("source_key").distinct()
+    # The line that stands for a file has no cells, so it is no offer.
+    offered = hist.offers(dlv.eligible_lines(lines.join(refused, "source_key", "left_anti"), as_of, lookback_days))
+    return hist.with_last_price(offered, hist.offers(dlv.eligible_lines(read_lines(spark, tables_dir), as_of, lookback_days)))
+
+
+def feed_price_shift(spark, tables_dir, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS):
+    """How far each feed's prices moved from month to month, to notice feeds that
+    change their currency, unit or assortment."""
+    return hist.feed_price_shift(dlv.eligible_lines(read_lines(spark, tables_dir), as_of, lookback_days))
+
+
+def changed_resends(spark, tables_dir, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS):
+    """Deliveries that were sent again with some rows changed, added or dropped."""
+    return rs.changed_resends(dlv.eligible_lines(read_lines(spark, tables_dir), as_of, lookback_days))
+
+
+def brand_misspellings(spark, tables_dir):
+    """Brand names that are one or two typing errors apart, whose listings an exact
+    brand filter may lose."""
+    return rs.brand_misspellings(read_lines(spark, tables_dir))
+
+
+def rolling_unique_rows(spark, tables_dir, as_of=FEED_AS_OF, lookback_days=FEED_LOOKBACK_DAYS, days=30, sketches=None):
+    """Estimated distinct rows of each brand in the 30 days up to each delivery day.
+    The daily sketches are stored, in ``sketches`` or a fresh folder, and the spans
+    are read from there."""
+    sketches = sketches or new_run_folder(spark, "row-sketches")
+    daily = rs.daily_row_sketches(dlv.eligible_lines(read_lines(spark, tables_dir), as_of, lookback_days))
+    daily.write.mode("overwrite").parquet(sketches)
+    return rs.rolling_unique_rows(spark.read.schema(daily.schema).parquet(sketches), days)
+
+
 # --- many targets ------------------------------------------------------------
 
 
@@ -262,12 +307,10 @@ def apply_rule_sets(spark, tables_dir, as_of=FEED_AS_OF):
     per target, file, field and reason.  Targets whose set is invalid or
     empty are left out."""
     rules_table = read_table(spark, tables_dir, "quality_rules")
-    rule_sets = rl.rule_sets_from_table(rules_table)
-    targets = read_table(spark, tables_dir, "ingest_targets").where(F.col("rule_set").isin(*rule_sets.keys()))
+    targets = read_table(spark, tables_dir, "ingest_targets")
     rows = tg.target_published_rows(read_lines(spark, tables_dir), targets, as_of)
-    set_of = tg.windowed_targets(targets, as_of)[0].select("target_id", "rule_set")
-    tagged = rows.join(set_of, "target_id").select("target_id", "rule_set", "day", "file", *CELL_COLUMNS)
-    checked = tg.with_findings_by_rule_set(tagged, rule_sets, as_of)
+    tagged = rows.join(targets.select("target_id", "rule_set"), "target_id").select("target_id", "rule_set", "day", "file", *CELL_COLUMNS)
+    checked = rl.with_own_findings(tagged, rules_table, as_of)
     return rl.rule_report(checked.select("target_id", "day", "file", "findings"), ("target_id", "day", "file"))
 
 

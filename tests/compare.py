@@ -18,6 +18,8 @@ TABLES = (
     "ingest_targets",
     "quality_rules",
     "catalog_partitions",
+    "delivery_files",
+    "delivery_index",
 )
 
 
