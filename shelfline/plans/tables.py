@@ -80,28 +80,30 @@ def create_day_table(
     table: str,
     location: str,
     columns: dict[str, str] | None = None,
+    by_batch: bool = False,
 ) -> str:
     """Create, if absent, an external CSV table over a day-partitioned
-    dataset.  ``columns`` maps names to SQL types in file order (default:
+    dataset, whose days a stream may divide by ``batch``.  ``columns`` maps names to SQL types in file order (default:
     the eight cells and ``file``, all strings).  Returns the qualified name."""
     columns = columns or {c: "string" for c in FILE_COLUMNS}
     name = f"{quote_ident(database)}.{quote_ident(table)}"
     cols = ", ".join(f"{quote_ident(c)} {t}" for c, t in columns.items())
     opts = ", ".join(f"{quote_text(k)} {quote_text(v)}" for k, v in READ_OPTIONS.items())
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({cols}, day string) USING csv OPTIONS ({opts}) "
-        f"PARTITIONED BY (day) LOCATION {quote_text(location)}"
+        f"CREATE TABLE IF NOT EXISTS {name} ({cols}, day string{', batch bigint' if by_batch else ''}) USING csv OPTIONS ({opts}) "
+        f"PARTITIONED BY (day{', batch' if by_batch else ''}) LOCATION {quote_text(location)}"
     )
     return name
 
 
-def register_days(spark: SparkSession, table: str, location: str, days: list[str], batch: int = 500) -> None:
-    """Add the partitions of ``days`` that are not registered yet, several
-    per statement."""
+def register_days(spark: SparkSession, table: str, location: str, days: list[str], at_once: int = 500, batch: int | None = None) -> None:
+    """Add the partitions of ``days`` (of a stream's ``batch``, where days are
+    divided so) that are not registered yet, several per statement."""
     base = location.rstrip("/")
-    for i in range(0, len(days), batch):
+    spec, folder = ("", "") if batch is None else (f", batch={batch}", f"/batch={batch}")
+    for i in range(0, len(days), at_once):
         specs = " ".join(
-            f"PARTITION (day={quote_text(d)}) LOCATION {quote_text(f'{base}/day={d}')}" for d in days[i : i + batch]
+            f"PARTITION (day={quote_text(d)}{spec}) LOCATION {quote_text(f'{base}/day={d}{folder}')}" for d in days[i : i + at_once]
         )
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
 

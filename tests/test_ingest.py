@@ -202,6 +202,26 @@ def test_stream_matches_batch_and_resumes(spark, landing, scratch):
     assert sorted(map(tuple, prof.collect())) == sorted(map(tuple, dlv.delivery_profile(lines, "Acme", AS_OF).collect()))
 
 
+def test_stream_replays_a_batch_and_adds_late_files_once(spark, landing, scratch):
+    """A stop between writing a batch and noting it makes the stream repeat the batch."""
+    tb.create_database(spark, "t_replay", os.path.join(scratch, "db"))
+    root, out = os.path.join(scratch, "stream", "Acme-data"), os.path.join(scratch, "split")
+    name = tb.create_day_table(spark, "t_replay", "acme", root, by_batch=True)
+    publish = st.brand_ingest_sink(spark, root, name, "Acme", AS_OF, 2500, f"{root}/_rejected")
+    split = st.quarantine_sink(f"{out}/clean", f"{out}/quarantine", f"{out}/routed", "Acme", AS_OF, 2500)
+    lines = read_deliveries(spark, landing)
+    late = F.col("source_key") == "20240116/sub/b.csv"
+    for batch_id, batch in ((0, lines.where(~late)), (1, lines.where(late)), (1, lines.where(late))):
+        publish(batch, batch_id)
+        split(batch, batch_id)
+    expected = sorted(tuple(r) for r in dlv.published_rows(lines, "Acme", AS_OF).select(*CELL_COLUMNS, "day", "file").collect())
+    assert published(spark, name) == expected
+    routed = spark.read.schema("day string, file string, " + ", ".join(f"{c} string" for c in CELL_COLUMNS)).parquet(f"{out}/routed")
+    assert sorted(tuple(r) for r in routed.select(*CELL_COLUMNS, "day", "file").collect()) == expected
+    assert spark.read.parquet(f"{out}/quarantine").count() + tb.read_by_day(spark, f"{out}/clean").count() == len(expected)
+    assert {r.source_key for r in st.read_batches(spark, f"{root}/_rejected").collect()} == {f"2024011{d}/a.csv" for d in (7, 8, 9)}
+
+
 def test_quarantine_split_is_a_partition_of_the_input(spark, landing, scratch):
     lines = read_deliveries(spark, landing)
     rows = dlv.published_rows(lines, "Acme", AS_OF)
