@@ -9,6 +9,7 @@ better result than the best one known.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from math import ceil
 
@@ -22,9 +23,7 @@ from shelfline.session import materialize
 
 #: Pieces that one task packs.  A task leaves about one sequence partly empty.
 PIECES = 4096
-#: Fillings tried for the space beside a piece.
-TRIES = 8
-#: Branches followed beyond one for each piece before the best result so far is taken.
+#: Branches followed beyond one for each piece before the best result so far is taken; the search's only limit.
 EFFORT = 1000
 
 PIECE = "doc_id long, piece int, start long, length long, ids binary"
@@ -51,33 +50,51 @@ class Stock:
             self.total -= sign * n
 
 
-def fillings(space: int, stock: Stock, tries: int) -> Iterator[tuple[int, ...]]:
-    """Undominated fillings of ``space``, the one with the least waste last
-    found first: each is the best so far, ending with a perfect fit.  A
-    filling to which a left piece could be added is dominated."""
-    best, found, chosen = space + 1, [], []
-
-    def search(left: int, most: int) -> None:
-        nonlocal best, tries
-        n = stock.largest(min(left, most))
-        if not n:
-            tries -= 1
-            if left < best and not stock.largest(left):
-                best = left
-                found.append(tuple(chosen))
-            return
-        for copies in range(min(stock.count[n], left // n), -1, -1):
-            if not best or tries <= 0:
+def fillings(space: int, stock: Stock) -> Iterator[tuple[int, ...]]:
+    """Every undominated filling of ``space``, those with the least waste first.
+
+    A filling to which a left piece could be added is dominated, so one that wastes
+    ``w`` holds all pieces up to ``w``.  The sums that pieces can reach are known
+    before each is chosen, so no choice leads nowhere."""
+    count = stock.count[: space + 1]
+    lengths = [n for n, c in enumerate(count) if c]
+
+    def sums_from(lengths: list[int]) -> list[int]:
+        """For each number of lengths, the sums they reach, as bits."""
+        sums = [1]
+        for n in lengths:
+            reached, left, step = sums[-1], count[n], 1
+            while left:
+                reached |= reached << n * min(step, left)
+                left, step = left - min(step, left), 2 * step
+            sums.append(reached & (2 << space) - 1)
+        return sums
+
+    def exact(left: int, most: int, lengths: list[int], sums: list[int]) -> Iterator[tuple[int, ...]]:
+        if not left:
+            yield ()
+        for k in range(bisect_right(lengths, left, 0, most), 0, -1):
+            if not sums[k] >> left & 1:
+                return
+            n = lengths[k - 1]
+            for copies in range(min(count[n], left // n), 0, -1):
+                if sums[k - 1] >> left - copies * n & 1:
+                    for more in exact(left - copies * n, k - 1, lengths, sums):
+                        yield (n,) * copies + more
+
+    def by_waste() -> Iterator[tuple[int, ...]]:
+        forced, larger, sums = (), lengths, sums_from(lengths)
+        for waste in range(space + 1):
+            if waste and count[waste]:
+                forced, larger = forced + (waste,) * count[waste], larger[1:]
+                sums = sums_from(larger)
+            need = space - waste - sum(forced)
+            if need < 0:
                 return
-            taken = [n] * copies
-            stock.take(taken)
-            chosen.extend(taken)
-            search(left - n * copies, n - 1)
-            del chosen[len(chosen) - copies :]
-            stock.take(taken, -1)
+            for chosen in exact(need, len(larger), larger, sums) if sums[-1] >> need & 1 else ():
+                yield chosen + forced
 
-    search(space, space)
-    yield from reversed(found)
+    return by_waste()
 
 
 def best_fit(lengths, size: int) -> list[tuple[int, ...]]:
@@ -96,7 +113,7 @@ def best_fit(lengths, size: int) -> list[tuple[int, ...]]:
     return [tuple(b) for b in bins]
 
 
-def complete(lengths: list[int], size: int, tries: int = TRIES, effort: int = EFFORT) -> list[tuple[int, ...]]:
+def complete(lengths: list[int], size: int, effort: int = EFFORT) -> list[tuple[int, ...]]:
     """Lengths (1 to ``size``) grouped into as few sequences as the search
     finds.  Best fit is the first incumbent; the search ends when the count
     meets the lower bound, when no branch is left, or after ``effort``
@@ -112,9 +129,9 @@ def complete(lengths: list[int], size: int, tries: int = TRIES, effort: int = EF
     def open_branch() -> None:
         first = stock.largest(size)
         stock.take([first])
-        options = [(first, *f) for f in fillings(size - first, stock, tries)]
+        options = fillings(size - first, stock)
         stock.take([first], -1)
-        branches.append(iter(options))
+        branches.append((first, *f) for f in options)
 
     if len(best) > least:
         open_branch()
@@ -136,6 +153,7 @@ def complete(lengths: list[int], size: int, tries: int = TRIES, effort: int = EF
             spare = (len(best) - 1) * size - sum(lengths)
             continue
         if waste + lost > spare:
+            branches[-1] = iter(())  # the fillings that follow waste as much or more
             continue
         stock.take(chosen)
         path.append(chosen)

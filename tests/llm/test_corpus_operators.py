@@ -5,10 +5,12 @@ texts, keys and addresses are made up for the tests."""
 from __future__ import annotations
 
 import base64
+import itertools
 import json
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -114,9 +116,25 @@ def test_bin_completion_is_optimal_on_small_cases():
     for seed in range(60):
         draw = random.Random(seed)
         lengths = [draw.randint(1, 20) for _ in range(draw.randint(1, 8))]
-        found = packing.complete(lengths, 20, tries=200)
+        found = packing.complete(lengths, 20)
         assert sorted(n for b in found for n in b) == sorted(lengths) and all(sum(b) <= 20 for b in found)
         assert len(found) == fewest(lengths, 20), lengths
+    # Best fit needs four sequences here.
+    assert len(packing.complete([17, 16, 11, 11, 10, 8, 6, 6, 4], 30)) == 3
+
+
+def test_fillings_are_all_undominated_ones_by_waste():
+    for seed in range(80):
+        draw = random.Random(seed)
+        space, lengths = draw.randint(1, 16), [draw.randint(1, 12) for _ in range(draw.randint(1, 8))]
+        expected = set()
+        for chosen in itertools.product((False, True), repeat=len(lengths)):
+            waste = space - sum(n for n, c in zip(lengths, chosen) if c)
+            if waste >= 0 and all(c or n > waste for n, c in zip(lengths, chosen)):
+                expected.add(tuple(sorted(n for n, c in zip(lengths, chosen) if c)))
+        found = list(packing.fillings(space, packing.Stock(lengths, 20)))
+        assert sorted(tuple(sorted(f)) for f in found) == sorted(expected)
+        assert [sum(f) for f in found] == sorted(map(sum, found), reverse=True)
 
 
 def test_packed_sequences_hold_every_document(spark):
@@ -243,10 +261,26 @@ def test_wrapped_and_escaped_keys_are_found():
         for before, after in (("", ""), ('{"k": "', '"}'), ("see\n", "\nand more"), ("see\\n", "\\nand more")):
             assert ("key", len(before), len(before) + len(key)) in secrets.find(before + key + after)[1], (before, key)
             assert secrets.redact(before + key + after) == f"{before}[redacted]{after}"
+    file = armor("\n".join(lines(text64))).encode() + b"\n"
+    for key in (base64.b64encode(file).decode(), file.hex(), file.hex().upper()):
+        assert secrets.redact(f"tls.key: {key}\n") == "tls.key: [redacted]\n"
+    assert secrets.redact(f"/keys/{text64}\n") == "/keys/[redacted]\n"
+    assert not secrets.find(base64.b64encode(armor("q83v" * 40).encode()).decode())[1]
     for harmless in (armor("q83v" * 40), "\n".join(lines(text64)[:-1]), "MAP\nMILE\n" * 40, "MA", "M" + "A" * 90):
         assert not secrets.find(harmless)[1], harmless
 
 
+def test_key_like_lines_take_time_in_proportion():
+    """Each line begins like a made-up key of a megabyte, or like one of two thousand bytes."""
+    for head in (b"\x30\x83\x10\x00\x00\x02\x01\x00", b"\x30\x82\x08\x00\x02\x01\x00\x02"):
+        line, seconds = base64.b64encode(head + b"\x01" * 40).decode() + "\n", []
+        for n in (4000, 16000):
+            start = time.perf_counter()
+            secrets.find(line * n)
+            seconds.append(time.perf_counter() - start)
+        assert seconds[1] < 8 * seconds[0]
+
+
 def test_top_k_matches_brute_force_with_ties(spark):
     draw = np.random.default_rng(3)
     rows = [(i, draw.integers(-9, 9, 6).tolist()) for i in range(120)] + [(200 + i, [5, 5, 5, 5, 5, 5]) for i in range(20)]
