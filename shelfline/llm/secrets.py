@@ -43,6 +43,9 @@ TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 HEX = re.compile(r"(?:[0-9a-f]{2}){24,}|(?:[0-9A-F]{2}){24,}")
 
+#: How an armored key begins once it is encoded again, as configuration files hold it, and the most bytes that any kind of key has.
+ENCODED_ARMOR, LONGEST_KEY = ("LS0tLS1CRUdJTi", "2d2d2d2d2d424547494e", "2D2D2D2D2D424547494E"), 1 << 16
+
 Span = tuple[str, int, int]
 
 
@@ -145,6 +148,8 @@ def key_end(text: str, start: int) -> int | None:
         known = extent(data)
         if known <= size:
             break
+        if known > LONGEST_KEY:
+            return None
         if data[:1] == b"\x30" and size == 6 and (known < 29 or data[2 + (data[1] & 0x7F if data[1] & 0x80 else 0) :][:1] not in (b"", b"\x02", b"\x30")):
             return None
         size = known
@@ -158,7 +163,7 @@ def wrapped_keys(text: str) -> Iterator[tuple[int, int]]:
     for begin in BEGINS:
         for m in begin.finditer(text):
             at = m.start()
-            fresh = not at or not re.match(r"[A-Za-z0-9+/_-]", text[at - 1]) or re.search(r"\\(?:[nr]|u000[adAD])$", text[max(0, at - 6) : at])
+            fresh = not at or not re.match(r"[A-Za-z0-9+_-]", text[at - 1]) or re.search(r"\\(?:[nr]|u000[adAD])$", text[max(0, at - 6) : at])
             end = key_end(text, at) if fresh else None
             if end:
                 yield at, end
@@ -179,6 +184,11 @@ def armored_keys(text: str) -> Iterator[tuple[int, int]]:
             yield m.start(), stop + len(last)
 
 
+def holds_key(data: bytes, text: str) -> bool:
+    """Whether an encoded run decodes to a key or to the text of an armored one."""
+    return is_private_key(data) or text.startswith(ENCODED_ARMOR) and any(armored_keys(data.decode("latin-1")))
+
+
 def is_signed_token(text: str) -> bool:
     """Whether the first part is a JSON header that names an algorithm and the
     second a JSON object."""
@@ -197,12 +207,12 @@ def structured(text: str) -> Iterator[Span]:
     for m in TOKEN.finditer(text) if "eyJ" in text else ():
         if is_signed_token(m[0]):
             yield SIGNED, m.start(), m.end()
-    encoded = {m.span() for m in ENCODED.finditer(text) if is_private_key(decode64(m[0]))}
+    encoded = {m.span() for m in ENCODED.finditer(text) if holds_key(decode64(m[0]), m[0])}
     for at, to in encoded.union(wrapped_keys(text)):
         if not any(start < at < end for start, end in armored):
             yield KEY, at, to
     for m in HEX.finditer(text):
-        if is_private_key(bytes.fromhex(m[0])):
+        if holds_key(bytes.fromhex(m[0]), m[0]):
             yield KEY, m.start(), m.end()
 
 

@@ -58,10 +58,11 @@ def declared_links(pages: DataFrame) -> DataFrame:
 
 def canonical_links(urls: DataFrame) -> DataFrame:
     """``(a, b)``: each address and its canonical form, to which servers
-    commonly redirect: https, no ``www.`` or ``m.``, no query or fragment, no
-    slash, ``.html`` or index page at the end."""
+    commonly redirect: https, no ``www.`` or ``m.``, no fragment, no slash,
+    ``.html`` or index page at the end.  The query stays, as it may tell pages apart."""
+    query = F.regexp_extract("url", r"^[^?#]*(\?[^#]*)", 1)
     host, path = F.regexp_replace("host", PREFIXES, ""), F.regexp_replace("path", ENDINGS, "")
-    return urls.where("host <> ''").select(F.col("url").alias("a"), F.concat(F.lit("https://"), host, path).alias("b"))
+    return urls.where("host <> ''").select(F.col("url").alias("a"), F.concat(F.lit("https://"), host, path, query).alias("b"))
 
 
 def judge(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:

@@ -18,8 +18,8 @@ from shelfline.llm.texts import BLANKS
 
 #: Characters in a hashed run, and runs in a window.
 GRAM, WINDOW = 12, 4
-#: A fingerprint is one number: 37 bits of hash above 26 bits that fall with the position, so that the smallest number is the rightmost smallest hash.
-PLACE_BITS = 26
+#: A fingerprint is one number: 34 bits of hash above 29 bits that fall with the position, so that the smallest number is the rightmost smallest hash.  No text has more than 2^29 characters, as Spark's values end at 2^31 bytes and each takes four.
+PLACE_BITS = 29
 LAST = (1 << PLACE_BITS) - 1
 
 
@@ -37,7 +37,7 @@ def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
     fingerprint (an empty array).
     """
     solid = F.encode(F.regexp_replace(F.coalesce(text, F.lit("")), BLANKS, ""), "UTF-32")  # four bytes each, so that runs are found at once
-    number = lambda run, i: F.shiftrightunsigned(F.xxhash64(run), 1).bitwiseOR(F.lit(LAST)) - F.least(i, F.lit(LAST))
+    number = lambda run, i: F.shiftrightunsigned(F.xxhash64(run), 1).bitwiseOR(F.lit(LAST)) - i
     count = lambda t: F.greatest(F.floor(F.octet_length(t) / 4).cast("int") - gram, F.lit(0))
     runs = let(solid, lambda t: F.transform(F.sequence(F.lit(0), count(t)), lambda i: number(F.substring(t, i * 4 + 1, F.lit(4 * gram)), i)))
     least = lambda p: F.transform(F.slice(p, 1, F.size(p) - (window - 1)), lambda x, i: F.least(x, *[F.get(p, i + k) for k in range(1, window)]) if window > 1 else x)
