@@ -229,17 +229,23 @@ def is_readable(text: str | None, model: Model) -> bool:
     return sizes[0] >= max(1, sizes[1])
 
 
-def drop_unknown(docs: DataFrame, model: Model, switch: float = SWITCH) -> DataFrame:
-    """The rows of ``docs`` whose text gets a language of ``model`` and is in
-    its languages' scripts, with all their columns.  A language that wasn't
-    learned but shares a script with a learned one stays.  Each row is judged
-    by itself where it lies, so rows that share a ``doc_id`` don't affect each
-    other and nothing is shuffled."""
-    at = docs.columns.index("text")
+def keep_languages(docs: DataFrame, model: Model, wanted: list[str] | None = None, switch: float = SWITCH) -> DataFrame:
+    """The rows of ``docs`` whose text is predicted to be in one of the ``wanted``
+    languages (all that ``model`` knows, by default), with all their columns.
+
+    A row without a ``lang`` gets the predicted one; labels that are there stay.
+    Texts without letters, or mostly in scripts that no known language uses, go.
+    Each row is judged by itself where it lies, so rows that share a ``doc_id``
+    don't affect each other and nothing is shuffled."""
+    text, lang = docs.columns.index("text"), docs.columns.index("lang")
+    wanted = set(model.languages if wanted is None else wanted)
 
     def run(batches):
         for batch in batches:
-            yield batch.filter(pa.array([main_language(t.as_py(), model, switch)[0] != UNKNOWN and is_readable(t.as_py(), model) for t in batch.column(at)], pa.bool_()))
+            found = [main_language(t, model, switch)[0] if is_readable(t, model) else UNKNOWN for t in batch.column(text).to_pylist()]
+            labels = [old if old is not None else new for old, new in zip(batch.column(lang).to_pylist(), found)]
+            named = batch.set_column(lang, batch.schema.field(lang), pa.array(labels, batch.schema.field(lang).type))
+            yield named.filter(pa.array([f in wanted for f in found], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 

@@ -204,7 +204,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -
     ``doc_id``.  Rows that share an id but not a text are told apart, so one
     that is no copy stays; equal rows count once."""
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("first")
-    kept = group_members(docs, shingle, distance).groupBy("component").agg(first).select(F.col("first.doc_id").alias("kept_id"), F.col("first.digest").alias("kept_digest"))
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("digest"))
-    chosen = rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_digest")), "left_semi")
-    return chosen.dropDuplicates(["id", "digest"]).select("row.*")
+    kept = group_members(docs, shingle, distance).groupBy("component").agg(first)
+    # One key that is never null serves the join and the removal of equal rows, so texts move once.
+    key = lambda doc_id, digest: F.concat_ws(":", F.col(doc_id).cast("long").cast("string"), digest.cast("string")).alias("key")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), key("doc_id", F.xxhash64("text")))
+    return rows.join(kept.select(key("first.doc_id", F.col("first.digest"))), "key", "left_semi").dropDuplicates(["key"]).select("row.*")

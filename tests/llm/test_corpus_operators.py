@@ -327,10 +327,10 @@ def test_languages_are_told_apart_and_switches_found(spark):
     assert [found[i].lang_pred for i in range(18)] == [lang for lang, _ in rows[:15]] + ["und", "und", "xx"]
     assert found[17].score == pytest.approx(50 / 80, abs=0.03) and found[15].score == 0
     assert [s[0] for s in languages.spans(texts[17], model)] == ["xx", "yy"]
-    kept = languages.drop_unknown(documents(spark, texts).withColumn("doc_id", F.lit(1).cast("long")), model)
+    kept = languages.keep_languages(documents(spark, texts).withColumn("doc_id", F.lit(1).cast("long")), model)
     assert sorted(r.text for r in kept.collect()) == sorted(texts[:15] + texts[17:]) and kept.columns == docs.columns
     foreign = documents(spark, ["привет мир", "你好世界你好世界 abcde", "abcde привет abcde"])
-    assert [r.text for r in languages.drop_unknown(foreign, model).collect()] == ["abcde привет abcde"]
+    assert [r.text for r in languages.keep_languages(foreign, model).collect()] == ["abcde привет abcde"]
     assert languages.identify(docs, languages.learn(docs.limit(0))).select("lang_pred").distinct().collect() == [("und",)]
 
 
