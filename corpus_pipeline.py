@@ -1,4 +1,4 @@
-"""Prepare ``documents`` for training: keep texts in known scripts, drop near
+"""Prepare ``documents`` for training: keep texts in known languages, drop near
 copies, redact credentials, mix the sources and pack what is left."""
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ from shelfline.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a script of the labelled ones' languages; those in other
-    scripts or without a letter go."""
-    return languages.drop_unknown(docs, languages.learn(docs))
+    """Documents in a language that the labelled ones teach; those without a label
+    get the predicted one, and texts in other scripts or without a letter go."""
+    return languages.keep_languages(docs, languages.learn(docs))
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
