@@ -330,9 +330,9 @@ def ingest_all_targets(
     Every rule set is validated before any target runs; a target whose set
     has a problem or no rule publishes nothing and is reported in
     ``refused``.  Verdicts for all targets come from one pass over the lines
-    (targets are tagged on by a broadcast join on brand), the tagged rows are
-    checkpointed once, and each target's rows are then written by day below
-    its own destination, with its database and table created and days
+    (targets are tagged on by a join on brand), the tagged rows are stored once,
+    divided by target, and each target's rows are then written by day below its
+    own destination, with its database and table created and days
     registered."""
     from shelfline.operators import targets as tg
 
@@ -354,7 +354,7 @@ def ingest_all_targets(
     )
     runnable = targets.where(F.col("rule_set").isin(*rule_sets.keys()))
     config = [r.asDict() for r in runnable.collect()]
-    tagged = materialize(tg.target_published_rows(lines, runnable, as_of), "target-rows")
+    tagged = materialize(tg.target_published_rows(lines, runnable, as_of).hint("rebalance", "target_id"), "target-rows", by=("target_id",))
     for db in sorted({t["database_name"] for t in config}):
         tb.create_database(spark, db)
 

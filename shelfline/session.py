@@ -28,14 +28,15 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, purpose: str):
+def materialize(df, purpose: str, by: tuple[str, ...] = ()):
     """Write ``df`` once as Parquet below the shared folder and read it back.
 
     Used for results that are reused several times (per-file verdicts,
     flagged rows feeding several writes): the plan runs once, the lineage
     back to the scan is cut, and the copy survives the loss of executors.
-    (``Dataset.checkpoint`` would compute an uncached plan twice.)"""
+    (``Dataset.checkpoint`` would compute an uncached plan twice.)  A reader that
+    wants one value of the columns ``by`` reads only its rows."""
     spark = df.sparkSession
     path = new_run_folder(spark, purpose)
-    df.write.parquet(path)
+    (df.write.partitionBy(*by) if by else df.write).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
