@@ -133,7 +133,7 @@ def runs_of(words: np.ndarray) -> np.ndarray:
     ahead = Extensions(suffixes, turns)
     behind = Extensions(*walk(suffix_tree(words[::-1].tolist())))
     turned = np.empty(size + 1, np.int64)
-    turned[walk(tree, lambda word: -word if word >= 0 else -size - 1)[0]] = np.arange(size + 1)
+    turned[walk(tree, lambda word: -word if word >= 0 else -np.inf)[0]] = np.arange(size + 1)
     begin = np.tile(np.arange(size), 2)
     after = np.array(next_smaller(ahead.rank.tolist()) + next_smaller(turned.tolist()))
     period = after - begin
