@@ -26,7 +26,7 @@ PARTS = regex.compile(r"(?:\s*[^\S ])?'(?:s|t|re|ve|m|ll|d)\p{L}*|\s*(?:\p{L}+|\
 KINDS = regex.compile(r"(\s)|(\p{L})|(\p{N})|(.)", regex.DOTALL)
 
 #: Parts that a worker keeps; others are encoded anew each time.
-KEPT = 1 << 19
+KEPT = 1 << 17
 
 
 class Part(NamedTuple):
@@ -107,22 +107,23 @@ class Aligner(dict):
     def kind(character: str) -> int:
         return KINDS.match(character).lastindex
 
-    def possible_pairs(self) -> dict[tuple[int, int], int]:
-        """Numbers every pair of ids whose tokens can end together: one's bytes
-        end with the other's.  A token has no more such partners than bytes, but
+    def possible_pairs(self) -> array:
+        """Every pair of ids whose tokens can end together, as one number: one's
+        bytes end with the other's.  A token has no more such partners than bytes, but
         for entries with equal bytes, so the two vocabularies bound their number."""
         by_a, by_b = {}, {}
         for i, text in self.a_bytes.items():
             by_a.setdefault(text, []).append(i)
         for i, text in enumerate(self.b_bytes):
             by_b.setdefault(text, []).append(i)
-        found = {(a, b) for text, ids in by_a.items() for k in range(len(text)) for b in by_b.get(text[k:], ()) for a in ids}
-        found |= {(a, b) for text, ids in by_b.items() for k in range(len(text)) for a in by_a.get(text[k:], ()) for b in ids}
-        return {pair: n for n, pair in enumerate(sorted(found))}
+        found = {a << 32 | b for text, ids in by_a.items() for k in range(len(text)) for b in by_b.get(text[k:], ()) for a in ids}
+        found |= {a << 32 | b for text, ids in by_b.items() for k in range(len(text)) for a in by_a.get(text[k:], ()) for b in ids}
+        return array("Q", sorted(found))
 
     def a_ids(self, part: str) -> list[int]:
         """Special tokens' strings are plain text here, as each piece is merged by itself."""
-        return [t.id for piece in PRE_TOKENS.findall(part) for t in self.merge("".join(map(self.written.__getitem__, piece.encode())))]
+        whole = part[1:].isalpha() and (part[0] == " " or part[0].isalpha())
+        return [t.id for piece in ([part] if whole else PRE_TOKENS.findall(part)) for t in self.merge(piece.encode().decode("latin-1").translate(self.written))]
 
     def b_ids(self, part: str) -> list[int]:
         if part == " ":
@@ -135,8 +136,9 @@ class Aligner(dict):
         a_texts, b_texts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
         if b"".join(a_texts) == b"".join(b_texts) == part.encode():
             groups = shared_groups([*accumulate(map(len, a_texts))], [*accumulate(map(len, b_texts))])
-            texts = [f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}" for i, k, j, m in groups]
-            links = array("I", [self.pairs[a[k - 1], b[m - 1]] for _, k, _, m in groups])
+            ids_a, ids_b = [*map(str, a)], [*map(str, b)]
+            texts = [f"{','.join(ids_a[i:k])}|{','.join(ids_b[j:m])}" for i, k, j, m in groups]
+            links = array("I", [bisect_left(self.pairs, a[k - 1] << 32 | b[m - 1]) for _, k, _, m in groups])
             found = Part(";".join(texts), len(a), len(b), len(groups), links.tobytes())
         else:
             found = None
@@ -170,8 +172,7 @@ def count_pairs(links: DataFrame, size: int) -> np.ndarray:
     def add_up(batches):
         counts = np.zeros(size, np.int64)
         for batch in batches:
-            for value in batch.column(0):
-                counts += np.bincount(np.frombuffer(value.as_buffer(), np.uint32), minlength=size) if value.as_py() else 0
+            counts += np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint32), minlength=size)
         found = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["pair", "n"])
 
@@ -198,28 +199,27 @@ def align_documents(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     def convert(ids, texts):
         table = aligner(a_file, b_file)
         found = [table.align(t) for t in texts]
+        groups, n_a, n_b, n_groups, links = zip(*(zip(*parts) if parts else [()] * 5 for parts in found)) if found else [()] * 5
         return {
-            "doc_id": ids,
-            **{name: [sum(getattr(p, name) for p in parts) for parts in found] for name in ("n_a", "n_b", "n_groups")},
-            "groups": [";".join(p.groups for p in parts) for parts in found],
-            "links": [b"".join(p.links for p in parts) for parts in found],
+            "doc_id": ids, "n_a": [*map(sum, n_a)], "n_b": [*map(sum, n_b)], "n_groups": [*map(sum, n_groups)],
+            "groups": [*map(";".join, groups)], "links": [*map(b"".join, links)],
         }
 
     schema = "doc_id long, n_a long, n_b long, n_groups long, groups string, links binary"
     aligned = materialize(map_rows(docs.select(F.col("doc_id").cast("long"), "text"), convert, schema), "aligned-tokens")
     pairs = aligner(a_file, b_file).pairs
     counts = count_pairs(aligned.select("links"), len(pairs))
-    of_b = np.fromiter((b for _, b in pairs), np.int64, len(pairs))
-    highest = np.zeros(of_b.max() + 1, np.int64)
+    of_b = np.array(pairs) & 0xFFFFFFFF
+    highest = np.zeros(int(of_b.max()) + 1, np.int64)
     np.maximum.at(highest, of_b, counts)
     shared = docs.sparkSession.sparkContext.broadcast((counts, counts == highest[of_b]))
 
-    def look_up(ids, n_a, n_b, n_groups, groups, links):
+    @F.arrow_udf("struct<n_best: long, count_sum: long>")
+    def look_up(links: pa.Array) -> pa.Array:
         counts, best = shared.value
-        links = [np.frombuffer(part, np.uint32) for part in links]
-        return {
-            "doc_id": ids, "n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": [len(k) for k in links],
-            "n_best": [int(best[k].sum()) for k in links], "count_sum": [int(counts[k].sum()) for k in links], "groups": groups,
-        }
+        found = [np.frombuffer(part.as_buffer(), np.uint32) for part in links]
+        return pa.StructArray.from_arrays([pa.array([int(v[k].sum()) for k in found], pa.int64()) for v in (best, counts)], ["n_best", "count_sum"])
 
-    return map_rows(aligned, look_up, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
+    n_links = (F.octet_length("links") / 4).cast("long").alias("n_links")
+    rated = aligned.select("doc_id", "n_a", "n_b", "n_groups", n_links, look_up("links").alias("rated"), "groups")
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "rated.n_best", "rated.count_sum", "groups")
