@@ -8,16 +8,17 @@ are scored exactly.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows of a block, at most about.
 BLOCK = 8192
-#: Queries searched together, at most about; a task holds a few numbers for each of them and each row of a block.
+#: Queries searched together; a task holds a few numbers for each of them and each row of a block.
 QUERIES = 512
 
 
@@ -73,10 +74,40 @@ class Index:
         return tuple(np.concatenate(column) for column in zip(*found))
 
 
-def matrix(vectors) -> np.ndarray:
-    """Vectors as rows; shorter ones end in zeros."""
-    width = max(map(len, vectors), default=0)
-    return np.array([np.pad(np.asarray(v, np.int64), (0, width - len(v))) for v in vectors], np.int64).reshape(len(vectors), width)
+def matrix(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:
+    """Vectors as rows of ``width`` numbers, by default the longest one's.  Shorter
+    ones end in zeros; longer ones are cut."""
+    sizes = vectors.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    width = int(sizes.max(initial=0)) if width is None else width
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    inside = place < width
+    out = np.zeros((len(sizes), width), np.int64)
+    out[row[inside], place[inside]] = vectors.flatten().to_numpy(zero_copy_only=False)[inside]
+    return out
+
+
+def search_block(k: int):
+    """Searches one block, whose rows come first and its queries after them: the rows
+    are indexed once, and the queries are read a few at a time."""
+    names = ["query_id", "vec_id", "score"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[pa.RecordBatch] = []
+        index = None
+        for batch in batches:
+            count = batch.num_rows - batch.column("asked").true_count
+            rows += [batch.slice(0, count)] if count else []
+            for at in range(count, batch.num_rows if rows else 0, QUERIES):
+                if index is None:
+                    block = pa.Table.from_batches(rows).combine_chunks()
+                    index = Index(block["vec_id"].to_numpy(), matrix(block["vector"].combine_chunks()))
+                asked = batch.slice(at, QUERIES)
+                # What a query has beyond the longest row meets zeros only.
+                found = index.search(asked.column("vec_id").to_numpy(), matrix(asked.column("vector"), index.rows.shape[1]), k)
+                yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in found], names=names)
+
+    return run
 
 
 def top_k(rows: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -84,27 +115,19 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     ``k`` rows with the highest inner product, or all if there are fewer.
 
     Both tables have ``vec_id`` and ``vector``, an array of integers small
-    enough for their products' sum to be a long.  A row with the query's id is
-    its own and left out; ties go to the smaller id.  Every block of rows meets
-    every block of queries once, in a task of bounded size.
+    enough for their products' sum to be a long; null vectors have to be left out
+    before.  A row with the query's id is its own and left out; ties go to the
+    smaller id.  Each row is sent to one block and indexed once; the queries stream
+    past every block, in a task of bounded memory.
     """
     spark = rows.sparkSession
     blocks = max(ceil(rows.count() / BLOCK), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    groups = ceil(queries.count() / QUERIES) or 1
-    deal = lambda seed, n: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n)).cast("int")
-    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = rows.select("vec_id", "vector", deal("row", blocks).alias("block"), each(groups).alias("group"))
-    right = queries.select("vec_id", "vector", deal("query", groups).alias("group"), each(blocks).alias("block"))
-
-    def search(block: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        if len(block) and len(asked):
-            both = matrix([*block["vector"], *asked["vector"]])
-            index = Index(block["vec_id"].to_numpy(), both[: len(block)])
-            found = index.search(asked["vec_id"].to_numpy(), both[len(block) :], k)
-            return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), found)))
-        return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-
-    met = left.groupBy("block", "group").cogroup(right.groupBy("block", "group"))
-    best = met.applyInPandas(search, "query_id long, vec_id long, score long")
+    own = F.pmod(F.xxhash64("vec_id", F.lit("row")), F.lit(blocks)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    vector = F.col("vector").cast("array<long>").alias("vector")
+    left = rows.select(F.col("vec_id").cast("long"), vector, F.lit(False).alias("asked"), own.alias("block"))
+    right = queries.select(F.col("vec_id").cast("long"), vector, F.lit(True).alias("asked"), every.alias("block"))
+    met = left.unionByName(right).repartitionById(blocks, F.col("block")).sortWithinPartitions("asked")
+    best = met.drop("block").mapInArrow(search_block(k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

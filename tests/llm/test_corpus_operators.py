@@ -295,6 +295,17 @@ def test_top_k_matches_brute_force_with_ties(spark):
     odd = spark.createDataFrame([(1, None), (2, [1.0, None]), (3, [float("nan")]), (4, [float("inf")]), (5, [-0.001])], "vec_id long, v array<double>")
     assert odd.where(vectors.usable(F.col("v"))).select("vec_id", vectors.to_integers(F.col("v")).alias("x")).collect() == [(5, [-1])]
     assert vectors.top_k(table.where("vec_id = 0"), table.where("vec_id = 0")).collect() == []
+    assert vectors.top_k(table.limit(0), table).collect() == vectors.top_k(table, table.limit(0)).collect() == []
+
+
+def test_top_k_of_many_queries_and_vectors_of_several_lengths(spark):
+    draw = np.random.default_rng(4)
+    rows = [(i, draw.integers(-99, 99, draw.integers(0, 5)).tolist()) for i in range(1500)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<int>")
+    full = np.array([v + [0] * (4 - len(v)) for _, v in rows])
+    scores = full @ full.T
+    expected = {(q, rank + 1, int(i), int(scores[q, i])) for q in range(1500) for rank, i in enumerate(x for x in np.lexsort((np.arange(1500), -scores[q]))[:4] if x != q) if rank < 3}
+    assert {tuple(r) for r in vectors.top_k(table, table, 3).collect()} == expected
 
 
 def test_mix_meets_targets_and_keeps_columns(spark):
