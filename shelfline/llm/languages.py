@@ -118,8 +118,9 @@ class Model:
 def learn(docs: DataFrame, sample: int = SAMPLE) -> Model:
     """Learn from the rows of ``docs`` with a ``lang``: of each language all
     rows, or about ``sample`` picked by a hash of ``doc_id`` where there are
-    more, so that a rare language is learned however large the table is.  Only
-    counts of rows, slots and scripts for each language reach the driver."""
+    more, so that a rare language is learned however large the table is.  The
+    driver gets one row for each language, with its counts of slots and scripts as
+    two arrays of at most ``SLOTS`` and a few numbers."""
     labelled = docs.where("lang is not null and text is not null")
     shares = {lang: int(sample / n * (1 << 30)) for lang, n in labelled.groupBy("lang").count().collect() if n > sample}
     if shares:
@@ -143,11 +144,12 @@ def learn(docs: DataFrame, sample: int = SAMPLE) -> Model:
                 out["n"] += counts[seen].tolist()
         return out
 
-    rows = map_rows(labelled.select("lang", "text"), count, "lang string, slot int, n long").groupBy("lang", "slot").agg(F.sum("n")).collect()
-    languages = sorted({r[0] for r in rows})
+    seen = map_rows(labelled.select("lang", "text"), count, "lang string, slot int, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n"))
+    found = seen.groupBy("lang").agg(F.collect_list(F.struct("slot", "n")).alias("seen")).select("lang", "seen.slot", "seen.n").toArrow().sort_by("lang")
+    languages = found["lang"].to_pylist()
     counts = np.zeros((SLOTS + len(NAMES), len(languages)))
-    for lang, slot, n in rows:
-        counts[slot, languages.index(lang)] = n
+    for column, (slot, n) in enumerate(zip(found["slot"], found["n"])):
+        counts[slot.values.to_numpy(), column] = n.values.to_numpy()
     slots, scripts = counts[:SLOTS] + 0.1, counts[SLOTS:]
     rare = scripts < 0.001 * np.maximum(1, scripts.sum(axis=0))
     unused = rare.all(axis=1)
