@@ -63,6 +63,14 @@ def _trimmed(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
+def _not_quite_zero(x: Column, t: Column) -> Column:
+    """``x``, parsed from the text ``t``.  A number nearer to zero than 1e-17 becomes
+    that, with its sign: comparisons with whole numbers keep 17 decimals, and rounding
+    and bounds have to notice that it isn't zero."""
+    smallest = F.when(t.startswith("-"), F.lit(Decimal("-1e-17"))).otherwise(F.lit(Decimal("1e-17")))
+    return F.when((F.abs(x) < F.lit(Decimal("1e-17"))) & t.rlike("^[^eE]*[1-9]"), smallest.cast(_PARSE_TYPE)).otherwise(x)
+
+
 def _bound(value: float) -> Column:
     """A bound as an exact decimal: a double would round the cell it is compared with."""
     return F.lit(Decimal(str(value)))
@@ -126,6 +134,7 @@ class NumberRule:
         return [
             {f"{tmp}_t": _trimmed(cell)},
             {f"{tmp}_num": t.rlike(NUMBER_PATTERN), f"{tmp}_x": t.try_cast(_PARSE_TYPE)},
+            {f"{tmp}_x": _not_quite_zero(x, t)},
             {f"{tmp}_reason": reason},
             {f"{tmp}_value": value, f"{tmp}_action": action},
         ]
@@ -519,6 +528,7 @@ def parameter_stages(column: str, shapes: list, tmp: str, as_of) -> list[dict[st
     return [
         {f"{tmp}_t": _trimmed(cell)},
         {f"{tmp}_num": t.rlike(NUMBER_PATTERN), f"{tmp}_x": t.try_cast(_PARSE_TYPE), f"{tmp}_date": by_format.cast("date")},
+        {f"{tmp}_x": _not_quite_zero(x, t)},
         {f"{tmp}_rounded": by_places.cast(_PARSE_TYPE)},
         {f"{tmp}_reason": F.when(rule.isNull(), None).when(cell.isNull() | (t == ""), MISSING).when(is_date, dated).otherwise(number)},
         {f"{tmp}_action": F.when((reason == PRECISION) & fixed, "rounded").when(reason.isNotNull(), fallbacks[rule["fallback_mode"]])},

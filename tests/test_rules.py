@@ -26,6 +26,10 @@ NUMBER_CASES = [
     ("4.5", 4, "precision", "rounded"),
     ("3.5", 4, "precision", "rounded"),
     ("-0.4", 0, "precision", "rounded"),
+    ("1e-30", 0, "precision", "rounded"),
+    ("1e-18", 0, "precision", "rounded"),
+    ("-0.0000000000000000000001", 0, "precision", "rounded"),
+    ("-0.0e-30", 0, None, None),
     ("-1", 0, "out_of_range", "defaulted"),
     ("86400001", 0, "out_of_range", "defaulted"),
     ("1e400", 0, "out_of_range", "defaulted"),
@@ -46,12 +50,12 @@ def test_number_rule_cases(spark):
 
 def test_number_rule_without_decimal_fixing(spark):
     rule = rl.NumberRule("c", fix_decimal_places=False)
-    got = dict((r[0], r[1:]) for r in evaluate(spark, rule, ["4.0", "1e2", "4.4", "4.5", "-0.4", "7"]))
+    got = dict((r[0], r[1:]) for r in evaluate(spark, rule, ["4.0", "1e2", "4.4", "4.5", "-0.4", "7", "-1e-30"]))
     assert got["4.0"] == (4, None, None)
     assert got["1e2"] == (100, None, None)
     assert got["4.4"] == (0, "precision", "defaulted")
     assert got["4.5"] == (0, "precision", "defaulted")
-    assert got["-0.4"] == (0, "out_of_range", "defaulted")
+    assert got["-0.4"] == got["-1e-30"] == (0, "out_of_range", "defaulted")
     assert got["7"] == (7, None, None)
 
 
