@@ -7,10 +7,14 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 
 from compare import sf_dir
+from pyspark.sql import functions as F
+
 from shelfline.operators import history as hist
+from shelfline.operators import resends as rs
 from shelfline.operators.deliveries import eligible_lines
 from shelfline.plans import jobs
 from shelfline.schema import CELL_COLUMNS
+from shelfline.session import materialize
 from shelfline.sources.raw_files import landed_lines
 from shelfline.sources.tables import read_lines, read_table
 
@@ -50,3 +54,13 @@ def test_distinct_rows_of_each_span_are_close(spark):
     for r in found:
         span = [row for k in range(30) for row in rows.get((r.brand, days[r.day] - timedelta(k)), ())]
         assert r.rows == len(span) and abs(r.approx_unique_rows - len(set(span))) <= 0.05 * len(set(span))
+
+
+def test_sketches_are_not_copied_for_each_span(spark):
+    day = F.explode(F.sequence(F.lit(1), F.lit(40))).alias("n")
+    daily = spark.range(1).select(day).select(F.lit("Acme").alias("brand"), F.date_add(F.lit("2024-01-01").cast("date"), F.col("n") * 2).alias("day_date"), F.lit(1).alias("rows"), F.col("n"))
+    sketches = daily.groupBy("brand", "day_date", F.date_format("day_date", "yyyyMMdd").alias("day")).agg(F.sum("rows").alias("rows"), F.hll_sketch_agg("n").alias("sketch"))
+    sketches = materialize(sketches, "sketches")
+    found = rs.rolling_unique_rows(sketches, 30)
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.rows, round(r.approx_unique_rows)) for r in found.collect()) == sorted((min(n, 15), min(n, 15)) for n in range(1, 41))
