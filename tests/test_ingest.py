@@ -10,7 +10,8 @@ from shelfline.operators import deliveries as dlv
 from shelfline.plans import ingest as ing
 from shelfline.plans import tables as tb
 from shelfline.schema import CELL_COLUMNS
-from shelfline.sources.deliveries import read_deliveries
+from shelfline.session import LISTING_TASKS
+from shelfline.sources.deliveries import read_deliveries, stream_deliveries
 from shelfline.streaming import deliveries as st
 
 HEADER = "Brand,Resolution,Size ,Selling Price,Original Price,Operating System,Rating,date"
@@ -202,6 +203,14 @@ def test_stream_matches_batch_and_resumes(spark, landing, scratch):
     assert sorted(map(tuple, prof.collect())) == sorted(map(tuple, dlv.delivery_profile(lines, "Acme", AS_OF).collect()))
 
 
+def test_stream_lists_its_files_in_few_tasks(spark, landing, scratch):
+    before, seen = spark.conf.get(LISTING_TASKS), []
+    stream = stream_deliveries(spark, landing)
+    st.run_until_caught_up(stream, f"{scratch}/checkpoint", lambda batch, n: seen.append((batch.count(), int(spark.conf.get(LISTING_TASKS)))))
+    assert seen and all(lines and tasks <= 64 for lines, tasks in seen)
+    assert spark.conf.get(LISTING_TASKS) == before
+
+
 def test_stream_replays_a_batch_and_adds_late_files_once(spark, landing, scratch):
     """A stop between writing a batch and noting it makes the stream repeat the batch."""
     tb.create_database(spark, "t_replay", os.path.join(scratch, "db"))
