@@ -24,8 +24,12 @@ from shelfline.llm.suffixes import PrefixHash, sort_suffixes, stretches
 LENGTH, ANCHOR = 50, 20
 #: Bytes of text that a task holds at once; longer texts are taken in parts.
 PART = 1 << 19
-#: Bytes of text for each group that strings or documents are dealt to.
-GROUP = 1 << 21
+#: Bytes of text for each group that strings or documents are dealt to.  Each
+#: group of documents sends to each group of strings, so small ones cost more
+#: the larger the input is.  Small inputs take them, to have enough tasks.
+GROUP, SMALL_GROUP, TASKS = 1 << 23, 1 << 21, 64
+#: Bytes of pieces that are compared at once, and pieces that are spelt out at once.
+PIECES, SPELT = 1 << 22, 1 << 16
 
 PACKED = "part int, data binary"
 
@@ -49,6 +53,11 @@ def rows(parts: list[int], data: list[bytes]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(data, pa.binary())], names=["part", "data"])
 
 
+def count_groups(size: int) -> int:
+    """Into how many groups ``size`` bytes of text are dealt."""
+    return max(ceil(size / GROUP), min(ceil(size / SMALL_GROUP), TASKS), 1)
+
+
 def deal_texts(groups: int):
     """Whole texts, packed for the groups that their documents are dealt to."""
 
@@ -194,7 +203,7 @@ def deal_strings(groups: int):
     def run(table: pa.Table, shared: pa.Table) -> pa.Table:
         lists = [unpack(data, "i8", "u4") for data in shared["data"].to_pylist()]
         wanted = np.sort(np.concatenate([np.empty(0, np.uint64), *((g.astype(np.uint64) << np.uint64(32)) | x for g, x in lists)]))
-        held = []
+        held, before = [], 0
         for text, ids, begins, _ in parts_of(table) if len(wanted) else ():
             hashed, start, count, at, mixed = strings_of(text, begins)
             group = mixed % np.uint64(groups)
@@ -204,12 +213,12 @@ def deal_strings(groups: int):
             owner = ids[np.searchsorted(begins, start, side="right") - 1]
             key = key_of(hashed, start, count, shift)
             once, _ = smallest_owner(key, owner)
-            held.append((text[stretches(start[once], count[once] + LENGTH - 1)], key[once], owner[once], group[once], count[once], shift[once]))
+            held.append((text, start[once] + before, key[once], owner[once], group[once], count[once], shift[once]))
+            before += len(text)
         if not held:
             return pa.Table.from_batches([rows([], [])])
-        text, key, owner, group, count, shift = map(np.concatenate, zip(*held))
+        text, begins, key, owner, group, count, shift = map(np.concatenate, zip(*held))
         sizes = count + LENGTH - 1
-        begins = np.cumsum(sizes) - sizes
         once, _ = smallest_owner(key, owner)
         once = once[np.argsort(owner[once], kind="stable")]
         home, parts, data = np.array([table["part"][0].as_py()]), [], []
@@ -246,10 +255,22 @@ def earliest(text: np.ndarray, count: np.ndarray, shift: np.ndarray, first_doc:
     return least, firsts
 
 
+def anchors_of(text: np.ndarray, begins: np.ndarray, sizes: np.ndarray, shift: np.ndarray) -> np.ndarray:
+    """The hash of each piece's anchor."""
+    found = [np.empty(0, np.uint64)]
+    for mine in np.split(np.arange(len(begins)), np.flatnonzero(np.diff(begins // PART)) + 1):
+        if len(mine):
+            first, last = begins[mine[0]], begins[mine[-1]] + sizes[mine[-1]]
+            at = begins[mine] - first + shift[mine]
+            found.append(PrefixHash(text[first:last]).of(at, at + ANCHOR))
+    return np.concatenate(found)
+
+
 def find_repeats(table: pa.Table) -> pa.Table:
     """For each group of documents, which strings of its pieces a smaller
     document than its own smallest one has: the pieces' keys, and a bit for
-    each string."""
+    each string.  Pieces with one anchor are compared together, a bounded number
+    of anchors at a time."""
     texts, counts, shifts, owners, homes = [], [], [], [], []
     for data in table["data"].to_pylist():
         text, count, shift, step, home = unpack(data, "u1", "u1", "u1", "i8", "i8")
@@ -259,6 +280,22 @@ def find_repeats(table: pa.Table) -> pa.Table:
         owners.append(np.cumsum(step))
         homes.append(np.repeat(home, len(count)))
     text, count, shift, owner, home = map(np.concatenate, (texts, counts, shifts, owners, homes))
+    sizes = count.astype(np.int64) + LENGTH - 1
+    begins = np.cumsum(sizes) - sizes
+    turns, held = ceil(len(text) / PIECES), [(np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint32))]
+    turn = (anchors_of(text, begins, sizes, shift) >> np.uint64(32)) % np.uint64(turns) if turns > 1 else np.zeros(len(count))
+    for mine in split_by(turn):
+        near = text[stretches(begins[mine], sizes[mine])] if turns > 1 else text
+        key, bits = repeats_among(near, count[mine], shift[mine], owner[mine])
+        some = np.flatnonzero(bits)
+        held.append((home[mine[some]], key[some], bits[some]))
+    home, key, bits = map(np.concatenate, zip(*held))
+    found = split_by(home)
+    return pa.Table.from_batches([rows([int(home[m[0]]) for m in found], [pack(key[m], bits[m]) for m in found])])
+
+
+def repeats_among(text: np.ndarray, count: np.ndarray, shift: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each piece's key, and a bit for each of its strings that a smaller document has."""
     many = count.astype(np.int64)
     sizes = many + LENGTH - 1
     begins = np.cumsum(sizes) - sizes
@@ -266,10 +303,7 @@ def find_repeats(table: pa.Table) -> pa.Table:
     once, number = smallest_owner(key, owner)
     least, firsts = earliest(text[stretches(begins[once], sizes[once])], count[once], shift[once], owner[once])
     gone = least[stretches(firsts[number], many)] < np.repeat(owner, many)
-    bits = np.bitwise_or.reduceat(gone.astype(np.uint32) << stretches(np.zeros_like(many), many).astype(np.uint32), np.cumsum(many) - many)
-    some = np.flatnonzero(bits)
-    found = [some[mine] for mine in split_by(home[some])]
-    return pa.Table.from_batches([rows([int(home[m[0]]) for m in found], [pack(key[m], bits[m]) for m in found])])
+    return key, np.bitwise_or.reduceat(gone.astype(np.uint32) << stretches(np.zeros_like(many), many).astype(np.uint32), np.cumsum(many) - many)
 
 
 def repeated(texts: pa.Table, found: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -286,21 +320,25 @@ def repeated(texts: pa.Table, found: pa.Table) -> tuple[np.ndarray, np.ndarray,
     key, owner, place, count = map(np.concatenate, zip(*held))
     once, number = smallest_owner(key, owner)
     bits = np.zeros(len(once), np.uint32)
-    for data in found["data"].to_pylist():
-        theirs, gone = unpack(data, "u8", "u4")
-        bits[np.searchsorted(key[once], theirs)] = gone
+    if found.num_rows:
+        theirs, gone = map(np.concatenate, zip(*(unpack(data, "u8", "u4") for data in found["data"].to_pylist())))
+        order = np.argsort(theirs)  # neighbours are found faster one after another
+        bits[np.searchsorted(key[once], theirs[order])] = gone[order]
     bits = np.where(owner > owner[once][number], np.uint32(0xFFFFFFFF), bits[number])
-    some = np.flatnonzero(bits)
-    count = count[some]
-    string = stretches(np.zeros_like(count), count)
-    gone = (np.repeat(bits[some], count) >> string.astype(np.uint32)) & np.uint32(1) > 0
-    owner, start = np.repeat(owner[some], count)[gone], (np.repeat(place[some], count) + string)[gone]
-    first = np.ones(len(owner), bool)
-    first[1:] = (np.diff(owner) != 0) | (np.diff(start) != 1)
-    heads = np.flatnonzero(first)
-    size = np.diff(np.append(heads, len(start))) + LENGTH - 1
-    order = np.argsort(owner[heads], kind="stable")
-    return owner[heads][order], start[heads][order], size[order]
+    some, spans = np.flatnonzero(bits), [(np.empty(0, np.int64),) * 3]
+    for at in range(0, len(some), SPELT):
+        mine = some[at : at + SPELT]
+        many = count[mine]
+        string = stretches(np.zeros_like(many), many)
+        gone = (np.repeat(bits[mine], many) >> string.astype(np.uint32)) & np.uint32(1) > 0
+        whose, start = np.repeat(owner[mine], many)[gone], (np.repeat(place[mine], many) + string)[gone]
+        first = np.ones(len(whose), bool)
+        first[1:] = (np.diff(whose) != 0) | (np.diff(start) != 1)
+        heads = np.flatnonzero(first)
+        spans.append((whose[heads], start[heads], np.diff(np.append(heads, len(start))) + LENGTH - 1))
+    owner, start, size = map(np.concatenate, zip(*spans))
+    order = np.argsort(owner, kind="stable")
+    return owner[order], start[order], size[order]
 
 
 def cut(texts: pa.Table, found: pa.Table) -> pa.Table:
@@ -335,7 +373,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     last = F.lit((1 << 63) - 1)
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), last).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    groups = ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / GROUP) or 1
+    groups = count_groups(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     dealt = texts.mapInArrow(deal_texts(groups), PACKED).groupBy("part")
     listed = dealt.applyInArrow(list_anchors(groups), PACKED).groupBy("part")
     shared = listed.applyInArrow(find_shared, PACKED).groupBy("part")

@@ -386,6 +386,15 @@ def test_repeated_passages_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(repeats, "GROUP", 3000)  # several groups
     apart = {r.doc_id: r for r in repeats.without_repeats(documents(spark, texts)).collect()}
     assert apart == found
+    monkeypatch.undo()
+    monkeypatch.setattr(repeats, "PIECES", 700)  # few anchors at a time
+    monkeypatch.setattr(repeats, "SPELT", 3)
+    assert {r.doc_id: r for r in repeats.without_repeats(documents(spark, texts)).collect()} == found
+
+
+def test_groups_of_documents_send_few_packets_to_each_other():
+    assert repeats.count_groups(0) == 1
+    assert repeats.count_groups(10**10) ** 2 < 2 * 10**6
 
 
 def test_a_passage_is_sent_once_however_many_documents_hold_it():
