@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import compact_date
+from shelfline.functions.keys import key_day
 from shelfline.operators.deliveries import (
     DEFAULT_LOOKBACK_DAYS,
     eligible_lines,
@@ -28,17 +29,16 @@ def duplicate_rows(lines: DataFrame, as_of=None, lookback_days: int = DEFAULT_LO
 
 def redelivered_rows(lines: DataFrame, as_of=None, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """Rows found in at least two eligible files, with the first and last
-    folder day holding them.  Files are deduplicated per row first, so the
-    second aggregation sees at most one record per (row, file)."""
-    per_file = (
-        eligible_lines(lines, as_of, lookback_days)
-        .groupBy(*CELL_COLUMNS, "source_key")
-        .agg(F.first("day").alias("day"))
-    )
+    folder day holding them.  The rows are moved once, to where equal ones meet;
+    files are deduplicated and counted there.  Days are compared as numbers, so
+    that neither aggregation sorts."""
+    per_file = eligible_lines(lines, as_of, lookback_days).select(*CELL_COLUMNS, "source_key").repartition(*CELL_COLUMNS).distinct()
+    day = key_day("source_key").cast("int")
     return (
         per_file.groupBy(*CELL_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("files"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+        .agg(F.count(F.lit(1)).alias("files"), F.min(day).alias("first_day"), F.max(day).alias("last_day"))
         .where(F.col("files") >= 2)
+        .withColumns({c: F.lpad(F.col(c).cast("string"), 8, "0") for c in ("first_day", "last_day")})
     )
 
 

@@ -30,3 +30,8 @@ def test_window_range_reaches_the_scan_and_columns_are_pruned(spark):
     assert "GreaterThanOrEqual(source_key,20180226)" in p
     assert "LessThan(source_key,202412310)" in p
     assert "ReadSchema: struct<source_key:string,brand:string,date:string,n_fields:int>" in p
+
+
+def test_redelivered_rows_are_moved_once_and_never_sorted(spark):
+    p = plan(jobs.redelivered_rows(spark, sf_dir("sf0.001")))
+    assert p.count("Exchange hashpartitioning") == 1 and "SortAggregate" not in p
