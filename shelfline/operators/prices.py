@@ -138,7 +138,23 @@ def approx_price_quantiles(rows: DataFrame, accuracy: int = 10_000) -> DataFrame
     )
 
 
-def price_outlier_flags(rows: DataFrame, fence: float = 3.0, accuracy: int = 1_000, prior: float = 8.0) -> DataFrame:
+def quartiles(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Quartiles ``q`` of the log prices of each group of both ``keys`` (``level`` 0),
+    of the first key (1) and of everything (3), from ``listings`` per key and ``price``.
+
+    ``group_listings`` counts all listings, ``n`` those with a price above 0; without
+    any, ``q`` is null."""
+    sets = [[*keys, "price"], [keys[0], "price"], ["price"]]
+    of_price = counts.groupingSets(sets, *keys, "price").agg(F.shiftright(F.grouping_id(), 1).alias("level"), F.sum("listings").alias("listings"))
+    group = Window.partitionBy("level", *keys)
+    priced = F.when(F.col("price") > 0, F.col("listings")).otherwise(0)
+    ranked = of_price.withColumns({"n": F.sum(priced).over(group), "rank": F.sum(priced).over(group.orderBy("price"))})
+    reached = [F.min(F.when((F.col("price") > 0) & (F.col("rank") >= part * F.col("n")), F.col("price"))) for part in (0.25, 0.5, 0.75)]
+    q = F.when(F.max("n") > 0, F.array(*[F.log(p.cast("double")) for p in reached]))
+    return ranked.groupBy("level", *keys).agg(F.sum("listings").alias("group_listings"), F.max("n").cast("double").alias("n"), q.alias("q"))
+
+
+def price_outlier_flags(rows: DataFrame, fence: float = 3.0, prior: float = 8.0) -> DataFrame:
     """Flag listings whose accepted selling price is implausible for their
     resolution and size.
 
@@ -147,18 +163,14 @@ def price_outlier_flags(rows: DataFrame, fence: float = 3.0, accuracy: int = 1_0
     these with those of all listings, where the wider group counts as ``prior``
     listings: large groups follow their own prices, and small ones still have
     bounds.  A price of 0 has no logarithm; it is left out of the quartiles and
-    lies below every bound.  The quartiles of all three levels come from one
-    aggregation, and the listings are scanned twice rather than copied.
+    lies below every bound.  Listings are first counted per price, and the quartiles
+    of all three levels come from these counts: a task's memory depends on how many
+    prices there are, not on how many listings.  The listings are scanned twice
+    rather than copied.
     """
     acc = with_accepted(rows, ("size", "selling_price")).where("size_ok AND selling_price_ok")
-    log_price = F.when(F.col("selling_price_value") > 0, F.log(F.col("selling_price_value").cast("double")))
     keys = ["resolution", "size_value"]
-    levels = acc.withColumn("log_price", log_price).rollup(*keys).agg(
-        F.grouping_id().alias("level"),
-        F.count(F.lit(1)).alias("group_listings"),
-        F.count("log_price").cast("double").alias("n"),
-        F.percentile_approx("log_price", [0.25, 0.5, 0.75], accuracy).alias("q"),
-    )
+    levels = quartiles(acc.groupBy(*keys, F.col("selling_price_value").alias("price")).agg(F.count(F.lit(1)).alias("listings")), keys)
     everything = F.max(F.when(F.col("level") == 3, F.col("q"))).over(Window.partitionBy(F.lit(0)))
     same = F.struct(F.col("n"), F.col("q"))
     of_resolution = F.max(F.when(F.col("level") == 1, same)).over(Window.partitionBy("resolution", F.col("level") == 3))

@@ -1,6 +1,7 @@
 """Runs after deliveries changed leave what a fresh run would.  All rows are
 made up for the test."""
 
+import math
 import os
 from collections import Counter
 
@@ -99,6 +100,17 @@ def test_implausible_prices_are_flagged_in_groups_of_any_size(spark):
     assert sorted(r.price for r in flags.where("outlier").collect()) == [0, 80_000_000]
 
 
+def test_quartiles_come_from_counts_of_any_size(spark):
+    many = 10**12
+    counts = [("HD", 40, 0, many), ("HD", 40, 100, many), ("HD", 40, 200, many), ("HD", 40, 300, 2 * many), ("HD", 50, 500, 1), (None, 50, 0, 3)]
+    found = pr.quartiles(spark.createDataFrame(counts, "resolution string, size int, price long, listings long"), ["resolution", "size"])
+    prices = {(r.level, r.resolution, r.size): (r.group_listings, r.n, r.q and [round(math.exp(x)) for x in r.q]) for r in found.collect()}
+    assert prices[0, "HD", 40] == (5 * many, 4 * many, [100, 200, 300])
+    assert prices[0, None, 50] == (3, 0, None)
+    assert prices[1, "HD", None] == (5 * many + 1, 4 * many + 1, [200, 300, 300])
+    assert prices[3, None, None][0] == 5 * many + 4
+
+
 def test_bounds_are_exact(spark):
     rule = rl.NumberRule("selling_price", decimal_places=0, fix_decimal_places=False)
     cells = spark.createDataFrame([("86400000.000000001",), ("86400000",)], "x string")
