@@ -8,7 +8,6 @@ from array import array
 from bisect import bisect_left
 from functools import lru_cache
 from itertools import accumulate
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +28,10 @@ KINDS = regex.compile(r"(\s)|(\p{L})|(\p{N})|(.)", regex.DOTALL)
 KEPT = 1 << 17
 
 
-class Part(NamedTuple):
-    """An aligned stretch of text; ``links`` are places in ``Aligner.pairs``."""
-
-    groups: str
-    n_a: int
-    n_b: int
-    n_groups: int
-    links: bytes
+#: An aligned stretch of text: its groups, the numbers of A's and B's tokens and of
+#: groups, and the links as places in ``Aligner.pairs``.  Plain tuples of texts and
+#: numbers cost the garbage collector nothing.
+Part = tuple[str, int, int, int, bytes]
 
 
 def common_ends(a: list[int], b: list[int]) -> list[tuple[int, int]]:
@@ -48,12 +43,14 @@ def common_ends(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     swapped = len(a) > len(b)
     short, long = (b, a) if swapped else (a, b)
     found, at = [], 0
+    size = len(long)
     for i, end in enumerate(short):
-        step = 1
-        while at + step < len(long) and long[at + step] < end:
-            step *= 2
-        at = bisect_left(long, end, at + step // 2, min(at + step + 1, len(long)))
-        if at == len(long):
+        if at < size and long[at] < end:
+            step = 1
+            while at + step < size and long[at + step] < end:
+                step *= 2
+            at = bisect_left(long, end, at + step // 2, min(at + step + 1, size))
+        if at == size:
             break
         if long[at] == end:
             found.append((at, i) if swapped else (i, at))
@@ -98,6 +95,9 @@ class Aligner(dict):
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.space = self.b.piece_to_id("▁")
         self.pairs = self.possible_pairs()
+        # Where the pairs of each id of A begin, so that few are looked through.
+        ids = np.arange(max(self.a_bytes) + 2, dtype=np.uint64) << np.uint64(32)
+        self.first = array("I", np.searchsorted(np.frombuffer(self.pairs, np.uint64), ids).astype(np.uint32).tobytes())
         # A piece that reaches across the end of a part could join two parts.
         texts = [p.replace("▁", " ") for i, p in enumerate(pieces) if not (self.b.is_byte(i) or self.b.is_control(i) or self.b.is_unknown(i))]
         joins = {x + y for text in texts for x, y in zip(text, text[1:]) if self.kind(x) not in (1, self.kind(y))}
@@ -116,9 +116,14 @@ class Aligner(dict):
             by_a.setdefault(text, []).append(i)
         for i, text in enumerate(self.b_bytes):
             by_b.setdefault(text, []).append(i)
-        found = {a << 32 | b for text, ids in by_a.items() for k in range(len(text)) for b in by_b.get(text[k:], ()) for a in ids}
-        found |= {a << 32 | b for text, ids in by_b.items() for k in range(len(text)) for a in by_a.get(text[k:], ()) for b in ids}
-        return array("Q", sorted(found))
+        # Arrays, as sets of so many numbers would take most of a worker's memory.
+        found = array("Q", (a << 32 | b for text, ids in by_a.items() for k in range(len(text)) for b in by_b.get(text[k:], ()) for a in ids))
+        found.extend(a << 32 | b for text, ids in by_b.items() for k in range(len(text)) for a in by_a.get(text[k:], ()) for b in ids)
+        return array("Q", np.unique(np.frombuffer(found, np.uint64)).tobytes())
+
+    def link(self, a: int, b: int) -> int:
+        """Place of a pair of ids in ``pairs``."""
+        return bisect_left(self.pairs, a << 32 | b, self.first[a], self.first[a + 1])
 
     def a_ids(self, part: str) -> list[int]:
         """Special tokens' strings are plain text here, as each piece is merged by itself."""
@@ -133,13 +138,13 @@ class Aligner(dict):
 
     def __missing__(self, part: str) -> Part | None:
         a, b = self.a_ids(part), self.b_ids(part)
-        a_texts, b_texts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
+        a_texts, b_texts = [*map(self.a_bytes.__getitem__, a)], [*map(self.b_bytes.__getitem__, b)]
         if b"".join(a_texts) == b"".join(b_texts) == part.encode():
             groups = shared_groups([*accumulate(map(len, a_texts))], [*accumulate(map(len, b_texts))])
             ids_a, ids_b = [*map(str, a)], [*map(str, b)]
             texts = [f"{','.join(ids_a[i:k])}|{','.join(ids_b[j:m])}" for i, k, j, m in groups]
-            links = array("I", [bisect_left(self.pairs, a[k - 1] << 32 | b[m - 1]) for _, k, _, m in groups])
-            found = Part(";".join(texts), len(a), len(b), len(groups), links.tobytes())
+            links = array("I", [self.link(a[k - 1], b[m - 1]) for _, k, _, m in groups])
+            found = ";".join(texts), len(a), len(b), len(groups), links.tobytes()
         else:
             found = None
         if len(self) < KEPT and len(part) <= LONGEST:
@@ -170,6 +175,8 @@ def count_pairs(links: DataFrame, size: int) -> np.ndarray:
     entries), however large the corpus is, so it may go to the driver."""
 
     def add_up(batches):
+        # All texts are encoded by now: the worker's table would only take memory.
+        aligner.cache_clear()
         counts = np.zeros(size, np.int64)
         for batch in batches:
             counts += np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint32), minlength=size)

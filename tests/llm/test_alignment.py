@@ -3,6 +3,7 @@ texts are made up for the tests."""
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 import random
@@ -81,3 +82,12 @@ def test_common_ends_are_the_intersection():
         a, b = (sorted(draw.sample(range(60), draw.randint(0, 40))) for _ in range(2))
         assert [a[i] for i, _ in alignment.common_ends(a, b)] == sorted({*a} & {*b})
         assert all(a[i] == b[j] for i, j in alignment.common_ends(a, b))
+
+
+def test_kept_parts_are_small():
+    """A worker keeps many parts: the garbage collector must not visit each again and again."""
+    table = alignment.Aligner(*files())
+    table.align("Two words, 12 more words")
+    gc.collect()
+    assert len(table) > 4 and not any(map(gc.is_tracked, table.values()))
+    assert [table.link(pair >> 32, pair & 0xFFFFFFFF) for pair in table.pairs[::5000]] == [*range(0, len(table.pairs), 5000)]
